@@ -335,3 +335,21 @@ def coerced_measure_pass(df: DataFrame, measures=MEASURES) -> DataFrame:
 
     parsed = df.select("order_detail_code", "order_number", *[parse_number(m).alias(m) for m in measures])
     return parsed.where(measures_pass(measures))
+
+
+def csv_roundtrip_publish(spark: SparkSession, root: str, run_ts=CATALOG_RUN_TS, target: str | None = None) -> DataFrame:
+    """Publish the valid order lines as CSV and return them as read back with the declared schema.
+
+    The write runs in parallel (one part file per task). Reading back is lossless: NULLs,
+    NaN, exact doubles and the microseconds of timestamps survive.
+    """
+    from stagekit.plans.sales import JOBS_BY_TARGET
+    from stagekit.plans.staging import output_schema, published_rows
+    from stagekit.session import new_work_folder
+    from stagekit.sinks.csv import publish_csv, read_published
+
+    x = Extracts(spark, root)
+    job = JOBS_BY_TARGET["ORDER_DETAILS"]
+    path = target or f"{new_work_folder(spark, 'valid')}/ORDER_DETAILS"
+    publish_csv(published_rows(job, x, run_ts), path)
+    return read_published(spark, path, output_schema(job, x))

@@ -142,10 +142,8 @@ def quarantine(x: Extracts) -> DataFrame:
     ret_cols = x["returned_item"].columns
     ret = flag_parent(x["returned_item"], x["order_details"], "order_detail_code", "__hit").select(*ret_cols, "__hit")
     h = x["order_header"]
-    per_number = h.groupBy("order_number").agg(F.count(F.lit(1)).alias("__n"))
-    head = h.join(per_number, h["order_number"].eqNullSafe(per_number["order_number"]), "left").select(
-        *[h[c] for c in h.columns], "__n"
-    )
+    per_number = h.groupBy(F.col("order_number").alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    head = h.join(per_number, F.col("order_number").eqNullSafe(F.col("__k")), "left").drop("__k")
     parts = [
         _flagged_with(inv, inv_cols, "inventory_levels", [
             ("inventory_year_null", F.col("inventory_year").isNull()),
