@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stagekit.plans import details, headers, inventory, lookups, published, reports, returns, sales
+from stagekit.streaming import details as streams
 from tests.conftest import assert_same_bag, duck, extract_root
 
 CASES = [
@@ -74,3 +75,16 @@ CASES = [
 def test_matches_sql(spark, extracts, query, sql):
     root = extract_root(extracts)
     assert_same_bag(query(spark, root), duck(root), sql)
+
+
+STREAM_CASES = [
+    (streams.stream_stage_order_details, published.STAGE_ORDER_DETAILS_SQL),
+    (streams.stream_check_counts, streams.STREAM_CHECK_COUNTS_SQL),
+    (streams.stream_late_details, streams.STREAM_LATE_DETAILS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_matches_sql(spark, query, sql):
+    root = extract_root("odd")
+    assert_same_bag(query(spark, root), duck(root), sql)
