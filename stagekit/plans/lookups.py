@@ -104,3 +104,13 @@ WAREHOUSE_UNKNOWN_COUNTRY_SQL = f"""
 SELECT branch_code, country_code FROM warehouse w
 WHERE NOT EXISTS (SELECT 1 FROM {_COUNTRY_CODES_SQL} c WHERE c.code = w.country_code)
 """
+
+
+def country_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Country lines that the country job rejects because they do not split into three fields."""
+    from stagekit.plans.sales import country_rejects as rejected_lines
+
+    return rejected_lines(Extracts(spark, root)["country_lines"])
+
+
+COUNTRY_REJECTS_SQL = "SELECT * FROM country_lines WHERE len(string_split(line, '|')) <> 3"

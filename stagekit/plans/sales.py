@@ -85,6 +85,7 @@ def detail_rejects(x: Extracts) -> DataFrame:
     """
     d = x["order_details"]
     flagged = flag_parent(d, x["order_header"], "order_number", "__has_header")
+    failing = flagged.where(measures_fail(MEASURES) | ~F.col("__has_header"))
     rules = F.filter(
         F.array(
             F.when(measures_fail(MEASURES), F.lit("measure")),
@@ -92,7 +93,7 @@ def detail_rejects(x: Extracts) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return flagged.select(*d.columns, rules.alias("failed_rules")).where(F.size("failed_rules") > 0)
+    return failing.select(*d.columns, rules.alias("failed_rules"))
 
 
 def _unchanged(name: str):

@@ -73,16 +73,15 @@ def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, ru
 
     The valid folder is replaced as a whole. Report checks write their violation sets under
     ``_reports/<table>/<check>`` and rejected rows go to ``_rejects/<table>``, beside the output.
-    Counts come from the written folder and the source's row count.
+    Rows written are counted while writing; rows read is the source's row count.
     """
     root = valid_root.rstrip("/")
     target = f"{root}/{job.target}"
-    publish_csv(published_rows(job, x, run_ts), target, single_file=single_file)
+    rows_written = publish_csv(published_rows(job, x, run_ts), target, single_file=single_file)
     for check in job.reports:
         publish_csv(csv_ready(check.violations(x)), f"{root}/_reports/{job.target}/{check.name}")
     if job.rejects is not None:
         publish_csv(csv_ready(job.rejects(x)), f"{root}/_rejects/{job.target}")
-    rows_written = read_published(spark, target, output_schema(job, x)).count()
     return {"table_name": job.target, "rows_read": x[job.source].count(), "rows_written": rows_written}
 
 

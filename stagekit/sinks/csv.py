@@ -38,16 +38,26 @@ PUBLISH_READ_OPTIONS = {
 }
 
 
-def publish_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def publish_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> int:
     """Write ``df`` as CSV with header to ``path``.
 
     ``mode="overwrite"`` replaces earlier output. ``single_file`` compacts the output into one
     part file with a final single-partition exchange; everything upstream still runs in
     parallel (``repartition(1)``, unlike ``coalesce(1)``, does not pull the upstream work into
     one task). Without it every task writes its own part file.
+
+    Returns the number of rows written, observed during the write itself (no second pass).
     """
-    out = df.repartition(1) if single_file else df
+    from uuid import uuid4
+
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observed = Observation(f"published-{uuid4().hex[:8]}")
+    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    out = counted.repartition(1) if single_file else counted
     out.write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
+    return int(observed.get.get("rows", 0))
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

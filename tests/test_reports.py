@@ -51,6 +51,7 @@ CASES = [
     (lookups.lookup_code_conflicts, lookups.LOOKUP_CODE_CONFLICTS_SQL),
     (lookups.retailer_unknown_country, lookups.RETAILER_UNKNOWN_COUNTRY_SQL),
     (lookups.warehouse_unknown_country, lookups.WAREHOUSE_UNKNOWN_COUNTRY_SQL),
+    (lookups.country_rejects, lookups.COUNTRY_REJECTS_SQL),
     (reports.key_profile, reports.KEY_PROFILE_SQL),
     (reports.exact_duplicate_rows, reports.EXACT_DUPLICATE_ROWS_SQL),
     (reports.check_summary, reports.CHECK_SUMMARY_SQL),
