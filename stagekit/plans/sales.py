@@ -194,22 +194,30 @@ def stage_warehouse(spark, root, run_ts=CATALOG_RUN_TS, valid_root=None):
 _SUMMARY_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
 
-def run_all(spark: SparkSession, root: str, valid_root: str, run_ts, resume: bool = False, single_file: bool = True) -> list[dict]:
-    """Run the eleven table jobs in order with one run timestamp; return their counts.
-
-    With ``resume`` a table already published by this run (its valid folder committed and its
-    run-log entry written) is skipped and its logged counts are reused, so a stopped run can be
-    continued and a finished one re-run without changing anything.
+def run_all(
+    spark: SparkSession, root: str, valid_root: str, run_ts, resume: bool = False, single_file: bool = True, parallel_tables: int = 4
+) -> list[dict]:
+    """Run the eleven table jobs with one run timestamp; return their counts in job order.
+
+    The tables are independent (each reads raw extracts only), so up to ``parallel_tables``
+    of them are submitted as concurrent Spark jobs, which keeps the cluster busy while small
+    lookups are written. With ``resume`` a table already published by this run (its valid
+    folder committed and its run-log entry written) is skipped and its logged counts reused,
+    so a stopped run can be continued and a finished one re-run without changing anything.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     x = Extracts(spark, root)
-    summaries = []
-    for job in JOBS:
+
+    def one(job: TableJob) -> dict:
         done = read_done(spark, valid_root, run_ts, job.target) if resume else None
         if done is None:
             done = run_job(spark, job, x, valid_root, run_ts, single_file=single_file)
             record_done(spark, valid_root, run_ts, done)
-        summaries.append(done)
-    return summaries
+        return done
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        return list(pool.map(one, JOBS))
 
 
 def stage_all(spark: SparkSession, root: str, run_ts=CATALOG_RUN_TS, valid_root: str | None = None) -> DataFrame:

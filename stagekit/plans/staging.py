@@ -73,16 +73,23 @@ def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, ru
 
     The valid folder is replaced as a whole. Report checks write their violation sets under
     ``_reports/<table>/<check>`` and rejected rows go to ``_rejects/<table>``, beside the output.
-    Rows written are counted while writing; rows read is the source's row count.
+    The writes are independent Spark jobs and are submitted together. Rows written are counted
+    while writing; rows read is the source's row count.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = valid_root.rstrip("/")
     target = f"{root}/{job.target}"
-    rows_written = publish_csv(published_rows(job, x, run_ts), target, single_file=single_file)
-    for check in job.reports:
-        publish_csv(csv_ready(check.violations(x)), f"{root}/_reports/{job.target}/{check.name}")
+    side_outputs = [(check.violations, f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
     if job.rejects is not None:
-        publish_csv(csv_ready(job.rejects(x)), f"{root}/_rejects/{job.target}")
-    return {"table_name": job.target, "rows_read": x[job.source].count(), "rows_written": rows_written}
+        side_outputs.append((job.rejects, f"{root}/_rejects/{job.target}"))
+    with ThreadPoolExecutor(max_workers=1 + len(side_outputs)) as pool:
+        published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, single_file)
+        sides = [pool.submit(publish_csv, csv_ready(build(x)), path) for build, path in side_outputs]
+        rows_read = pool.submit(x[job.source].count)
+        for f in sides:
+            f.result()
+        return {"table_name": job.target, "rows_read": rows_read.result(), "rows_written": published.result()}
 
 
 def job_output(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str) -> DataFrame:
