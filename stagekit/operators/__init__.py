@@ -13,6 +13,7 @@ from stagekit.operators.checks import (
     rows_with_parent,
     subtract_rejects,
 )
+from stagekit.operators.columns import preview, project_columns, replace_columns
 from stagekit.operators.keys import (
     duplicate_keys,
     exact_duplicate_count,
@@ -21,9 +22,16 @@ from stagekit.operators.keys import (
     null_profile,
     repeat_conflicts,
 )
+from stagekit.operators.records import bad_records, lines_frame, split_record
 
 __all__ = [
     "all_null_rows",
+    "bad_records",
+    "lines_frame",
+    "preview",
+    "project_columns",
+    "replace_columns",
+    "split_record",
     "duplicate_keys",
     "exact_duplicate_count",
     "failing_measure_rows",

@@ -19,6 +19,7 @@ from stagekit.operators.checks import (
     positive_measure_rows,
     rows_with_parent,
 )
+from stagekit.operators.columns import preview
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.sales import CATALOG_RUN_TS, detail_rejects
 from stagekit.plans.staging import add_audit_columns
@@ -266,7 +267,7 @@ def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     only those are merged, so the table is never sorted as a whole.
     """
     d = Extracts(spark, root)["order_details"]
-    return d.orderBy(F.col("order_detail_code").asc_nulls_last(), F.col("modifydate").asc_nulls_last()).limit(n)
+    return preview(d, n, [F.col("order_detail_code").asc_nulls_last(), F.col("modifydate").asc_nulls_last()])
 
 
 PREVIEW_ROWS_SQL = "SELECT * FROM order_details ORDER BY order_detail_code ASC NULLS LAST, modifydate ASC NULLS LAST LIMIT 20"

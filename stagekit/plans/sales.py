@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.functions.columns import first_token, measures_fail, measures_pass, split_fields, strip_quotes
+from stagekit.functions.columns import first_token, measures_fail, measures_pass, strip_quotes
 from stagekit.operators.checks import flag_parent, matched_rows, positive_measure_rows
+from stagekit.operators.columns import project_columns, replace_columns
+from stagekit.operators.records import bad_records, split_record
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.rules import checks_for
 from stagekit.plans.staging import TableJob, job_output, read_done, record_done, run_job
@@ -43,18 +45,13 @@ def country_rows(lines: DataFrame, column: str = "line") -> DataFrame:
     Lines are split on the literal ``|`` with quotes not honoured; only lines with exactly three
     fields are kept. The code stays as text; abbreviation and name lose every double quote.
     """
-    fields = split_fields(F.col(column), "|")
-    parsed = lines.select(fields.alias("f")).where(F.size("f") == 3)
-    return parsed.select(
-        F.col("f")[0].alias("COUNTRY_CODE"),
-        strip_quotes(F.col("f")[1]).alias("COUNTRY_ID"),
-        strip_quotes(F.col("f")[2]).alias("COUNTRY_NAME"),
-    )
+    fields = split_record(lines, column, "|", ["COUNTRY_CODE", "COUNTRY_ID", "COUNTRY_NAME"])
+    return replace_columns(fields, {c: strip_quotes(c) for c in ("COUNTRY_ID", "COUNTRY_NAME")})
 
 
 def country_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
     """Country lines that do not split into exactly three fields."""
-    return lines.where(F.size(split_fields(F.col(column), "|")) != 3)
+    return bad_records(lines, column, "|", 3)
 
 
 def country_codes(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -64,7 +61,7 @@ def country_codes(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def warehouse_rows(df: DataFrame) -> DataFrame:
     """Keep the text before the first tab in the six warehouse columns, in place."""
-    return df.withColumns({c: first_token(F.col(c), "\t") for c in WAREHOUSE_TOKEN_COLUMNS if c in df.columns})
+    return replace_columns(df, {c: first_token(F.col(c), "\t") for c in WAREHOUSE_TOKEN_COLUMNS if c in df.columns})
 
 
 def accepted_details(x: Extracts) -> DataFrame:
@@ -74,7 +71,7 @@ def accepted_details(x: Extracts) -> DataFrame:
 
 def published_details(x: Extracts) -> DataFrame:
     """Passing lines once per header of equal order number, projected to the ten output columns."""
-    return matched_rows(accepted_details(x), x["order_header"], "order_number").select(*DETAIL_OUTPUT_COLUMNS)
+    return project_columns(matched_rows(accepted_details(x), x["order_header"], "order_number"), DETAIL_OUTPUT_COLUMNS)
 
 
 def detail_rejects(x: Extracts) -> DataFrame:

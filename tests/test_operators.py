@@ -230,3 +230,36 @@ def test_bloom_orphan_estimate_is_close(spark):
     est = bloom_orphan_estimate(child, parent, "k").first()["estimated_orphans"]
     exact = 20000 + 50
     assert abs(est - exact) / exact < 0.02
+
+
+def test_split_record_rejects_or_raises(spark):
+    from stagekit.operators.records import bad_records, lines_frame, split_record
+
+    df = lines_frame(spark, ["1|a|b", "2|c", "3|d|e|f", "4||"])
+    got = [tuple(r) for r in split_record(df, "line", "|", ["x", "y", "z"]).collect()]
+    assert got == [("1", "a", "b"), ("4", "", "")]
+    assert [r["line"] for r in bad_records(df, "line", "|", 3).collect()] == ["2|c", "3|d|e|f"]
+    with pytest.raises(Exception):
+        split_record(df, "line", "|", ["x", "y", "z"], on_bad="raise").collect()
+
+
+def test_csv_scan_dir_infers_or_checks_the_header(spark):
+    from stagekit.sources.csv import csv_scan_dir
+
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "x.csv"), "w") as f:
+        f.write("k,v,s\n1,1.50,a\n3000000000,,\n")
+    inferred = csv_scan_dir(spark, folder)
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["bigint", "double", "string"]
+    assert inferred.where(F.col("v").isNull()).count() == 1
+    wrong = T.StructType([T.StructField("v", T.StringType()), T.StructField("k", T.StringType()), T.StructField("s", T.StringType())])
+    with pytest.raises(Exception):
+        csv_scan_dir(spark, folder, wrong).collect()
+
+
+def test_empty_parent_makes_every_child_an_orphan(spark):
+    child = spark.createDataFrame([(1, 1), (2, None)], "id int, k int")
+    empty = spark.createDataFrame([], "k int")
+    assert ids(orphan_rows(child, empty, "k")) == [1, 2]
+    assert ids(rows_with_parent(child, empty, "k")) == []
+    assert orphan_rows(spark.createDataFrame([], "id int, k int"), child, "k").count() == 0
