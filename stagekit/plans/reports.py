@@ -97,14 +97,16 @@ UNION ALL SELECT 'returned_item', 'return_detail_orphan', count(*) FROM returned
 def write_all_rejects(spark: SparkSession, x: Extracts, rejects_root: str) -> DataFrame:
     """Write each report check's violation set to ``<rejects_root>/<check_name>`` as CSV.
 
-    An existing target folder is an error. Returns check_name and rows_written, counted from
-    the written files.
+    An existing target folder is an error. The nine writes are independent Spark jobs and are
+    submitted together. Returns check_name and rows_written, counted while writing.
     """
-    rows = []
-    for check in REPORT_CHECKS:
-        path = f"{rejects_root.rstrip('/')}/{check.name}"
-        write_rejects(check.violations(x), path)
-        rows.append((check.name, spark.read.option("header", True).option("multiLine", True).csv(path).count()))
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(check) -> tuple[str, int]:
+        return check.name, write_rejects(check.violations(x), f"{rejects_root.rstrip('/')}/{check.name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(write, REPORT_CHECKS))
     return spark.createDataFrame(rows, "check_name string, rows_written bigint")
 
 

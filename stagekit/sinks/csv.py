@@ -48,15 +48,23 @@ def publish_csv(df: DataFrame, path: str, single_file: bool = False, mode: str =
 
     Returns the number of rows written, observed during the write itself (no second pass).
     """
+    out = df.repartition(1) if single_file else df
+    return _write_counted(out, path, mode)
+
+
+def _write_counted(df: DataFrame, path: str, mode: str) -> int:
+    """Write ``df`` as CSV and return its row count, observed by the writing tasks.
+
+    The observation sits directly under the write, in the job's result stage, where Spark
+    applies each task's update once even when tasks are retried after a lost executor.
+    """
     from uuid import uuid4
 
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
-    observed = Observation(f"published-{uuid4().hex[:8]}")
-    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    out = counted.repartition(1) if single_file else counted
-    out.write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
+    observed = Observation(f"written-{uuid4().hex[:8]}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
     return int(observed.get.get("rows", 0))
 
 
@@ -77,6 +85,9 @@ def csv_ready(df: DataFrame, separator: str = ";") -> DataFrame:
     )
 
 
-def write_rejects(df: DataFrame, path: str) -> None:
-    """Save a violation set as CSV with header; an existing target is an error, never overwritten."""
-    csv_ready(df).write.mode("errorifexists").options(**PUBLISH_WRITE_OPTIONS).csv(path)
+def write_rejects(df: DataFrame, path: str) -> int:
+    """Save a violation set as CSV with header; an existing target is an error, never overwritten.
+
+    Returns the number of rows written.
+    """
+    return _write_counted(csv_ready(df), path, "errorifexists")
