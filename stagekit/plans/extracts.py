@@ -36,3 +36,27 @@ class Extracts:
         if name not in self._frames:
             self._frames[name] = read_extract(self.spark, self.root, name)
         return self._frames[name]
+
+# Columns of the eleven landing extracts, in their landed order.
+EXTRACT_COLUMNS = {
+    "country_lines": ("line",),
+    "order_method": ("order_method_code", "order_method_en"),
+    "return_reason": ("return_reason_code", "reason_description_en"),
+    "warehouse": ("branch_code", "address1", "address2", "city", "prov_state", "postal_zone", "country_code", "warehouse_branch_code"),
+    "retailer": ("retailer_code", "retailer_name", "retailer_type", "country_code", "active"),
+    "product": (
+        "product_number", "base_product_number", "introduction_date", "discontinued_date", "product_type_code",
+        "product_color_code", "product_brand_code", "production_cost", "gross_margin", "product_image",
+    ),
+    "product_name_lookup": ("product_number", "product_language", "product_name", "product_description"),
+    "order_header": ("order_number", "retailer_name", "retailer_site_code", "sales_staff_code", "order_date", "order_method_code"),
+    "order_details": (
+        "order_detail_code", "order_number", "ship_date", "product_number", "promotion_code", "quantity",
+        "unit_cost", "unit_price", "unit_sale_price", "modifydate", "line_comment",
+    ),
+    "returned_item": ("return_code", "return_date", "order_detail_code", "return_reason_code", "return_quantity"),
+    "inventory_levels": (
+        "inventory_year", "inventory_month", "warehouse_branch_code", "product_number", "opening_inventory",
+        "quantity_shipped", "additions", "unit_cost", "closing_inventory", "average_unit_cost",
+    ),
+}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stagekit.functions.columns import all_null, measures_fail
 from stagekit.operators.checks import flag_parent
 from stagekit.operators.keys import exact_duplicate_count, key_profile as _key_profile, null_profile
-from stagekit.plans.extracts import MEASURES, Extracts
+from stagekit.plans.extracts import EXTRACT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.rules import REPORT_CHECKS, violation_counts
 from stagekit.session import new_work_folder
 from stagekit.sinks.csv import write_rejects
@@ -36,6 +36,13 @@ def table_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return _union([null_profile(x[t], t) for t in EXTRACTS])
 
 
+TABLE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls FROM {t}"
+    for t, columns in EXTRACT_COLUMNS.items()
+    for c in columns
+)
+
+
 def key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULL keys, distinct keys and repeated keys of each keyed extract."""
     x = Extracts(spark, root)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stagekit.operators.lookups import checked_broadcast
+
 
 def csv_scan_dir(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every comma-separated file under ``path`` with a header line.
@@ -53,7 +55,9 @@ def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     is_header = F.array_sort(trimmed) == F.array_sort(expected)
     headers = raw.where(is_header).select("source_file", trimmed.alias("header"))
     data = raw.where(~is_header | F.col("vals").isNull())
-    joined = data.join(headers, "source_file", "left")
+    # One header row per file: broadcasting it keeps each file's rows where they were read,
+    # instead of shuffling a whole file to the one task that owns its name.
+    joined = data.join(checked_broadcast(headers), "source_file", "left")
     picked = [
         F.element_at("vals", F.array_position("header", n).cast("int")).try_cast(f.dataType).alias(n)
         for n, f in zip(names, schema.fields)

@@ -53,6 +53,7 @@ CASES = [
     (lookups.warehouse_unknown_country, lookups.WAREHOUSE_UNKNOWN_COUNTRY_SQL),
     (lookups.country_rejects, lookups.COUNTRY_REJECTS_SQL),
     (reports.key_profile, reports.KEY_PROFILE_SQL),
+    (reports.table_null_profile, reports.TABLE_NULL_PROFILE_SQL),
     (reports.exact_duplicate_rows, reports.EXACT_DUPLICATE_ROWS_SQL),
     (reports.check_summary, reports.CHECK_SUMMARY_SQL),
     (reports.rejects_write, reports.REJECTS_WRITE_SQL),
