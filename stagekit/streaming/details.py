@@ -87,9 +87,12 @@ def running_check_counts(lines: DataFrame, header: DataFrame) -> DataFrame:
     )
 
 
-def stream_check_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of the order-line checks kept over the stream; final counts per check."""
-    work = new_work_folder(spark, "stream-checks")
+def run_stream_check_counts(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Advance the running check counts kept under ``work`` and return the latest counts per check.
+
+    The counts live in the stream's state, checkpointed under ``work``; a restart continues
+    from the last committed batch, so no line is counted twice.
+    """
     counts = running_check_counts(order_line_stream(spark, root), Extracts(spark, root)["order_header"])
     _run(counts.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{work}/counts")), f"{work}/checkpoint")
     latest = spark.read.parquet(f"{work}/counts")
@@ -99,6 +102,11 @@ def stream_check_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_check_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the order-line checks kept over the stream; final counts per check."""
+    return run_stream_check_counts(spark, root, new_work_folder(spark, "stream-checks"))
+
+
 def latest_versions(lines: DataFrame) -> DataFrame:
     """Per order detail code, the line with the greatest modify date (ties: the greatest row)."""
     others = [c for c in lines.columns if c not in ("order_detail_code", "modifydate")]
@@ -106,14 +114,14 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("order_detail_code").agg(F.max(F.struct("modifydate", *others)).alias("__v"))
 
 
-def stream_dedupe_details(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicate streamed order lines by detail code, keeping the most recently modified version.
+def run_stream_dedupe(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Advance the deduplication kept under ``work`` and return the current latest line per code.
 
     The stream keeps, per code, the greatest (modifydate, row) in its state and emits changed
     codes each batch; lines without a code are set aside in their own folder. Because the kept
-    version only ever grows, the final table is the greatest version per code over all batches.
+    version only ever grows, the current table is the greatest version per code over all
+    emitted batches, and a restart never yields a code twice.
     """
-    work = new_work_folder(spark, "stream-dedupe")
     lines = order_line_stream(spark, root)
     columns = lines.columns
     _run(lines.where(F.col("order_detail_code").isNull()).writeStream.foreachBatch(_epoch_writer(f"{work}/null_codes")),
@@ -124,6 +132,11 @@ def stream_dedupe_details(spark: SparkSession, root: str) -> DataFrame:
     return final.select(*[F.col("order_detail_code") if c == "order_detail_code" else F.col(f"__v.{c}") for c in columns])
 
 
+def stream_dedupe_details(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicate streamed order lines by detail code, keeping the most recently modified version."""
+    return run_stream_dedupe(spark, root, new_work_folder(spark, "stream-dedupe"))
+
+
 def lateness_counts(lines: DataFrame) -> DataFrame:
     """Per ship date, lines modified within 30 days of shipping and lines modified later."""
     cutoff = F.date_add("ship_date", 30).cast("timestamp_ntz")

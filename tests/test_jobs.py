@@ -133,3 +133,16 @@ def test_name_matching_prefix_filter_loses_nothing(spark):
     for q, sim in full.items():
         if sim >= 0.3:
             assert abs(got[q] - sim) < 1e-9
+
+
+def test_stream_counts_and_dedupe_survive_a_restart(spark):
+    root = extract_root("sf0.001")
+    work = tempfile.mkdtemp()
+    first = sorted(map(tuple, streams.run_stream_check_counts(spark, root, f"{work}/checks").collect()))
+    again = sorted(map(tuple, streams.run_stream_check_counts(spark, root, f"{work}/checks").collect()))
+    assert first == again
+    assert {r[0] for r in first} == {"detail_code_null", "detail_measure_fail", "detail_header_orphan"}
+    d1 = streams.run_stream_dedupe(spark, root, f"{work}/dedupe")
+    n1 = d1.count()
+    d2 = streams.run_stream_dedupe(spark, root, f"{work}/dedupe")
+    assert d2.count() == n1 == d2.select("order_detail_code").distinct().count()
