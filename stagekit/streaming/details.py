@@ -16,12 +16,21 @@ from stagekit.sources.tables import extract_path
 
 
 def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Order-line files under ``root`` read as a stream, with the schema of the extract."""
-    schema = spark.read.parquet(extract_path(root, "order_details")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "order_details.parquet")
+    """Order-line files read as a stream, with the schema of the extract.
+
+    ``<root>/order_details.parquet`` may be a folder of part files, which arrive as they are
+    added, or a single file, which is picked out of ``root`` by name.
+    """
+    path = extract_path(root, "order_details")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "order_details.parquet").parquet(root)
 
 
 def _epoch_writer(path: str, fmt: str = "parquet"):
@@ -87,13 +96,13 @@ def running_check_counts(lines: DataFrame, header: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_check_counts(spark: SparkSession, root: str, work: str) -> DataFrame:
+def run_stream_check_counts(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Advance the running check counts kept under ``work`` and return the latest counts per check.
 
     The counts live in the stream's state, checkpointed under ``work``; a restart continues
     from the last committed batch, so no line is counted twice.
     """
-    counts = running_check_counts(order_line_stream(spark, root), Extracts(spark, root)["order_header"])
+    counts = running_check_counts(order_line_stream(spark, root, files_per_batch), Extracts(spark, root)["order_header"])
     _run(counts.writeStream.outputMode("complete").foreachBatch(_epoch_writer(f"{work}/counts")), f"{work}/checkpoint")
     latest = spark.read.parquet(f"{work}/counts")
     last = latest.where(F.col("epoch") == latest.select(F.max("epoch")).scalar())
@@ -114,7 +123,7 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("order_detail_code").agg(F.max(F.struct("modifydate", *others)).alias("__v"))
 
 
-def run_stream_dedupe(spark: SparkSession, root: str, work: str) -> DataFrame:
+def run_stream_dedupe(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Advance the deduplication kept under ``work`` and return the current latest line per code.
 
     The stream keeps, per code, the greatest (modifydate, row) in its state and emits changed
@@ -122,7 +131,7 @@ def run_stream_dedupe(spark: SparkSession, root: str, work: str) -> DataFrame:
     version only ever grows, the current table is the greatest version per code over all
     emitted batches, and a restart never yields a code twice.
     """
-    lines = order_line_stream(spark, root)
+    lines = order_line_stream(spark, root, files_per_batch)
     columns = lines.columns
     _run(lines.where(F.col("order_detail_code").isNull()).writeStream.foreachBatch(_epoch_writer(f"{work}/null_codes")),
          f"{work}/checkpoint-nulls")

@@ -146,3 +146,25 @@ def test_stream_counts_and_dedupe_survive_a_restart(spark):
     n1 = d1.count()
     d2 = streams.run_stream_dedupe(spark, root, f"{work}/dedupe")
     assert d2.count() == n1 == d2.select("order_detail_code").distinct().count()
+
+
+def test_streams_over_several_batches_match_batch_results(spark):
+    src = extract_root("odd")
+    root = tempfile.mkdtemp()
+    # The odd extracts split into six files, so the stream sees six micro-batches.
+    spark.read.parquet(f"{src}/order_details.parquet").repartition(6).write.parquet(f"{root}/order_details.parquet")
+    spark.read.parquet(f"{src}/order_header.parquet").write.parquet(f"{root}/order_header.parquet")
+    work = tempfile.mkdtemp()
+    counts = {r["check_name"]: (r["lines"], r["violations"]) for r in streams.run_stream_check_counts(spark, root, f"{work}/c", 1).collect()}
+    summary = {r["check_name"]: r["violations"] for r in reports.check_summary(spark, src).collect()}
+    total = spark.read.parquet(f"{src}/order_details.parquet").count()
+    for name in ("detail_code_null", "detail_measure_fail", "detail_header_orphan"):
+        assert counts[name] == (total, summary[name])
+    latest = streams.run_stream_dedupe(spark, root, f"{work}/d", 1)
+    latest_by_code = {
+        r[0]: r[1]
+        for r in spark.read.parquet(f"{src}/order_details.parquet").where(F.col("order_detail_code").isNotNull())
+        .groupBy("order_detail_code").agg(F.max("modifydate")).collect()
+    }
+    rows = latest.select("order_detail_code", "modifydate").collect()
+    assert len(rows) == len(latest_by_code) and all(latest_by_code[c] == m for c, m in rows)
