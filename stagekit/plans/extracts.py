@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagekit.sources.tables import read_extract
+from stagekit.sources.landing import as_landing
 
 # The four order-line measures that must be present and above zero.
 MEASURES = ("quantity", "unit_cost", "unit_price", "unit_sale_price")
@@ -25,16 +25,21 @@ DETAIL_OUTPUT_COLUMNS = (
 
 
 class Extracts:
-    """Lazily opened landing extracts under one root; each table is opened once per instance."""
+    """Lazily opened landing extracts of one run; each table is opened once per instance.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``root`` is a folder of Parquet extracts or a landing object such as
+    :class:`~stagekit.sources.landing.CsvLanding`.
+    """
+
+    def __init__(self, spark: SparkSession, root):
         self.spark = spark
         self.root = root
+        self.landing = as_landing(root)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_extract(self.spark, self.root, name)
+            self._frames[name] = self.landing.read(self.spark, name)
         return self._frames[name]
 
 # Columns of the eleven landing extracts, in their landed order.
@@ -60,3 +65,33 @@ EXTRACT_COLUMNS = {
         "quantity_shipped", "additions", "unit_cost", "closing_inventory", "average_unit_cost",
     ),
 }
+
+# Declared types of the eleven extracts, for landing zones that hold delimited text.
+EXTRACT_SCHEMAS = {
+    "order_method": "order_method_code int, order_method_en string",
+    "return_reason": "return_reason_code int, reason_description_en string",
+    "retailer": "retailer_code bigint, retailer_name string, retailer_type string, country_code string, active boolean",
+    "product": (
+        "product_number bigint, base_product_number bigint, introduction_date date, discontinued_date date, "
+        "product_type_code int, product_color_code int, product_brand_code int, production_cost double, "
+        "gross_margin double, product_image string"
+    ),
+    "product_name_lookup": "product_number bigint, product_language string, product_name string, product_description string",
+    "order_header": (
+        "order_number bigint, retailer_name string, retailer_site_code int, sales_staff_code int, "
+        "order_date date, order_method_code int"
+    ),
+    "order_details": (
+        "order_detail_code bigint, order_number bigint, ship_date date, product_number bigint, promotion_code int, "
+        "quantity int, unit_cost double, unit_price double, unit_sale_price double, modifydate timestamp_ntz, "
+        "line_comment string"
+    ),
+    "returned_item": (
+        "return_code bigint, return_date timestamp_ntz, order_detail_code bigint, return_reason_code int, return_quantity int"
+    ),
+    "inventory_levels": (
+        "inventory_year int, inventory_month int, warehouse_branch_code int, product_number bigint, "
+        "opening_inventory int, quantity_shipped int, additions int, unit_cost double, closing_inventory int, "
+        "average_unit_cost double"
+    ),
+}

@@ -168,3 +168,57 @@ def test_streams_over_several_batches_match_batch_results(spark):
     }
     rows = latest.select("order_detail_code", "modifydate").collect()
     assert len(rows) == len(latest_by_code) and all(latest_by_code[c] == m for c, m in rows)
+
+
+def _write_csv_landing(spark, src: str, landing: str) -> None:
+    from stagekit.sources.landing import LANDING_FOLDERS
+
+    plain = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    for name, folder in LANDING_FOLDERS.items():
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        target = f"{landing}/{folder}"
+        if name == "country_lines":
+            df.write.text(target)
+        elif name == "warehouse":
+            df.write.options(**plain).option("sep", "\t").csv(target)
+        else:
+            df.write.options(**plain).csv(target)
+
+
+def test_csv_landing_stages_like_parquet(spark):
+    from stagekit.plans.extracts import EXTRACT_SCHEMAS
+    from stagekit.plans.staging import job_output
+    from stagekit.sources.landing import CsvLanding
+
+    src = extract_root("odd")
+    landing_root = tempfile.mkdtemp() + "/landing"
+    _write_csv_landing(spark, src, landing_root)
+    landing = CsvLanding(landing_root, EXTRACT_SCHEMAS)
+    run_ts = sales.CATALOG_RUN_TS
+    from_csv, from_parquet = tempfile.mkdtemp() + "/valid", tempfile.mkdtemp() + "/valid"
+    a = sorted(map(tuple, sales.stage_all(spark, landing, run_ts, from_csv).collect()))
+    b = sorted(map(tuple, sales.stage_all(spark, src, run_ts, from_parquet).collect()))
+    assert a == b
+    xa, xb = Extracts(spark, landing), Extracts(spark, src)
+    for job in sales.JOBS:
+        got = sorted(rows_of_spark(job_output(spark, job, xa, from_csv)), key=repr)
+        want = sorted(rows_of_spark(job_output(spark, job, xb, from_parquet)), key=repr)
+        assert got == want, job.target
+
+
+def test_csv_landing_rejects_a_drifted_header(spark):
+    from stagekit.plans.extracts import EXTRACT_SCHEMAS
+    from stagekit.sources.landing import CsvLanding
+
+    landing_root = tempfile.mkdtemp()
+    os.makedirs(f"{landing_root}/ORDER_METHOD")
+    with open(f"{landing_root}/ORDER_METHOD/x.csv", "w") as f:
+        f.write("ORDER_METHOD_EN,ORDER_METHOD_CODE\nFax,1\n")
+    import pytest
+
+    with pytest.raises(Exception):
+        Extracts(spark, CsvLanding(landing_root, EXTRACT_SCHEMAS))["order_method"].collect()
+    with open(f"{landing_root}/ORDER_METHOD/x.csv", "w") as f:
+        f.write("ORDER_METHOD_CODE,ORDER_METHOD_EN\n1,Fax\n")
+    assert [tuple(r) for r in Extracts(spark, CsvLanding(landing_root, EXTRACT_SCHEMAS))["order_method"].collect()] == [(1, "Fax")]
