@@ -354,3 +354,33 @@ def csv_roundtrip_publish(spark: SparkSession, root: str, run_ts=CATALOG_RUN_TS,
     path = target or f"{new_work_folder(spark, 'valid')}/ORDER_DETAILS"
     publish_csv(published_rows(job, x, run_ts), path)
     return read_published(spark, path, output_schema(job, x))
+
+
+def detail_duplicate_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Order detail codes in more than one line, with row count, distinct rows and whether they differ."""
+    from stagekit.operators.keys import repeat_conflicts
+
+    d = Extracts(spark, root)["order_details"].where(F.col("order_detail_code").isNotNull())
+    return repeat_conflicts(d, ["order_detail_code"]).withColumn("conflicting", F.col("distinct_rows") > 1)
+
+
+DETAIL_DUPLICATE_CODES_SQL = """
+SELECT order_detail_code, sum(c) AS row_count, count(*) AS distinct_rows, count(*) > 1 AS conflicting
+FROM (SELECT *, count(*) AS c FROM order_details WHERE order_detail_code IS NOT NULL GROUP BY ALL)
+GROUP BY order_detail_code HAVING sum(c) > 1
+"""
+
+
+def late_modified_details(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Order lines last modified more than ``days`` days after the day they shipped, with the lag in days."""
+    d = Extracts(spark, root)["order_details"]
+    cutoff = F.date_add("ship_date", days).cast("timestamp_ntz")
+    late = d.where(F.col("ship_date").isNotNull() & (F.col("modifydate") > cutoff))
+    return late.withColumn("days_after_ship", F.datediff(F.to_date("modifydate"), F.col("ship_date")))
+
+
+LATE_MODIFIED_DETAILS_SQL = """
+SELECT *, CAST(date_diff('day', ship_date, CAST(modifydate AS DATE)) AS INTEGER) AS days_after_ship
+FROM order_details
+WHERE ship_date IS NOT NULL AND modifydate > CAST(ship_date + INTERVAL 30 DAY AS TIMESTAMP)
+"""

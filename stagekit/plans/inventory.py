@@ -90,3 +90,19 @@ SELECT * FROM inventory_levels i
 WHERE NOT EXISTS (SELECT 1 FROM warehouse w
                   WHERE TRY_CAST(regexp_replace(w.branch_code, '^\s+|\s+$', '', 'g') AS INTEGER) = i.warehouse_branch_code)
 """
+
+
+def inventory_negative_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory rows with a negative opening, shipped, added or closing quantity."""
+    inv = Extracts(spark, root)["inventory_levels"]
+    cols = ("opening_inventory", "quantity_shipped", "additions", "closing_inventory")
+    cond = None
+    for c in cols:
+        cond = (F.col(c) < 0) if cond is None else cond | (F.col(c) < 0)
+    return inv.where(cond)
+
+
+INVENTORY_NEGATIVE_STOCK_SQL = """
+SELECT * FROM inventory_levels
+WHERE opening_inventory < 0 OR quantity_shipped < 0 OR additions < 0 OR closing_inventory < 0
+"""

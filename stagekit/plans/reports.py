@@ -190,3 +190,56 @@ def _flagged_with(df: DataFrame, columns: list[str], table: str, checks: list[tu
 def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """All rows flagged by any staging check, across tables, in one quarantine table."""
     return quarantine(Extracts(spark, root))
+
+
+def text_whitespace_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per text column of every extract: values with surrounding blanks, with a tab or line break, and empty.
+
+    These are the values a CSV round trip or a join on names silently changes. One
+    aggregation per extract counts every text column at once.
+    Columns: table_name, column_name, rows, padded, control_chars, empty.
+    """
+    from pyspark.sql import types as T
+
+    x = Extracts(spark, root)
+    parts = []
+    for t in EXTRACTS:
+        df = x[t]
+        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        if not texts:
+            continue
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, c in enumerate(texts):
+            v = F.col(c)
+            aggs += [
+                F.count_if(v != F.trim(v)).alias(f"p{i}"),
+                F.count_if(v.rlike("[\\t\\n\\r]")).alias(f"c{i}"),
+                F.count_if(v == "").alias(f"e{i}"),
+            ]
+        wide = df.agg(*aggs)
+        rows = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"p{i}").alias("padded"), F.col(f"c{i}").alias("control_chars"), F.col(f"e{i}").alias("empty"))
+            for i, c in enumerate(texts)
+        ])
+        parts.append(wide.select(F.lit(t).alias("table_name"), "rows", F.inline(rows)).select(
+            "table_name", "column_name", F.col("rows").cast("bigint"), F.col("padded").cast("bigint"),
+            F.col("control_chars").cast("bigint"), F.col("empty").cast("bigint"),
+        ))
+    return _union(parts)
+
+
+TEXT_WHITESPACE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+        count(*) FILTER (WHERE {c} <> trim({c})) AS padded,
+        count(*) FILTER (WHERE regexp_matches({c}, '[\\t\\n\\r]')) AS control_chars,
+        count(*) FILTER (WHERE {c} = '') AS empty FROM {t}"""
+    for t, c in [
+        ("country_lines", "line"), ("order_method", "order_method_en"), ("return_reason", "reason_description_en"),
+        ("warehouse", "branch_code"), ("warehouse", "address1"), ("warehouse", "address2"), ("warehouse", "city"),
+        ("warehouse", "prov_state"), ("warehouse", "postal_zone"), ("warehouse", "country_code"),
+        ("warehouse", "warehouse_branch_code"), ("retailer", "retailer_name"), ("retailer", "retailer_type"),
+        ("retailer", "country_code"), ("product", "product_image"), ("product_name_lookup", "product_language"),
+        ("product_name_lookup", "product_name"), ("product_name_lookup", "product_description"),
+        ("order_header", "retailer_name"), ("order_details", "line_comment"),
+    ]
+)

@@ -52,6 +52,11 @@ CASES = [
     (lookups.retailer_unknown_country, lookups.RETAILER_UNKNOWN_COUNTRY_SQL),
     (lookups.warehouse_unknown_country, lookups.WAREHOUSE_UNKNOWN_COUNTRY_SQL),
     (lookups.country_rejects, lookups.COUNTRY_REJECTS_SQL),
+    (lookups.retailer_shared_names, lookups.RETAILER_SHARED_NAMES_SQL),
+    (details.detail_duplicate_codes, details.DETAIL_DUPLICATE_CODES_SQL),
+    (details.late_modified_details, details.LATE_MODIFIED_DETAILS_SQL),
+    (inventory.inventory_negative_stock, inventory.INVENTORY_NEGATIVE_STOCK_SQL),
+    (reports.text_whitespace_profile, reports.TEXT_WHITESPACE_PROFILE_SQL),
     (reports.key_profile, reports.KEY_PROFILE_SQL),
     (reports.table_null_profile, reports.TABLE_NULL_PROFILE_SQL),
     (reports.exact_duplicate_rows, reports.EXACT_DUPLICATE_ROWS_SQL),
