@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.functions.columns import normalized_name
-from stagekit.operators.checks import all_null_rows, null_key_rows, orphan_rows, rows_with_parent
+from stagekit.operators.checks import all_null_rows, null_key_rows, orphan_rows
 from stagekit.operators.keys import duplicate_keys, key_counts as _key_counts, repeat_conflicts
 from stagekit.operators.lookups import checked_broadcast
 from stagekit.plans.extracts import Extracts
@@ -98,15 +98,3 @@ ORDERS_WITHOUT_LINES_SQL = """
 SELECT * FROM order_header h WHERE order_number IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM order_details d WHERE d.order_number = h.order_number)
 """
-
-__all__ = [
-    "header_all_null_rows",
-    "header_duplicate_conflicts",
-    "header_duplicate_numbers",
-    "header_null_numbers",
-    "header_unknown_method",
-    "header_unknown_retailer",
-    "key_counts",
-    "orders_without_lines",
-    "rows_with_parent",
-]

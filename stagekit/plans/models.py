@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def match_names(queries: DataFrame, master: DataFrame, threshold: float = MATCH_
     n_docs = docs.count()
     doc_freq = docs.select(F.explode(_trigrams(F.col("name"))).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     idf = doc_freq.select("gram", F.ln(F.lit(n_docs + 1.0) / F.col("df")).alias("idf"))
-    unseen = F.lit(float(__import__("math").log(n_docs + 1.0)) + 1.0)
+    unseen = F.lit(math.log(n_docs + 1.0) + 1.0)
 
     qv = _vectors(queries.select("name").where(F.col("name").isNotNull()).distinct(), idf, unseen)
     mv = _vectors(docs, idf, unseen).select(F.col("name").alias("m_name"), "gram", F.col("w").alias("m_w"))

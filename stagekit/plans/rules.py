@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagekit.functions.columns import all_null, measures_fail, measures_pass
-from stagekit.operators.checks import all_null_rows, failing_measure_rows, null_key_rows, orphan_rows, passing_orphan_rows
+from stagekit.operators.checks import all_null_rows, failing_measure_rows, flag_parent, null_key_rows, orphan_rows, passing_orphan_rows
 from stagekit.operators.keys import duplicate_keys
 from stagekit.plans.extracts import MEASURES, Extracts
 
@@ -88,8 +88,6 @@ def violation_counts(x: Extracts) -> DataFrame:
     together; the repeated-number check counts keys in a two-level aggregation.
     Columns: table_name, check_name, violations.
     """
-    from stagekit.operators.checks import flag_parent
-
     inv = flag_parent(x["inventory_levels"], x["product"], "product_number", "__has_product")
     inv_counts = inv.agg(
         F.count_if(F.col("inventory_year").isNull()).alias("inventory_year_null"),
