@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagekit.functions.columns import all_null, measures_fail, measures_pass
+from stagekit.operators.skew import salted_join
 
 _HIT = "__stagekit_has_parent"
 
@@ -57,23 +58,29 @@ def parent_keys(parent: DataFrame, key: str | Column) -> DataFrame:
     return parent.select(k.alias("__key")).where(F.col("__key").isNotNull()).distinct()
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str | Column, parent_key: str | Column | None = None) -> DataFrame:
+def _key_join(child: DataFrame, keys: DataFrame, child_key: str | Column, how: str, salt_buckets: int) -> DataFrame:
+    ck = F.col(child_key) if isinstance(child_key, str) else child_key
+    return salted_join(child, keys, lambda c, k: ck == k["__key"], how, salt_buckets)
+
+
+def orphan_rows(
+    child: DataFrame, parent: DataFrame, child_key: str | Column, parent_key: str | Column | None = None, salt_buckets: int = 1
+) -> DataFrame:
     """Child rows with no parent row of equal key; a NULL child key is an orphan.
 
-    A left anti join: repeated child rows stay, repeated parents change nothing.
+    A left anti join: repeated child rows stay, repeated parents change nothing. With
+    ``salt_buckets > 1`` a hot child key is spread over that many tasks.
     """
     parent_key = child_key if parent_key is None else parent_key
-    keys = parent_keys(parent, parent_key)
-    ck = F.col(child_key) if isinstance(child_key, str) else child_key
-    return child.join(keys, ck == keys["__key"], "left_anti")
+    return _key_join(child, parent_keys(parent, parent_key), child_key, "left_anti", salt_buckets)
 
 
-def rows_with_parent(child: DataFrame, parent: DataFrame, child_key: str | Column, parent_key: str | Column | None = None) -> DataFrame:
+def rows_with_parent(
+    child: DataFrame, parent: DataFrame, child_key: str | Column, parent_key: str | Column | None = None, salt_buckets: int = 1
+) -> DataFrame:
     """Child rows with at least one parent row of equal key, each kept once (left semi join)."""
     parent_key = child_key if parent_key is None else parent_key
-    keys = parent_keys(parent, parent_key)
-    ck = F.col(child_key) if isinstance(child_key, str) else child_key
-    return child.join(keys, ck == keys["__key"], "left_semi")
+    return _key_join(child, parent_keys(parent, parent_key), child_key, "left_semi", salt_buckets)
 
 
 def matched_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
@@ -87,7 +94,9 @@ def matched_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key
     return joined.select(*[child[c] for c in child.columns])
 
 
-def flag_parent(child: DataFrame, parent: DataFrame, child_key: str | Column, flag: str, parent_key: str | Column | None = None) -> DataFrame:
+def flag_parent(
+    child: DataFrame, parent: DataFrame, child_key: str | Column, flag: str, parent_key: str | Column | None = None, salt_buckets: int = 1
+) -> DataFrame:
     """Add a boolean column, true when a parent of equal key exists; no row is dropped or repeated.
 
     The child is left-joined to the parent's distinct keys, so each child row meets at most one
@@ -95,9 +104,8 @@ def flag_parent(child: DataFrame, parent: DataFrame, child_key: str | Column, fl
     """
     parent_key = child_key if parent_key is None else parent_key
     keys = parent_keys(parent, parent_key).withColumn(_HIT, F.lit(True))
-    ck = F.col(child_key) if isinstance(child_key, str) else child_key
-    joined = child.join(keys, ck == keys["__key"], "left")
-    return joined.select(*[child[c] for c in child.columns], F.coalesce(F.col(_HIT), F.lit(False)).alias(flag))
+    joined = _key_join(child, keys, child_key, "left", salt_buckets)
+    return joined.select(*[F.col(c) for c in child.columns], F.coalesce(F.col(_HIT), F.lit(False)).alias(flag))
 
 
 def passing_orphan_rows(child: DataFrame, parent: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:

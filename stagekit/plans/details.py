@@ -20,6 +20,7 @@ from stagekit.operators.checks import (
     rows_with_parent,
 )
 from stagekit.operators.columns import preview
+from stagekit.operators.skew import HOT_KEY_BUCKETS
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.sales import CATALOG_RUN_TS, detail_rejects
 from stagekit.plans.staging import add_audit_columns
@@ -98,9 +99,13 @@ FROM order_details d
 
 
 def details_without_product(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines whose product number is not in the product extract."""
+    """Order lines whose product number is not in the product extract.
+
+    Product numbers are skewed (one product can carry a large share of all lines), so the
+    lines are spread over salt buckets for the join.
+    """
     x = Extracts(spark, root)
-    return orphan_rows(x["order_details"], x["product"], "product_number")
+    return orphan_rows(x["order_details"], x["product"], "product_number", salt_buckets=HOT_KEY_BUCKETS)
 
 
 DETAILS_WITHOUT_PRODUCT_SQL = """

@@ -9,6 +9,7 @@ from stagekit.functions.columns import normalized_name
 from stagekit.operators.checks import all_null_rows, null_key_rows, orphan_rows
 from stagekit.operators.keys import duplicate_keys, key_counts as _key_counts, repeat_conflicts
 from stagekit.operators.lookups import checked_broadcast
+from stagekit.operators.skew import HOT_KEY_BUCKETS
 from stagekit.plans.extracts import Extracts
 
 
@@ -72,11 +73,15 @@ WHERE NOT EXISTS (SELECT 1 FROM order_method m WHERE m.order_method_code = h.ord
 
 
 def header_unknown_retailer(spark: SparkSession, root: str) -> DataFrame:
-    """Order headers whose retailer name matches no retailer, ignoring case and surrounding blanks."""
+    """Order headers whose retailer name matches no retailer, ignoring case and surrounding blanks.
+
+    A few retailers place a large share of all orders, so headers are spread over salt buckets
+    for the join.
+    """
     x = Extracts(spark, root)
     h = x["order_header"]
     names = x["retailer"].select(normalized_name("retailer_name").alias("__name"))
-    return orphan_rows(h, names, normalized_name("retailer_name"), "__name")
+    return orphan_rows(h, names, normalized_name("retailer_name"), "__name", salt_buckets=HOT_KEY_BUCKETS)
 
 
 HEADER_UNKNOWN_RETAILER_SQL = r"""

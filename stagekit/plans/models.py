@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagekit.operators.skew import salted_join
 from stagekit.plans.extracts import Extracts
 
 # Robust z-score above which a unit price is called anomalous.
@@ -17,10 +18,25 @@ SHRINK_LINES = 20
 MAD_TO_SD = 1.4826
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join a per-row table to a per-key table on ``keys``, salting the hot keys of the left side."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+
+    def condition(lf: DataFrame, rf: DataFrame):
+        cond = None
+        for k in keys:
+            term = lf[k] == rf[f"__r_{k}"]
+            cond = term if cond is None else cond & term
+        return cond
+
+    joined = salted_join(left, renamed, condition, how)
+    return joined.drop(*[f"__r_{k}" for k in keys])
+
+
 def _robust_stats(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
     """Median and median absolute deviation of ``value`` per key group (two mergeable sketches)."""
     med = df.groupBy(*keys).agg(F.percentile_approx(value, 0.5, 10000).alias(f"{prefix}_med"), F.count(F.lit(1)).alias(f"{prefix}_n"))
-    dev = df.join(med, keys).select(*keys, F.abs(F.col(value) - F.col(f"{prefix}_med")).alias("__dev"))
+    dev = _join_on_keys(df, med, keys, "inner").select(*keys, F.abs(F.col(value) - F.col(f"{prefix}_med")).alias("__dev"))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("__dev", 0.5, 10000).alias(f"{prefix}_mad"))
     return med.join(mad, keys)
 
@@ -29,14 +45,16 @@ def price_model(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Fit the unit-price model on all lines with a valid price.
 
     Per product, the median and median absolute deviation of log unit price; products with few
-    lines borrow strength from their product type, and unknown products from all lines.
+    lines borrow strength from their product type, and unknown products from all lines. The
+    statistics are mergeable sketches, so a hot product is summarised map-side; the joins of
+    lines to per-product statistics are salted, so a hot product is spread over several tasks.
     Returns product_number, expected log price and robust scale.
     """
     types = product.where(F.col("product_number").isNotNull()).groupBy("product_number").agg(F.min("product_type_code").alias("type_code"))
     valid = lines.where(F.col("unit_price").isNotNull() & ~F.isnan("unit_price") & (F.col("unit_price") > 0)).select(
         "product_number", F.ln("unit_price").alias("lp")
     )
-    typed = valid.join(types, "product_number", "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
+    typed = _join_on_keys(valid, types, ["product_number"], "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
     per_product = _robust_stats(typed, ["product_number", "type_code"], "lp", "p")
     per_type = _robust_stats(typed, ["type_code"], "lp", "t")
     w = F.col("p_n") / (F.col("p_n") + F.lit(SHRINK_LINES))
@@ -50,7 +68,7 @@ def price_model(lines: DataFrame, product: DataFrame) -> DataFrame:
 
 def score_prices(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Score each line: robust z-score of its log unit price against its product's model."""
-    joined = lines.join(model, "product_number", "left")
+    joined = _join_on_keys(lines, model, ["product_number"], "left")
     valid = F.col("unit_price").isNotNull() & ~F.isnan("unit_price") & (F.col("unit_price") > 0)
     score = F.when(valid, F.abs(F.ln("unit_price") - F.col("expected_lp")) / (F.lit(MAD_TO_SD) * F.col("scale")))
     return joined.select(

@@ -263,3 +263,16 @@ def test_empty_parent_makes_every_child_an_orphan(spark):
     assert ids(orphan_rows(child, empty, "k")) == [1, 2]
     assert ids(rows_with_parent(child, empty, "k")) == []
     assert orphan_rows(spark.createDataFrame([], "id int, k int"), child, "k").count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 3)), max_size=30), st.lists(st.one_of(st.none(), st.integers(0, 4)), max_size=8))
+def test_salted_joins_equal_plain_joins(spark, child_keys, parent_keys_):
+    # Mostly one hot key among few values, as skewed data would have.
+    child = spark.createDataFrame([(i, k) for i, k in enumerate(child_keys)], "id int, k int")
+    parent = spark.createDataFrame([(k,) for k in parent_keys_], "k int")
+    for op in (orphan_rows, rows_with_parent):
+        assert ids(op(child, parent, "k", salt_buckets=4)) == ids(op(child, parent, "k"))
+    salted = sorted(tuple(r) for r in flag_parent(child, parent, "k", "has", salt_buckets=4).collect())
+    plain = sorted(tuple(r) for r in flag_parent(child, parent, "k", "has").collect())
+    assert salted == plain
