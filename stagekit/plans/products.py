@@ -46,3 +46,38 @@ def product_family_rollup(spark: SparkSession, root: str) -> DataFrame:
     return joined.groupBy("root_product_number").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("quantity").cast("bigint").alias("quantity")
     )
+
+
+# The walk stated as a recursive query: follow base links while they lead to an unvisited
+# product, then classify the node where the walk ends.
+PRODUCT_ROOTS_CTE = """
+WITH RECURSIVE links AS (
+  SELECT product_number AS p, min(base_product_number) AS b FROM product
+  WHERE product_number IS NOT NULL GROUP BY product_number),
+walk(start, cur, depth, path) AS (
+  SELECT p, p, 0, [p] FROM links
+  UNION ALL
+  SELECT w.start, l.b, w.depth + 1, list_append(w.path, l.b)
+  FROM walk w JOIN links l ON l.p = w.cur
+  WHERE l.b IS NOT NULL AND l.b <> l.p AND l.b IN (SELECT p FROM links) AND NOT list_contains(w.path, l.b)),
+last AS (SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start),
+roots AS (
+  SELECT last.start AS product_number,
+         CASE WHEN l.b IS NULL OR l.b = l.p OR l.b NOT IN (SELECT p FROM links) THEN last.cur END AS root_product_number,
+         CAST(CASE WHEN l.b IS NULL OR l.b = l.p OR l.b NOT IN (SELECT p FROM links) THEN last.depth END AS INTEGER) AS depth,
+         NOT (l.b IS NULL OR l.b = l.p) AS broken
+  FROM last JOIN links l ON l.p = last.cur)
+"""
+
+PRODUCT_BASE_ROOTS_SQL = PRODUCT_ROOTS_CTE + "SELECT product_number, root_product_number, depth, broken FROM roots"
+
+PRODUCT_FAMILY_ROLLUP_SQL = PRODUCT_ROOTS_CTE + """,
+lines AS (
+  SELECT d.product_number, count(*) AS lines, sum(d.quantity) AS quantity FROM order_details d
+  WHERE d.quantity > 0 AND d.unit_cost > 0 AND d.unit_price > 0 AND d.unit_sale_price > 0
+    AND EXISTS (SELECT 1 FROM order_header h WHERE h.order_number = d.order_number)
+  GROUP BY d.product_number)
+SELECT r.root_product_number, CAST(sum(lines.lines) AS BIGINT) AS lines, CAST(sum(lines.quantity) AS BIGINT) AS quantity
+FROM lines LEFT JOIN roots r ON r.product_number = lines.product_number
+GROUP BY r.root_product_number
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stagekit.plans import details, headers, inventory, lookups, published, reports, returns, sales
+from stagekit.plans import details, headers, inventory, lookups, products, published, reports, returns, sales
 from stagekit.streaming import details as streams
 from tests.conftest import assert_same_bag, duck, extract_root
 
@@ -62,6 +62,8 @@ CASES = [
     (reports.exact_duplicate_rows, reports.EXACT_DUPLICATE_ROWS_SQL),
     (reports.check_summary, reports.CHECK_SUMMARY_SQL),
     (reports.rejects_write, reports.REJECTS_WRITE_SQL),
+    (products.product_base_roots, products.PRODUCT_BASE_ROOTS_SQL),
+    (products.product_family_rollup, products.PRODUCT_FAMILY_ROLLUP_SQL),
     (sales.stage_country, published.STAGE_COUNTRY_SQL),
     (sales.stage_inventory_levels, published.STAGE_INVENTORY_LEVELS_SQL),
     (sales.stage_order_details, published.STAGE_ORDER_DETAILS_SQL),
