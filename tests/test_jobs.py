@@ -222,3 +222,15 @@ def test_csv_landing_rejects_a_drifted_header(spark):
     with open(f"{landing_root}/ORDER_METHOD/x.csv", "w") as f:
         f.write("ORDER_METHOD_CODE,ORDER_METHOD_EN\n1,Fax\n")
     assert [tuple(r) for r in Extracts(spark, CsvLanding(landing_root, EXTRACT_SCHEMAS))["order_method"].collect()] == [(1, "Fax")]
+
+
+def test_command_line_runs_a_report_and_a_staging_run(capsys):
+    from stagekit.__main__ import main
+
+    out = tempfile.mkdtemp()
+    root = extract_root("sf0.001")
+    assert main(["report", "check_summary", "--landing", root, "--output", f"{out}/summary"]) == 0
+    assert capsys.readouterr().out.strip() == "12"
+    assert main(["stage-all", "--landing", root, "--valid", f"{out}/valid", "--run-ts", "2025-01-01T06:00:00"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 11 and lines[0].startswith("COUNTRY\t")

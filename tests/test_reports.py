@@ -64,6 +64,7 @@ CASES = [
     (reports.rejects_write, reports.REJECTS_WRITE_SQL),
     (products.product_base_roots, products.PRODUCT_BASE_ROOTS_SQL),
     (products.product_family_rollup, products.PRODUCT_FAMILY_ROLLUP_SQL),
+    (products.lines_outside_product_life, products.LINES_OUTSIDE_PRODUCT_LIFE_SQL),
     (sales.stage_country, published.STAGE_COUNTRY_SQL),
     (sales.stage_inventory_levels, published.STAGE_INVENTORY_LEVELS_SQL),
     (sales.stage_order_details, published.STAGE_ORDER_DETAILS_SQL),
