@@ -211,6 +211,7 @@ def test_csv_landing_rejects_a_drifted_header(spark):
     from stagekit.plans.extracts import EXTRACT_SCHEMAS
     from stagekit.sources.landing import CsvLanding
 
+    # A made-up landing file whose header lists the columns in the wrong order.
     landing_root = tempfile.mkdtemp()
     os.makedirs(f"{landing_root}/ORDER_METHOD")
     with open(f"{landing_root}/ORDER_METHOD/x.csv", "w") as f:

@@ -105,6 +105,7 @@ def test_repeat_conflicts_tell_copies_from_variants(spark):
 
 
 def test_text_functions(spark):
+    # Made-up country lines and field values.
     df = spark.createDataFrame([('9|""AB""|""Far Land',), ("a|b",), ('1|"x"|"y"|z',)], "line string")
     parsed = [tuple(r) for r in country_rows(df).collect()]
     assert parsed == [("9", "AB", "Far Land")]
@@ -131,6 +132,7 @@ def test_warehouse_tokens_only_six_columns(spark):
 
 
 def test_csv_publish_round_trip_is_lossless(spark):
+    # Made-up values chosen to break naive CSV: blanks, quotes, line breaks, NaN, microseconds.
     schema = T.StructType([
         T.StructField("s", T.StringType()), T.StructField("x", T.DoubleType()),
         T.StructField("ts", T.TimestampType()), T.StructField("tn", T.TimestampNTZType()), T.StructField("d", T.DateType()),
@@ -169,6 +171,7 @@ def test_rejects_refuse_to_overwrite(spark):
 
 
 def test_read_by_header_binds_by_name(spark):
+    # Made-up extract files; the second lists its columns in the other order.
     folder = tempfile.mkdtemp()
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write("code,name\n1,Fax\n2,\n")
@@ -180,6 +183,7 @@ def test_read_by_header_binds_by_name(spark):
 
 
 def test_tab_separated_keeps_leading_zeros(spark):
+    # A made-up tab-separated extract.
     folder = tempfile.mkdtemp()
     with open(os.path.join(folder, "w.tsv"), "w") as f:
         f.write('a\tb\n007\t"x\ty"\n')
@@ -246,6 +250,7 @@ def test_split_record_rejects_or_raises(spark):
 def test_csv_scan_dir_infers_or_checks_the_header(spark):
     from stagekit.sources.csv import csv_scan_dir
 
+    # A made-up extract file.
     folder = tempfile.mkdtemp()
     with open(os.path.join(folder, "x.csv"), "w") as f:
         f.write("k,v,s\n1,1.50,a\n3000000000,,\n")
