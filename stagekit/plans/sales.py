@@ -124,11 +124,25 @@ JOBS = (
 JOBS_BY_TARGET = {job.target: job for job in JOBS}
 
 
+def check_no_overlap(root, valid_root: str) -> None:
+    """Refuse a valid zone inside the landing zone or the other way round.
+
+    Publishing replaces folders, so an overlap could overwrite the extracts being read.
+    """
+    landing = getattr(root, "root", root)
+    if not isinstance(landing, str):
+        return
+    a, b = landing.rstrip("/") + "/", valid_root.rstrip("/") + "/"
+    if a.startswith(b) or b.startswith(a):
+        raise ValueError(f"valid zone {valid_root} overlaps landing zone {landing}")
+
+
 def stage_table(spark: SparkSession, root: str, target: str, run_ts=None, valid_root: str | None = None, single_file: bool = True) -> DataFrame:
     """Run one table job from the landing extracts under ``root`` and return what it published."""
     job = JOBS_BY_TARGET[target]
     x = Extracts(spark, root)
     valid_root = valid_root or new_work_folder(spark, "valid")
+    check_no_overlap(root, valid_root)
     run_job(spark, job, x, valid_root, run_ts if run_ts is not None else CATALOG_RUN_TS, single_file=single_file)
     return job_output(spark, job, x, valid_root)
 
@@ -204,6 +218,7 @@ def run_all(
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    check_no_overlap(root, valid_root)
     x = Extracts(spark, root)
 
     def one(job: TableJob) -> dict:
