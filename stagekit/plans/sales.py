@@ -137,7 +137,7 @@ def check_no_overlap(root, valid_root: str) -> None:
         raise ValueError(f"valid zone {valid_root} overlaps landing zone {landing}")
 
 
-def stage_table(spark: SparkSession, root: str, target: str, run_ts=None, valid_root: str | None = None, single_file: bool = True) -> DataFrame:
+def stage_table(spark: SparkSession, root: str, target: str, run_ts=None, valid_root: str | None = None, single_file: bool | None = None) -> DataFrame:
     """Run one table job from the landing extracts under ``root`` and return what it published."""
     job = JOBS_BY_TARGET[target]
     x = Extracts(spark, root)
@@ -206,13 +206,15 @@ _SUMMARY_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
 
 def run_all(
-    spark: SparkSession, root: str, valid_root: str, run_ts, resume: bool = False, single_file: bool = True, parallel_tables: int = 4
+    spark: SparkSession, root: str, valid_root: str, run_ts, resume: bool = False, single_file: bool | None = None, parallel_tables: int = 4
 ) -> list[dict]:
     """Run the eleven table jobs with one run timestamp; return their counts in job order.
 
     The tables are independent (each reads raw extracts only), so up to ``parallel_tables``
     of them are submitted as concurrent Spark jobs, which keeps the cluster busy while small
-    lookups are written. With ``resume`` a table already published by this run (its valid
+    lookups are written. ``single_file`` chooses the layout of the valid folders (None: one
+    file per table up to a size limit, see :func:`~stagekit.plans.staging.run_job`). With
+    ``resume`` a table already published by this run (its valid
     folder committed and its run-log entry written) is skipped and its logged counts reused,
     so a stopped run can be continued and a finished one re-run without changing anything.
     """

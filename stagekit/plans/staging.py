@@ -67,10 +67,20 @@ def run_tag(run_ts) -> str:
     return "".join(ch for ch in str(run_ts) if ch.isalnum())
 
 
-def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, run_ts, single_file: bool = True) -> dict:
+# Largest source, in rows, whose valid folder is compacted into a single file; larger tables are
+# written by all tasks in parallel so that no single task carries the whole table.
+SINGLE_FILE_MAX_ROWS = 10_000_000
+
+
+def run_job(
+    spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, run_ts, single_file: bool | None = None,
+    single_file_max_rows: int = SINGLE_FILE_MAX_ROWS,
+) -> dict:
     """Publish one table and its reports; return ``{table_name, rows_read, rows_written}``.
 
-    The valid folder is replaced as a whole. Report checks write their violation sets under
+    The valid folder is replaced as a whole. It is one CSV file when ``single_file`` is true,
+    or, when it is None, when the source holds at most ``single_file_max_rows`` rows; otherwise
+    every task writes its own part file. Report checks write their violation sets under
     ``_reports/<table>/<check>`` and rejected rows go to ``_rejects/<table>``, beside the output.
     The writes are independent Spark jobs and are submitted together. Rows written are counted
     while writing; rows read is the source's row count.
@@ -79,16 +89,17 @@ def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, ru
 
     root = valid_root.rstrip("/")
     target = f"{root}/{job.target}"
+    rows_read = x[job.source].count()
+    one_file = rows_read <= single_file_max_rows if single_file is None else single_file
     side_outputs = [(check.violations, f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
     if job.rejects is not None:
         side_outputs.append((job.rejects, f"{root}/_rejects/{job.target}"))
     with ThreadPoolExecutor(max_workers=1 + len(side_outputs)) as pool:
-        published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, single_file)
+        published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, one_file)
         sides = [pool.submit(publish_csv, csv_ready(build(x)), path) for build, path in side_outputs]
-        rows_read = pool.submit(x[job.source].count)
         for f in sides:
             f.result()
-        return {"table_name": job.target, "rows_read": rows_read.result(), "rows_written": published.result()}
+        return {"table_name": job.target, "rows_read": rows_read, "rows_written": published.result()}
 
 
 def job_output(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str) -> DataFrame:

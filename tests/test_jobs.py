@@ -235,3 +235,23 @@ def test_command_line_runs_a_report_and_a_staging_run(capsys):
     assert main(["stage-all", "--landing", root, "--valid", f"{out}/valid", "--run-ts", "2025-01-01T06:00:00"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 11 and lines[0].startswith("COUNTRY\t")
+
+
+def test_large_tables_are_written_in_parallel(spark):
+    from stagekit.plans.staging import run_job
+
+    root = tempfile.mkdtemp()
+    # The order headers split into three files, so a parallel write has three tasks.
+    spark.read.parquet(f"{extract_root('sf0.001')}/order_header.parquet").repartition(3).write.parquet(f"{root}/order_header.parquet")
+    x = Extracts(spark, root)
+    job = sales.JOBS_BY_TARGET["ORDER_HEADER"]
+    small, large = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run_job(spark, job, x, small, sales.CATALOG_RUN_TS)
+    summary = run_job(spark, job, x, large, sales.CATALOG_RUN_TS, single_file_max_rows=10)
+
+    def part_files(valid_root):
+        return [f for f in os.listdir(f"{valid_root}/ORDER_HEADER") if f.startswith("part-")]
+
+    assert len(part_files(small)) == 1
+    assert len(part_files(large)) == 3
+    assert summary["rows_written"] == summary["rows_read"]
