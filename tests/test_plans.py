@@ -40,12 +40,16 @@ REPORTS = [
 def single_partition_inputs(plan: str) -> list[str]:
     """The operator under each exchange into a single partition."""
     tree, _, details_text = plan.partition("\n\n")
-    ids = re.findall(r"\((\d+)\) Exchange\s*\n(?:.*\n)*?Arguments: SinglePartition", details_text)
+    ids = []
+    for block in details_text.split("\n\n"):
+        head = re.match(r"\((\d+)\) Exchange", block.strip())
+        if head and "Arguments: SinglePartition" in block:
+            ids.append(head.group(1))
     lines = tree.splitlines()
     below = []
     for node in ids:
         for i, line in enumerate(lines):
-            if re.search(rf"Exchange \({node}\)$", line.strip()):
+            if line.strip().endswith(f"Exchange ({node})"):
                 below.append(lines[i + 1].strip().lstrip(":+- ").strip())
     return below
 
