@@ -1,7 +1,10 @@
 """Command line: run the staging job or one report, for use with spark-submit.
 
-    spark-submit -m stagekit stage-all --landing /landing --valid /valid --run-ts 2025-01-01T06:00:00
-    spark-submit -m stagekit report check_summary --landing /landing --output /reports/summary
+    python -m stagekit stage-all --landing /landing --valid /valid --run-ts 2025-01-01T06:00:00
+    python -m stagekit report check_summary --landing /landing --output /reports/summary
+
+On a cluster, ship the package with ``--py-files`` and submit this file:
+``spark-submit --py-files stagekit.zip stagekit/__main__.py stage-all ...``.
 
 ``--csv`` reads a delimited landing zone (one folder per extract) with the declared schemas;
 otherwise the landing folder holds one Parquet table per extract. Reports are written as CSV.
