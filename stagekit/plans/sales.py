@@ -20,8 +20,9 @@ from stagekit.operators.checks import flag_parent, matched_rows, positive_measur
 from stagekit.operators.columns import project_columns, replace_columns
 from stagekit.operators.records import bad_records, split_record
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
-from stagekit.plans.rules import checks_for
-from stagekit.plans.staging import TableJob, job_output, read_done, record_done, run_job
+from stagekit.plans.rules import checks_for, violation_counts
+from stagekit.plans.staging import TableJob, job_output, read_done, record_done, run_job, run_tag
+from stagekit.sinks.csv import publish_csv
 from stagekit.session import new_work_folder
 
 # Run timestamp used by the catalogue entry points, so that their output is reproducible.
@@ -212,7 +213,8 @@ def run_all(
 
     The tables are independent (each reads raw extracts only), so up to ``parallel_tables``
     of them are submitted as concurrent Spark jobs, which keeps the cluster busy while small
-    lookups are written. ``single_file`` chooses the layout of the valid folders (None: one
+    lookups are written. The run's check summary is written under ``_summary/<run>/``.
+    ``single_file`` chooses the layout of the valid folders (None: one
     file per table up to a size limit, see :func:`~stagekit.plans.staging.run_job`). With
     ``resume`` a table already published by this run (its valid
     folder committed and its run-log entry written) is skipped and its logged counts reused,
@@ -231,7 +233,14 @@ def run_all(
         return done
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        return list(pool.map(one, JOBS))
+        summaries = list(pool.map(one, JOBS))
+    publish_csv(violation_counts(x), summary_path(valid_root, run_ts), single_file=True)
+    return summaries
+
+
+def summary_path(valid_root: str, run_ts) -> str:
+    """Where a run writes its check summary: violations per table and check."""
+    return f"{valid_root.rstrip('/')}/_summary/{run_tag(run_ts)}/check_summary"
 
 
 def stage_all(spark: SparkSession, root: str, run_ts=CATALOG_RUN_TS, valid_root: str | None = None) -> DataFrame:

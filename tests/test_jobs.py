@@ -255,3 +255,13 @@ def test_large_tables_are_written_in_parallel(spark):
     assert len(part_files(small)) == 1
     assert len(part_files(large)) == 3
     assert summary["rows_written"] == summary["rows_read"]
+
+
+def test_staging_run_writes_its_check_summary(spark):
+    root = extract_root("sf0.001")
+    valid = tempfile.mkdtemp() + "/valid"
+    sales.stage_all(spark, root, sales.CATALOG_RUN_TS, valid)
+    written = spark.read.option("header", True).csv(sales.summary_path(valid, sales.CATALOG_RUN_TS))
+    got = {(r["table_name"], r["check_name"]): int(r["violations"]) for r in written.collect()}
+    expected = {(r["table_name"], r["check_name"]): r["violations"] for r in reports.check_summary(spark, root).collect()}
+    assert got == expected and len(got) == 12
