@@ -73,7 +73,6 @@ DETAIL_RULES = (
           description="order lines passing the measure test but without a header"),
 )
 
-ALL_CHECKS = REPORT_CHECKS + DETAIL_RULES
 
 
 def checks_for(table: str) -> tuple[Check, ...]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.functions.columns import first_token, measures_fail, measures_pass, strip_quotes
+from stagekit.functions.columns import first_token, measures_fail, strip_quotes
 from stagekit.operators.checks import flag_parent, matched_rows, positive_measure_rows
 from stagekit.operators.columns import project_columns, replace_columns
 from stagekit.operators.records import bad_records, split_record
@@ -254,9 +254,3 @@ def resume_stage_all(spark: SparkSession, root: str, valid_root: str, run_ts) ->
     """Continue a staging run into ``valid_root``: publish only tables the run has not committed."""
     rows = run_all(spark, root, valid_root, run_ts, resume=True)
     return spark.createDataFrame([(r["table_name"], r["rows_read"], r["rows_written"]) for r in rows], _SUMMARY_SCHEMA)
-
-
-def accepted_detail_flags(x: Extracts) -> DataFrame:
-    """Every order line with ``passes`` (measure test) and ``has_header``; nothing dropped or repeated."""
-    d = x["order_details"]
-    return flag_parent(d, x["order_header"], "order_number", "has_header").withColumn("passes", measures_pass(MEASURES))

@@ -265,3 +265,13 @@ def test_staging_run_writes_its_check_summary(spark):
     got = {(r["table_name"], r["check_name"]): int(r["violations"]) for r in written.collect()}
     expected = {(r["table_name"], r["check_name"]): r["violations"] for r in reports.check_summary(spark, root).collect()}
     assert got == expected and len(got) == 12
+
+
+def test_row_level_checks_agree_with_the_one_pass_summary(spark):
+    from stagekit.plans.rules import DETAIL_RULES, REPORT_CHECKS
+
+    root = extract_root("odd")
+    x = Extracts(spark, root)
+    summary = {(r["table_name"], r["check_name"]): r["violations"] for r in reports.check_summary(spark, root).collect()}
+    for check in REPORT_CHECKS + DETAIL_RULES:
+        assert check.violations(x).count() == summary[(check.table, check.name)], check.name
