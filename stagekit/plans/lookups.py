@@ -120,19 +120,20 @@ def retailer_shared_names(spark: SparkSession, root: str) -> DataFrame:
     """Retailer names (compared without case and surrounding blanks) carried by several retailer codes.
 
     Order headers name their retailer by text, so a shared name makes the header's retailer
-    ambiguous. Columns: name (normalised), codes (distinct codes), retailer_codes (sorted).
+    ambiguous. Columns: name (normalised), codes (distinct codes), and the smallest and
+    largest of them.
     """
     from stagekit.functions.columns import normalized_name
 
     r = Extracts(spark, root)["retailer"].select(normalized_name("retailer_name").alias("name"), "retailer_code").distinct()
     per_name = r.groupBy("name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("codes"), F.array_sort(F.collect_list("retailer_code")).alias("retailer_codes")
+        F.count(F.lit(1)).cast("bigint").alias("codes"), F.min("retailer_code").alias("min_code"), F.max("retailer_code").alias("max_code")
     )
     return per_name.where(F.col("codes") > 1)
 
 
 RETAILER_SHARED_NAMES_SQL = r"""
-SELECT name, count(*) AS codes, list_sort(list(retailer_code)) AS retailer_codes
+SELECT name, count(*) AS codes, min(retailer_code) AS min_code, max(retailer_code) AS max_code
 FROM (SELECT DISTINCT lower(regexp_replace(retailer_name, '^\s+|\s+$', '', 'g')) AS name, retailer_code FROM retailer)
 GROUP BY name HAVING count(*) > 1
 """
