@@ -109,11 +109,11 @@ def bloom_orphan_estimate(
     """Estimate how many child rows have no parent of equal key, without an exact join.
 
     The parent's distinct keys are summarised in a blocked Bloom filter: each key sets
-    ``hashes`` bits inside one 32768-bit block, built with ``bitmap_construct_agg``. Child keys
-    are counted per key first (repeats collapse), then each distinct key meets only its block
-    row; a key with a missing bit certainly has no parent. The filter is sized from an
-    approximate distinct count for a false-positive rate ``fpp``; it is broadcast only when its
-    exact byte size is under ``broadcast_bytes``, otherwise it is joined by block number.
+    ``hashes`` bits inside one 32768-bit block, built with ``bitmap_construct_agg``. Each child
+    key meets only its block row; a key with a missing bit certainly has no parent. The
+    filter is sized from an approximate distinct count for a false-positive rate ``fpp``. When its exact byte size is
+    under ``broadcast_bytes`` it is broadcast and every child row is probed where it is read;
+    otherwise child keys are counted per key and joined to the filter by block number.
     NULL child keys are orphans. The count of keys that test negative is divided by
     ``1 - f``, where ``f`` is the filter's measured false-positive rate.
     Returns one row: ``estimated_orphans`` (double).
@@ -131,9 +131,12 @@ def bloom_orphan_estimate(
     bits = keys.select(block_of(F.col("k")).alias("block"), F.explode(F.array(*_positions(F.col("k"), hashes))).alias("pos"))
     bloom = bits.groupBy("block").agg(F.bitmap_construct_agg("pos").alias("bitmap"))
     if blocks * (BLOCK_BITS // 8) <= broadcast_bytes:
+        # The filter's size is known: every task probes its own rows, with no shuffle at all.
         bloom = F.broadcast(bloom)
-
-    per_key = child.groupBy(F.col(child_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        per_key = child.select(F.col(child_key).alias("k"), F.lit(1).cast("bigint").alias("n"))
+    else:
+        # Joined by block number: repeated keys are counted first, so a hot key is one row.
+        per_key = child.groupBy(F.col(child_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
     probe = per_key.withColumn("block", F.when(F.col("k").isNotNull(), block_of(F.col("k"))))
     joined = probe.join(bloom, "block", "left")
     member = None

@@ -281,3 +281,10 @@ def test_salted_joins_equal_plain_joins(spark, child_keys, parent_keys_):
     salted = sorted(tuple(r) for r in flag_parent(child, parent, "k", "has", salt_buckets=4).collect())
     plain = sorted(tuple(r) for r in flag_parent(child, parent, "k", "has").collect())
     assert salted == plain
+
+
+def test_bloom_orphan_estimate_without_broadcast(spark):
+    parent = spark.range(0, 20000, 2).toDF("k")
+    child = spark.range(0, 40000).select((F.col("id") % 20000).alias("k"))
+    est = bloom_orphan_estimate(child, parent, "k", broadcast_bytes=0).first()["estimated_orphans"]
+    assert abs(est - 20000) / 20000 < 0.02
