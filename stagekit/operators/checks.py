@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stagekit.functions.columns import all_null, measures_fail, measures_pass
 from stagekit.operators.skew import salted_join
@@ -58,9 +59,28 @@ def parent_keys(parent: DataFrame, key: str | Column) -> DataFrame:
     return parent.select(k.alias("__key")).where(F.col("__key").isNotNull()).distinct()
 
 
+_SPREADABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType)
+
+
 def _key_join(child: DataFrame, keys: DataFrame, child_key: str | Column, how: str, salt_buckets: int) -> DataFrame:
+    """Join child rows to a parent's distinct keys (``__key``), keeping the child's side.
+
+    A NULL child key can never match, yet a hash join would send every such row to the same
+    task. NULL keys are therefore replaced by a stand-in spread by a hash of the row, paired
+    with a flag that no parent key carries, so they scatter over all tasks and still match
+    nothing. Hot non-null keys are spread with ``salt_buckets`` (see :func:`salted_join`).
+    """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
-    return salted_join(child, keys, lambda c, k: ck == k["__key"], how, salt_buckets)
+    key_type = child.select(ck.alias("__probe")).schema[0].dataType
+    if not isinstance(key_type, _SPREADABLE):
+        return salted_join(child, keys, lambda c, k: ck == k["__key"], how, salt_buckets)
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in child.columns]), F.lit(2**31 - 1)).cast(key_type)
+    marked = child.withColumns({"__jkey": F.coalesce(ck, spread), "__jnull": ck.isNull()})
+    flagged_keys = keys.withColumn("__knull", F.lit(False))
+    joined = salted_join(
+        marked, flagged_keys, lambda c, k: (c["__jkey"] == k["__key"]) & (c["__jnull"] == k["__knull"]), how, salt_buckets
+    )
+    return joined.drop(*[c for c in ("__jkey", "__jnull", "__knull") if c in joined.columns])
 
 
 def orphan_rows(
