@@ -4,6 +4,7 @@ from stagekit.operators.checks import (
     all_null_rows,
     failing_measure_rows,
     flag_parent,
+    lookup_join,
     matched_rows,
     null_key_rows,
     orphan_rows,
@@ -38,6 +39,7 @@ __all__ = [
     "flag_parent",
     "key_counts",
     "key_profile",
+    "lookup_join",
     "matched_rows",
     "null_key_rows",
     "null_profile",

@@ -83,6 +83,16 @@ def _key_join(child: DataFrame, keys: DataFrame, child_key: str | Column, how: s
     return joined.drop(*[c for c in ("__jkey", "__jnull", "__knull") if c in joined.columns])
 
 
+def lookup_join(child: DataFrame, table: DataFrame, child_key: str | Column, table_key: str, salt_buckets: int = 1) -> DataFrame:
+    """Left-join ``child`` to a table with one row per ``table_key``; no child row is dropped or repeated.
+
+    The table's key column is not kept. NULL child keys match nothing and are scattered over
+    all tasks instead of meeting in one (see :func:`_key_join`).
+    """
+    renamed = table.withColumnRenamed(table_key, "__key").where(F.col("__key").isNotNull())
+    return _key_join(child, renamed, child_key, "left", salt_buckets).drop("__key")
+
+
 def orphan_rows(
     child: DataFrame, parent: DataFrame, child_key: str | Column, parent_key: str | Column | None = None, salt_buckets: int = 1
 ) -> DataFrame:

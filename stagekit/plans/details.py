@@ -13,6 +13,7 @@ from stagekit.functions.columns import measures_fail, measures_pass
 from stagekit.operators.checks import (
     failing_measure_rows,
     flag_parent,
+    lookup_join,
     null_key_rows,
     orphan_rows,
     passing_orphan_rows,
@@ -176,11 +177,11 @@ def reconcile_details(x: Extracts) -> DataFrame:
     Headers are counted per order number once; each line meets at most one count through a
     left join, so ``published`` (lines repeated per header) needs no second join.
     """
-    per_number = x["order_header"].where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+    per_number = x["order_header"].where(F.col("order_number").isNotNull()).groupBy(F.col("order_number").alias("__number")).agg(
         F.count(F.lit(1)).alias("__headers")
     )
-    d = x["order_details"]
-    joined = d.join(per_number, d["order_number"] == per_number["order_number"], "left").select(
+    d = x["order_details"].select("order_number", *MEASURES)
+    joined = lookup_join(d, per_number, "order_number", "__number").select(
         measures_pass(MEASURES).alias("passes"), F.coalesce(F.col("__headers"), F.lit(0)).alias("headers")
     )
     agg = joined.agg(

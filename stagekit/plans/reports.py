@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.functions.columns import all_null, measures_fail
-from stagekit.operators.checks import flag_parent
+from stagekit.operators.checks import flag_parent, lookup_join
 from stagekit.operators.keys import exact_duplicate_count, key_profile as _key_profile, null_profile
 from stagekit.plans.extracts import EXTRACT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.rules import REPORT_CHECKS, violation_counts
@@ -151,8 +151,13 @@ def quarantine(x: Extracts) -> DataFrame:
     ret_cols = x["returned_item"].columns
     ret = flag_parent(x["returned_item"], x["order_details"], "order_detail_code", "__hit").select(*ret_cols, "__hit")
     h = x["order_header"]
-    per_number = h.groupBy(F.col("order_number").alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    head = h.join(per_number, F.col("order_number").eqNullSafe(F.col("__k")), "left").drop("__k")
+    per_number = h.where(F.col("order_number").isNotNull()).groupBy(F.col("order_number").alias("__k")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    null_numbers = h.where(F.col("order_number").isNull()).select(F.count(F.lit(1))).scalar()
+    head = lookup_join(h, per_number, "order_number", "__k").withColumn(
+        "__n", F.when(F.col("order_number").isNull(), null_numbers).otherwise(F.col("__n"))
+    )
     parts = [
         _flagged_with(inv, inv_cols, "inventory_levels", [
             ("inventory_year_null", F.col("inventory_year").isNull()),

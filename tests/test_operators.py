@@ -288,3 +288,12 @@ def test_bloom_orphan_estimate_without_broadcast(spark):
     child = spark.range(0, 40000).select((F.col("id") % 20000).alias("k"))
     est = bloom_orphan_estimate(child, parent, "k", broadcast_bytes=0).first()["estimated_orphans"]
     assert abs(est - 20000) / 20000 < 0.02
+
+
+def test_lookup_join_keeps_every_row_once(spark):
+    from stagekit.operators.checks import lookup_join
+
+    child = spark.createDataFrame([(1, 1), (2, None), (3, 2), (4, None), (5, 7)], "id int, k int")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (None, "z")], "key int, v string")
+    got = sorted(tuple(r) for r in lookup_join(child, table, "k", "key", salt_buckets=3).collect())
+    assert got == [(1, 1, "a"), (2, None, None), (3, 2, "b"), (4, None, None), (5, 7, None)]
