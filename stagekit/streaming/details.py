@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.functions.columns import measures_fail, measures_pass
-from stagekit.operators.checks import parent_keys
+from stagekit.operators.checks import flag_parent
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.sales import CATALOG_RUN_TS, JOBS_BY_TARGET
 from stagekit.plans.staging import add_audit_columns, output_schema
@@ -86,13 +86,12 @@ def stream_stage_order_details(spark: SparkSession, root: str, run_ts=CATALOG_RU
 
 def running_check_counts(lines: DataFrame, header: DataFrame) -> DataFrame:
     """Running counts of the order-line checks: lines and each check's violations (one row)."""
-    keys = parent_keys(header, "order_number").withColumn("__hit", F.lit(True))
-    flagged = lines.join(keys, lines["order_number"] == keys["__key"], "left")
+    flagged = flag_parent(lines, header, "order_number", "__has_header")
     return flagged.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("order_detail_code").isNull()).alias("detail_code_null"),
         F.count_if(measures_fail(MEASURES)).alias("detail_measure_fail"),
-        F.count_if(F.col("__hit").isNull()).alias("detail_header_orphan"),
+        F.count_if(~F.col("__has_header")).alias("detail_header_orphan"),
     )
 
 
