@@ -41,39 +41,60 @@ def _robust_stats(df: DataFrame, keys: list[str], value: str, prefix: str) -> Da
     return med.join(mad, keys)
 
 
+def _valid(c: str) -> Column:
+    return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) > 0)
+
+
+def _shrunk_stats(typed: DataFrame, value: str, prefix: str) -> DataFrame:
+    """Per product: expected value and robust scale, shrunk toward the product type's."""
+    per_product = _robust_stats(typed, ["product_number", "type_code"], value, "p")
+    per_type = _robust_stats(typed, ["type_code"], value, "t")
+    w = F.col("p_n") / (F.col("p_n") + F.lit(SHRINK_LINES))
+    return per_product.join(per_type, "type_code").select(
+        "product_number",
+        (w * F.col("p_med") + (1 - w) * F.col("t_med")).alias(f"{prefix}_expected"),
+        F.greatest(w * F.col("p_mad") + (1 - w) * F.col("t_mad"), F.lit(0.01)).alias(f"{prefix}_scale"),
+    )
+
+
 def price_model(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Fit the unit-price model on all lines with a valid price.
 
-    Per product, the median and median absolute deviation of log unit price; products with few
-    lines borrow strength from their product type, and unknown products from all lines. The
-    statistics are mergeable sketches, so a hot product is summarised map-side; the joins of
-    lines to per-product statistics are salted, so a hot product is spread over several tasks.
-    Returns product_number, expected log price and robust scale.
+    The main model is the product's markup: log(unit_price / unit_cost), whose median and
+    median absolute deviation are estimated per product; a line's expected price is its own
+    cost times the product's typical markup. Lines without a valid cost fall back to the
+    product's distribution of log unit price. Products with few lines borrow strength from
+    their product type, unknown products from all lines. The statistics are mergeable
+    sketches, so a hot product is summarised map-side; the joins of lines to per-product
+    statistics are salted, so a hot product is spread over several tasks.
+    Returns product_number with expected log markup and price and their robust scales.
     """
     types = product.where(F.col("product_number").isNotNull()).groupBy("product_number").agg(F.min("product_type_code").alias("type_code"))
-    valid = lines.where(F.col("unit_price").isNotNull() & ~F.isnan("unit_price") & (F.col("unit_price") > 0)).select(
-        "product_number", F.ln("unit_price").alias("lp")
-    )
-    typed = _join_on_keys(valid, types, ["product_number"], "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
-    per_product = _robust_stats(typed, ["product_number", "type_code"], "lp", "p")
-    per_type = _robust_stats(typed, ["type_code"], "lp", "t")
-    w = F.col("p_n") / (F.col("p_n") + F.lit(SHRINK_LINES))
-    model = per_product.join(per_type, "type_code").select(
+    valid = lines.where(_valid("unit_price")).select(
         "product_number",
-        (w * F.col("p_med") + (1 - w) * F.col("t_med")).alias("expected_lp"),
-        F.greatest(w * F.col("p_mad") + (1 - w) * F.col("t_mad"), F.lit(0.01)).alias("scale"),
+        F.ln("unit_price").alias("lp"),
+        F.when(_valid("unit_cost"), F.ln("unit_price") - F.ln("unit_cost")).alias("lm"),
     )
-    return model
+    typed = _join_on_keys(valid, types, ["product_number"], "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
+    markup = _shrunk_stats(typed.where(F.col("lm").isNotNull()), "lm", "lm")
+    price = _shrunk_stats(typed, "lp", "lp")
+    return price.join(markup, "product_number", "left")
 
 
 def score_prices(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Score each line: robust z-score of its log unit price against its product's model."""
+    """Score each line: robust z-score of its price against its product's model.
+
+    Lines with a valid unit cost are scored on their markup over that cost; the others on
+    their log price. Lines without a valid price get no score.
+    """
     joined = _join_on_keys(lines, model, ["product_number"], "left")
-    valid = F.col("unit_price").isNotNull() & ~F.isnan("unit_price") & (F.col("unit_price") > 0)
-    score = F.when(valid, F.abs(F.ln("unit_price") - F.col("expected_lp")) / (F.lit(MAD_TO_SD) * F.col("scale")))
+    by_markup = _valid("unit_cost") & F.col("lm_expected").isNotNull()
+    expected_log = F.when(by_markup, F.ln("unit_cost") + F.col("lm_expected")).otherwise(F.col("lp_expected"))
+    scale = F.when(by_markup, F.col("lm_scale")).otherwise(F.col("lp_scale"))
+    score = F.when(_valid("unit_price"), F.abs(F.ln("unit_price") - expected_log) / (F.lit(MAD_TO_SD) * scale))
     return joined.select(
         "order_detail_code", "order_number", "product_number", "unit_price",
-        F.exp("expected_lp").alias("expected_unit_price"),
+        F.exp(expected_log).alias("expected_unit_price"),
         score.alias("score"),
         (score > ANOMALY_SCORE).alias("is_anomaly"),
     )

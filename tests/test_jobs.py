@@ -98,16 +98,17 @@ def test_quarantine_counts_match_the_checks(spark):
 
 
 def test_price_model_flags_an_outlier(spark):
-    # Made-up order lines: one product priced about 10 with a single line priced 100.
-    lines = spark.createDataFrame(
-        [(i, 1, 7, 10.0 + (i % 5) * 0.1) for i in range(40)] + [(99, 1, 7, 100.0), (100, 1, 8, None)],
-        "order_detail_code bigint, order_number bigint, product_number bigint, unit_price double",
-    )
+    # Made-up order lines: one product sold at about twice its cost, one line at twenty times,
+    # one line without a cost (scored on its price alone) and one without a price.
+    rows = [(i, 1, 7, 10.0 + (i % 5) * 0.1, 5.0 + (i % 3) * 0.05) for i in range(40)]
+    rows += [(99, 1, 7, 100.0, 5.0), (100, 1, 8, None, 5.0), (101, 1, 7, 10.2, None)]
+    lines = spark.createDataFrame(rows, "order_detail_code bigint, order_number bigint, product_number bigint, unit_price double, unit_cost double")
     product = spark.createDataFrame([(7, 1), (8, 1)], "product_number bigint, product_type_code int")
     scored = {r["order_detail_code"]: r for r in models.score_prices(lines, models.price_model(lines, product)).collect()}
     assert scored[99]["is_anomaly"] is True
     assert not any(scored[i]["is_anomaly"] for i in range(40))
     assert scored[100]["score"] is None
+    assert scored[101]["is_anomaly"] is False and abs(scored[101]["expected_unit_price"] - 10.2) < 0.5
 
 
 def test_name_matching_finds_variants_not_strangers(spark):
@@ -275,3 +276,37 @@ def test_row_level_checks_agree_with_the_one_pass_summary(spark):
     summary = {(r["table_name"], r["check_name"]): r["violations"] for r in reports.check_summary(spark, root).collect()}
     for check in REPORT_CHECKS + DETAIL_RULES:
         assert check.violations(x).count() == summary[(check.table, check.name)], check.name
+
+
+def test_price_model_recovers_injected_price_errors(spark):
+    # Deliberately corrupted copy of the order lines: every 50th line gets a price ten times too high.
+    d = spark.read.parquet(f"{extract_root('sf0.01')}/order_details.parquet")
+    product = spark.read.parquet(f"{extract_root('sf0.01')}/product.parquet")
+    injected = (F.col("order_detail_code") % 50 == 0) & F.col("unit_price").isNotNull() & (F.col("unit_price") > 0)
+    corrupted = d.withColumn("injected", F.coalesce(injected, F.lit(False))).withColumn(
+        "unit_price", F.when(F.col("injected"), F.col("unit_price") * 10).otherwise(F.col("unit_price"))
+    )
+    scored = models.score_prices(corrupted, models.price_model(corrupted.drop("injected"), product))
+    flags = scored.join(corrupted.select("order_detail_code", "injected").dropDuplicates(["order_detail_code"]), "order_detail_code")
+    counts = flags.agg(
+        F.count_if(F.col("injected")).alias("positives"),
+        F.count_if(F.col("injected") & F.col("is_anomaly")).alias("found"),
+        F.count_if(~F.col("injected")).alias("negatives"),
+        F.count_if(~F.col("injected") & F.col("is_anomaly")).alias("false_alarms"),
+    ).first()
+    assert counts["found"] / counts["positives"] > 0.9
+    assert counts["false_alarms"] / counts["negatives"] < 0.05
+
+
+def test_name_matching_recovers_misspelt_retailers(spark):
+    # Deliberately misspelt copies of the retailer names: one inner letter dropped.
+    retailer = spark.read.parquet(f"{extract_root('sf0.1')}/retailer.parquet").where(F.length("retailer_name") >= 8)
+    master = retailer.select(models._canonical(F.col("retailer_name")).alias("name"), F.col("retailer_code").alias("code"),
+                             F.col("retailer_name").alias("raw"))
+    typo = F.concat(F.substring("name", 1, 3), F.expr("substring(name, 5)"))
+    queries = master.select(typo.alias("name"), F.col("name").alias("truth")).distinct()
+    matched = models.match_names(queries.select("name"), master)
+    result = queries.join(matched.select("name", F.col("master_name")), "name", "left")
+    total = result.count()
+    right = result.where(F.lower(F.trim(F.col("master_name"))) == F.col("truth")).count()
+    assert right / total > 0.9
