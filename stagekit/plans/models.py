@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,7 +107,10 @@ def unit_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------------- name matching
 
-MATCH_THRESHOLD = 0.6
+# Edit similarity (1 - edit distance / longer length) a name needs to be taken as a match.
+MATCH_THRESHOLD = 0.8
+# Trigram cosine a master name needs to be considered as a candidate for a query name.
+CANDIDATE_THRESHOLD = 0.3
 
 
 def _canonical(c: Column) -> Column:
@@ -122,59 +123,70 @@ def _trigrams(c: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3)))
 
 
-def _vectors(names: DataFrame, idf: DataFrame, unseen_idf: Column) -> DataFrame:
-    """Unit-length TF-IDF vectors of trigram sets, as (name, gram, w) rows."""
+def _vectors(names: DataFrame, idf: DataFrame) -> DataFrame:
+    """Unit-length TF-IDF vectors over the trigrams known to the master names: (name, gram, w).
+
+    Trigrams no master name has cannot match anything and are left out.
+    """
     grams = names.select("name", F.explode(_trigrams(F.col("name"))).alias("gram"))
-    weighted = grams.join(idf, "gram", "left").withColumn("w", F.coalesce(F.col("idf"), unseen_idf))
+    weighted = grams.join(idf, "gram").select("name", "gram", F.col("idf").alias("w"))
     norms = weighted.groupBy("name").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return weighted.join(norms, "name").select("name", "gram", (F.col("w") / F.col("norm")).alias("w"))
 
 
-def match_names(queries: DataFrame, master: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Best master name for each query name by IDF-weighted trigram cosine similarity.
-
-    ``queries`` has ``name``; ``master`` has ``name`` and ``code``. Trigram weights are learned
-    from the master names: rare trigrams weigh more, and trigrams never seen there weigh most.
-    Candidate pairs come from prefix filtering: a query vector's trigrams are taken by
-    descending weight until the squared weight left over is below ``threshold`` squared, and
-    only that prefix is joined with the master trigrams. A pair sharing no prefix trigram has a
-    cosine below ``threshold``, so no qualifying pair is lost, while common trigrams never pair
-    every name with every other. Candidates are then scored exactly and the best master name
-    is kept per query (ties go to the smallest code).
+def match_names(
+    queries: DataFrame, master: DataFrame, threshold: float = MATCH_THRESHOLD, candidate_threshold: float = CANDIDATE_THRESHOLD,
+    prefix_filter: bool = True,
+) -> DataFrame:
+    """Best master name for each query name.
+
+    ``queries`` has ``name``; ``master`` has ``name``, ``code`` and ``raw`` (the name as
+    written). Candidates come from trigram vectors whose weights are learned from the master
+    names (rare trigrams weigh more than the common suffixes of company names), joined with
+    prefix filtering: a query's trigrams are taken by descending weight until the squared
+    weight left over is below ``candidate_threshold`` squared, and only that prefix is joined.
+    A pair sharing no prefix trigram has a cosine below ``candidate_threshold``, so no such
+    candidate is lost, and common trigrams never pair every name with every other. Candidates
+    are scored by edit similarity (``levenshtein`` over the longer length), which is what a
+    typo changes; the best is kept per query when it reaches ``threshold`` (ties: higher
+    cosine, then the smallest code). ``prefix_filter=False`` joins every trigram instead, which
+    finds the same candidates at a higher cost.
     Columns: name, code, master_name, similarity.
     """
     docs = master.select("name").where(F.col("name").isNotNull()).distinct()
     n_docs = docs.count()
     doc_freq = docs.select(F.explode(_trigrams(F.col("name"))).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    idf = doc_freq.select("gram", F.ln(F.lit(n_docs + 1.0) / F.col("df")).alias("idf"))
-    unseen = F.lit(math.log(n_docs + 1.0) + 1.0)
+    idf = doc_freq.select("gram", F.ln(F.lit(n_docs + 1.0) / F.col("df")).alias("idf")).where(F.col("idf") > 0)
 
-    qv = _vectors(queries.select("name").where(F.col("name").isNotNull()).distinct(), idf, unseen)
-    mv = _vectors(docs, idf, unseen).select(F.col("name").alias("m_name"), "gram", F.col("w").alias("m_w"))
+    qv = _vectors(queries.select("name").where(F.col("name").isNotNull()).distinct(), idf)
+    mv = _vectors(docs, idf).select(F.col("name").alias("m_name"), "gram", F.col("w").alias("m_w"))
 
     rest = F.sum(F.col("w") * F.col("w")).over(
         Window.partitionBy("name").orderBy(F.col("w").desc(), "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
-    prefix = qv.withColumn("__rest", rest).where(F.col("__rest") >= threshold * threshold).select("name", "gram")
+    prefix = qv.withColumn("__rest", rest).where(F.col("__rest") >= candidate_threshold * candidate_threshold) if prefix_filter else qv
+    prefix = prefix.select("name", "gram")
     pairs = prefix.join(mv, "gram").select("name", "m_name").distinct()
-    scored = (
+    cosine = (
         pairs.join(qv, "name").join(mv, ["m_name", "gram"])
-        .groupBy("name", "m_name").agg(F.sum(F.col("w") * F.col("m_w")).alias("similarity"))
-        .where(F.col("similarity") >= threshold - 1e-9)
+        .groupBy("name", "m_name").agg(F.sum(F.col("w") * F.col("m_w")).alias("cosine"))
+        .where(F.col("cosine") >= candidate_threshold - 1e-9)
     )
+    edit = F.lit(1.0) - F.levenshtein("name", "m_name") / F.greatest(F.length("name"), F.length("m_name"))
+    scored = cosine.withColumn("similarity", edit).where(F.col("similarity") >= threshold - 1e-9)
     coded = scored.join(master.select(F.col("name").alias("m_name"), "code", F.col("raw").alias("master_name")), "m_name")
     best = coded.groupBy("name").agg(
-        F.max_by(F.struct("code", "master_name", "similarity"), F.struct(F.col("similarity"), -F.col("code"))).alias("b")
+        F.max_by(F.struct("code", "master_name", "similarity"), F.struct("similarity", "cosine", -F.col("code"))).alias("b")
     )
-    return best.select("name", "b.code", "b.master_name", F.least(F.col("b.similarity"), F.lit(1.0)).alias("similarity"))
+    return best.select("name", "b.code", "b.master_name", F.col("b.similarity").cast("double").alias("similarity"))
 
 
 def retailer_name_matching(spark: SparkSession, root: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Match the retailer names written on order headers to retailer master rows.
 
-    Names are compared after case folding and blank normalisation; beyond that a learned
-    trigram similarity catches misspellings and word variants. One row per distinct header
-    name: header_name, orders (header rows using it), retailer_code, retailer_name,
+    Names are compared after case folding and blank normalisation; beyond that, candidates
+    found through trigram weights learned from the retailer master are scored by edit
+    similarity, which catches misspellings. One row per distinct header name: header_name, orders (header rows using it), retailer_code, retailer_name,
     similarity, and match_type (``exact`` after normalisation, ``similar``, or NULL when no
     master name reaches the threshold).
     """

@@ -125,15 +125,14 @@ def test_name_matching_finds_variants_not_strangers(spark):
 
 
 def test_name_matching_prefix_filter_loses_nothing(spark):
-    # Made-up names; the filtered join must find every pair a full comparison finds.
+    # Made-up names; the prefix-filtered join must give the same matches as joining every trigram.
     names = ["north peak", "north peaks", "norte peak", "peak north", "south peak", "nor th peak", "n peak", "northpeak"]
     master = spark.createDataFrame([(n, i, n) for i, n in enumerate(names)], "name string, code bigint, raw string")
-    queries = spark.createDataFrame([(n,) for n in ["north peek", "peak", "nrth peak"]], "name string")
-    got = {r["name"]: r["similarity"] for r in models.match_names(queries, master, 0.3).collect()}
-    full = {r["name"]: r["similarity"] for r in models.match_names(queries, master, 0.0001).collect()}
-    for q, sim in full.items():
-        if sim >= 0.3:
-            assert abs(got[q] - sim) < 1e-9
+    queries = spark.createDataFrame([(n,) for n in ["north peek", "peak", "nrth peak", "sooth peak"]], "name string")
+    for cut in (0.3, 0.6):
+        filtered = sorted(map(tuple, models.match_names(queries, master, 0.0, cut).collect()))
+        full = sorted(map(tuple, models.match_names(queries, master, 0.0, cut, prefix_filter=False).collect()))
+        assert filtered == full and filtered
 
 
 def test_stream_counts_and_dedupe_survive_a_restart(spark):
