@@ -31,11 +31,20 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def _robust_stats(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
-    """Median and median absolute deviation of ``value`` per key group (two mergeable sketches)."""
-    med = df.groupBy(*keys).agg(F.percentile_approx(value, 0.5, 10000).alias(f"{prefix}_med"), F.count(F.lit(1)).alias(f"{prefix}_n"))
-    dev = _join_on_keys(df, med, keys, "inner").select(*keys, F.abs(F.col(value) - F.col(f"{prefix}_med")).alias("__dev"))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("__dev", 0.5, 10000).alias(f"{prefix}_mad"))
+def _robust_stats(df: DataFrame, keys: list[str], values: list[str], prefix: str) -> DataFrame:
+    """Per key group and value column: non-null count, median and median absolute deviation.
+
+    All value columns share one pass for the medians and one for the deviations; both use
+    mergeable quantile sketches, so a hot group is summarised map-side.
+    """
+    med = df.groupBy(*keys).agg(
+        *[F.percentile_approx(v, 0.5, 10000).alias(f"{prefix}_{v}_med") for v in values],
+        *[F.count(v).alias(f"{prefix}_{v}_n") for v in values],
+    )
+    dev = _join_on_keys(df, med, keys, "inner").select(
+        *keys, *[F.abs(F.col(v) - F.col(f"{prefix}_{v}_med")).alias(f"__dev_{v}") for v in values]
+    )
+    mad = dev.groupBy(*keys).agg(*[F.percentile_approx(f"__dev_{v}", 0.5, 10000).alias(f"{prefix}_{v}_mad") for v in values])
     return med.join(mad, keys)
 
 
@@ -43,18 +52,6 @@ def _valid(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) > 0)
 
 
-def _shrunk_stats(typed: DataFrame, value: str, prefix: str) -> DataFrame:
-    """Per product: expected value and robust scale, shrunk toward the product type's."""
-    per_product = _robust_stats(typed, ["product_number", "type_code"], value, "p")
-    per_type = _robust_stats(typed, ["type_code"], value, "t")
-    w = F.col("p_n") / (F.col("p_n") + F.lit(SHRINK_LINES))
-    return per_product.join(per_type, "type_code").select(
-        "product_number",
-        (w * F.col("p_med") + (1 - w) * F.col("t_med")).alias(f"{prefix}_expected"),
-        F.greatest(w * F.col("p_mad") + (1 - w) * F.col("t_mad"), F.lit(0.01)).alias(f"{prefix}_scale"),
-    )
-
-
 def price_model(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Fit the unit-price model on all lines with a valid price.
 
@@ -74,9 +71,17 @@ def price_model(lines: DataFrame, product: DataFrame) -> DataFrame:
         F.when(_valid("unit_cost"), F.ln("unit_price") - F.ln("unit_cost")).alias("lm"),
     )
     typed = _join_on_keys(valid, types, ["product_number"], "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
-    markup = _shrunk_stats(typed.where(F.col("lm").isNotNull()), "lm", "lm")
-    price = _shrunk_stats(typed, "lp", "lp")
-    return price.join(markup, "product_number", "left")
+    features = ["lp", "lm"]
+    per_product = _robust_stats(typed, ["product_number", "type_code"], features, "p")
+    per_type = _robust_stats(typed, ["type_code"], features, "t")
+    out = []
+    for v in features:
+        w = F.col(f"p_{v}_n") / (F.col(f"p_{v}_n") + F.lit(SHRINK_LINES))
+        out += [
+            (w * F.col(f"p_{v}_med") + (1 - w) * F.col(f"t_{v}_med")).alias(f"{v}_expected"),
+            F.greatest(w * F.col(f"p_{v}_mad") + (1 - w) * F.col(f"t_{v}_mad"), F.lit(0.01)).alias(f"{v}_scale"),
+        ]
+    return per_product.join(per_type, "type_code").select("product_number", *out)
 
 
 def score_prices(lines: DataFrame, model: DataFrame) -> DataFrame:
