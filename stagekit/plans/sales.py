@@ -232,10 +232,11 @@ def run_all(
             record_done(spark, valid_root, run_ts, done)
         return done
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        summaries = list(pool.map(one, JOBS))
-    publish_csv(violation_counts(x), summary_path(valid_root, run_ts), single_file=True)
-    return summaries
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables) + 1) as pool:
+        summary = pool.submit(publish_csv, violation_counts(x), summary_path(valid_root, run_ts), True)
+        results = [pool.submit(one, job) for job in JOBS]
+        summary.result()
+        return [r.result() for r in results]
 
 
 def summary_path(valid_root: str, run_ts) -> str:
