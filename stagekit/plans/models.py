@@ -212,3 +212,21 @@ def retailer_name_matching(spark: SparkSession, root: str, threshold: float = MA
         .when(F.col("similarity") >= 1.0 - 1e-9, F.lit("exact"))
         .otherwise(F.lit("similar")).alias("match_type"),
     )
+
+
+def header_unmatched_retailer(spark: SparkSession, root: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Order headers whose retailer name matches no retailer even with the learned similarity.
+
+    These are the names a data steward has to resolve by hand: neither case, blanks nor a
+    close spelling connects them to the retailer master. Headers without a name are included.
+    All six header columns, unchanged.
+    """
+    from stagekit.operators.checks import rows_with_parent
+    from stagekit.operators.skew import HOT_KEY_BUCKETS
+
+    x = Extracts(spark, root)
+    headers = x["order_header"]
+    matching = retailer_name_matching(spark, root, threshold)
+    unmatched = matching.where(F.col("retailer_code").isNull()).select("header_name")
+    named = rows_with_parent(headers, unmatched, "retailer_name", "header_name", salt_buckets=HOT_KEY_BUCKETS)
+    return named.unionByName(headers.where(F.col("retailer_name").isNull()))

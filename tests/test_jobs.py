@@ -309,3 +309,13 @@ def test_name_matching_recovers_misspelt_retailers(spark):
     total = result.count()
     right = result.where(F.lower(F.trim(F.col("master_name"))) == F.col("truth")).count()
     assert right / total > 0.9
+
+
+def test_unmatched_retailers_are_a_subset_of_unknown_ones(spark):
+    from stagekit.plans import headers
+
+    root = extract_root("odd")
+    unmatched = models.header_unmatched_retailer(spark, root)
+    unknown = headers.header_unknown_retailer(spark, root)
+    assert unmatched.exceptAll(unknown).count() == 0
+    assert unmatched.where(F.col("retailer_name").isNull()).count() == unknown.where(F.col("retailer_name").isNull()).count()
