@@ -319,3 +319,33 @@ def test_unmatched_retailers_are_a_subset_of_unknown_ones(spark):
     unknown = headers.header_unknown_retailer(spark, root)
     assert unmatched.exceptAll(unknown).count() == 0
     assert unmatched.where(F.col("retailer_name").isNull()).count() == unknown.where(F.col("retailer_name").isNull()).count()
+
+
+def test_streams_resume_when_more_files_arrive(spark):
+    from stagekit.plans.published import STAGE_ORDER_DETAILS_SQL
+    from tests.conftest import assert_same_bag
+
+    src = extract_root("odd")
+    root = tempfile.mkdtemp()
+    lines = spark.read.parquet(f"{src}/order_details.parquet")
+    spark.read.parquet(f"{src}/order_header.parquet").write.parquet(f"{root}/order_header.parquet")
+    # The order lines arrive in two deliveries of three files each.
+    first, second = lines.randomSplit([0.5, 0.5], seed=7)
+    first.repartition(3).write.parquet(f"{root}/order_details.parquet")
+    work = tempfile.mkdtemp()
+    streams.run_stream_staging(spark, root, f"{work}/valid", f"{work}/cp")
+    counts_before = streams.run_stream_check_counts(spark, root, f"{work}/checks").collect()
+    assert {r["lines"] for r in counts_before} == {first.count()}
+    second.repartition(3).write.mode("append").parquet(f"{root}/order_details.parquet")
+    streams.run_stream_staging(spark, root, f"{work}/valid", f"{work}/cp")
+    counts = {r["check_name"]: (r["lines"], r["violations"]) for r in streams.run_stream_check_counts(spark, root, f"{work}/checks").collect()}
+    summary = {r["check_name"]: r["violations"] for r in reports.check_summary(spark, src).collect()}
+    for name in ("detail_code_null", "detail_measure_fail", "detail_header_orphan"):
+        assert counts[name] == (lines.count(), summary[name])
+    job = sales.JOBS_BY_TARGET["ORDER_DETAILS"]
+    from stagekit.plans.staging import output_schema
+    from stagekit.sinks.csv import read_published
+
+    published = read_published(spark, f"{work}/valid/ORDER_DETAILS", output_schema(job, Extracts(spark, src)))
+    published = published.drop("epoch") if "epoch" in published.columns else published
+    assert_same_bag(published, duck(src), STAGE_ORDER_DETAILS_SQL)
