@@ -38,7 +38,8 @@ def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     """Read CSV files whose column order differs, binding each column by its header name.
 
     One scan reads every file as untyped text with its file name. Each file's header line is
-    recognised as the row holding exactly the expected column names; its order is joined back
+    recognised as the row holding exactly the expected column names (case and surrounding
+    blanks ignored); its order is joined back
     to the file's data rows, and each expected column takes the value at its header position.
     Adds ``source_file`` and ``drifted`` (true when the file's header order differs from the
     schema). Values that do not fit a column's type become NULL rather than stopping the job.
@@ -50,8 +51,8 @@ def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> Da
         spark.read.schema(raw_schema).option("header", False).csv(folder)
         .select(F.array(*raw_cols).alias("vals"), F.col("_metadata.file_name").alias("source_file"))
     )
-    expected = F.array(*[F.lit(n) for n in names])
-    trimmed = F.transform("vals", lambda v: F.trim(v))
+    expected = F.array(*[F.lit(n.lower()) for n in names])
+    trimmed = F.transform("vals", lambda v: F.lower(F.trim(v)))
     is_header = F.array_sort(trimmed) == F.array_sort(expected)
     headers = raw.where(is_header).select("source_file", trimmed.alias("header"))
     data = raw.where(~is_header | F.col("vals").isNull())
@@ -59,7 +60,7 @@ def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     # instead of shuffling a whole file to the one task that owns its name.
     joined = data.join(checked_broadcast(headers), "source_file", "left")
     picked = [
-        F.element_at("vals", F.array_position("header", n).cast("int")).try_cast(f.dataType).alias(n)
+        F.element_at("vals", F.array_position("header", n.lower()).cast("int")).try_cast(f.dataType).alias(n)
         for n, f in zip(names, schema.fields)
     ]
     return joined.select(*picked, "source_file", (F.col("header") != expected).alias("drifted"))

@@ -177,9 +177,11 @@ def test_read_by_header_binds_by_name(spark):
         f.write("code,name\n1,Fax\n2,\n")
     with open(os.path.join(folder, "b.csv"), "w") as f:
         f.write("name,code\nWeb,7\n")
+    with open(os.path.join(folder, "c.csv"), "w") as f:
+        f.write("CODE, NAME\n9,Mail\n")
     schema = T.StructType([T.StructField("code", T.IntegerType()), T.StructField("name", T.StringType())])
     got = sorted(tuple(r) for r in read_by_header(spark, folder, schema).collect())
-    assert got == [(1, "Fax", "a.csv", False), (2, None, "a.csv", False), (7, "Web", "b.csv", True)]
+    assert got == [(1, "Fax", "a.csv", False), (2, None, "a.csv", False), (7, "Web", "b.csv", True), (9, "Mail", "c.csv", False)]
 
 
 def test_tab_separated_keeps_leading_zeros(spark):
