@@ -43,12 +43,6 @@ def failing_measure_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.where(measures_fail(measures))
 
 
-def _key_condition(child: DataFrame, parent: DataFrame, child_key: str | Column, parent_key: str | Column) -> Column:
-    ck = child[child_key] if isinstance(child_key, str) else child_key
-    pk = parent[parent_key] if isinstance(parent_key, str) else parent_key
-    return ck == pk
-
-
 def parent_keys(parent: DataFrame, key: str | Column) -> DataFrame:
     """The distinct non-null keys of a parent table, as one column named ``__key``.
 
@@ -59,7 +53,8 @@ def parent_keys(parent: DataFrame, key: str | Column) -> DataFrame:
     return parent.select(k.alias("__key")).where(F.col("__key").isNotNull()).distinct()
 
 
-_SPREADABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType)
+# Key types that can hold the stand-in value given to NULL keys (a non-negative 31-bit number).
+_SPREADABLE = (T.IntegerType, T.LongType, T.StringType)
 
 
 def _key_join(child: DataFrame, keys: DataFrame, child_key: str | Column, how: str, salt_buckets: int) -> DataFrame:
