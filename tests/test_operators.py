@@ -299,3 +299,16 @@ def test_lookup_join_keeps_every_row_once(spark):
     table = spark.createDataFrame([(1, "a"), (2, "b"), (None, "z")], "key int, v string")
     got = sorted(tuple(r) for r in lookup_join(child, table, "k", "key", salt_buckets=3).collect())
     assert got == [(1, 1, "a"), (2, None, None), (3, 2, "b"), (4, None, None), (5, 7, None)]
+
+
+def test_snapshot_scan_reads_only_the_named_extract(spark):
+    from stagekit.sources.csv import csv_scan_snapshot
+
+    # Made-up timestamped extracts of one table in one landing folder.
+    folder = tempfile.mkdtemp()
+    for stamp, rows in (("20240101000000", "1,a\n"), ("20240102000000", "2,b\n3,c\n"), ("20240103000000", "4,d\n")):
+        with open(os.path.join(folder, f"T_{stamp}.csv"), "w") as f:
+            f.write("k,v\n" + rows)
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
+    got = sorted(tuple(r) for r in csv_scan_snapshot(spark, folder, "T", "20240102000000", schema).collect())
+    assert got == [(2, "b"), (3, "c")]
