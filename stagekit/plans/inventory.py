@@ -106,3 +106,50 @@ INVENTORY_NEGATIVE_STOCK_SQL = """
 SELECT * FROM inventory_levels
 WHERE opening_inventory < 0 OR quantity_shipped < 0 OR additions < 0 OR closing_inventory < 0
 """
+
+
+def inventory_shipments_vs_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and month: stock shipped according to inventory versus quantity on order lines.
+
+    Inventory's ``quantity_shipped`` is summed over warehouses; order lines with a positive
+    quantity are summed by the month of their ship date. Both sides are aggregated before the
+    full outer join, so each meets at most one row of the other. Rows where the two disagree
+    (or one side is missing) are returned with the difference. Rows with a NULL year, month,
+    product or ship date are left out.
+    """
+    x = Extracts(spark, root)
+    inv = (
+        x["inventory_levels"]
+        .where(F.col("inventory_year").isNotNull() & F.col("inventory_month").isNotNull() & F.col("product_number").isNotNull())
+        .groupBy(F.col("inventory_year").alias("year"), F.col("inventory_month").alias("month"), "product_number")
+        .agg(F.sum(F.col("quantity_shipped").cast("bigint")).alias("inventory_shipped"))
+    )
+    lines = (
+        x["order_details"]
+        .where(F.col("ship_date").isNotNull() & (F.col("quantity") > 0))
+        .groupBy(F.year("ship_date").alias("year"), F.month("ship_date").alias("month"), "product_number")
+        .agg(F.sum(F.col("quantity").cast("bigint")).alias("lines_shipped"))
+    )
+    joined = inv.join(lines, ["year", "month", "product_number"], "full")
+    diff = F.coalesce(F.col("inventory_shipped"), F.lit(0)) - F.coalesce(F.col("lines_shipped"), F.lit(0))
+    return joined.withColumn("difference", diff.cast("bigint")).where(
+        (F.col("difference") != 0) | F.col("inventory_shipped").isNull() | F.col("lines_shipped").isNull()
+    ).select(F.col("year").cast("int"), F.col("month").cast("int"), "product_number", "inventory_shipped", "lines_shipped", "difference")
+
+
+INVENTORY_SHIPMENTS_VS_LINES_SQL = """
+WITH inv AS (
+  SELECT inventory_year AS year, inventory_month AS month, product_number, sum(CAST(quantity_shipped AS BIGINT)) AS inventory_shipped
+  FROM inventory_levels
+  WHERE inventory_year IS NOT NULL AND inventory_month IS NOT NULL AND product_number IS NOT NULL
+  GROUP BY 1, 2, 3),
+lines AS (
+  SELECT CAST(year(ship_date) AS INTEGER) AS year, CAST(month(ship_date) AS INTEGER) AS month, product_number,
+         sum(CAST(quantity AS BIGINT)) AS lines_shipped
+  FROM order_details WHERE ship_date IS NOT NULL AND quantity > 0 GROUP BY 1, 2, 3)
+SELECT CAST(coalesce(i.year, l.year) AS INTEGER) AS year, CAST(coalesce(i.month, l.month) AS INTEGER) AS month,
+       coalesce(i.product_number, l.product_number) AS product_number, i.inventory_shipped, l.lines_shipped,
+       CAST(coalesce(i.inventory_shipped, 0) - coalesce(l.lines_shipped, 0) AS BIGINT) AS difference
+FROM inv i FULL OUTER JOIN lines l ON i.year = l.year AND i.month = l.month AND i.product_number = l.product_number
+WHERE coalesce(i.inventory_shipped, 0) <> coalesce(l.lines_shipped, 0) OR i.inventory_shipped IS NULL OR l.lines_shipped IS NULL
+"""

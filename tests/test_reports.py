@@ -56,6 +56,7 @@ CASES = [
     (details.detail_duplicate_codes, details.DETAIL_DUPLICATE_CODES_SQL),
     (details.late_modified_details, details.LATE_MODIFIED_DETAILS_SQL),
     (inventory.inventory_negative_stock, inventory.INVENTORY_NEGATIVE_STOCK_SQL),
+    (inventory.inventory_shipments_vs_lines, inventory.INVENTORY_SHIPMENTS_VS_LINES_SQL),
     (reports.text_whitespace_profile, reports.TEXT_WHITESPACE_PROFILE_SQL),
     (reports.key_profile, reports.KEY_PROFILE_SQL),
     (reports.table_null_profile, reports.TABLE_NULL_PROFILE_SQL),
