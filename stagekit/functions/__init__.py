@@ -8,6 +8,7 @@ from stagekit.functions.columns import (
     measures_fail,
     normalized_name,
     parse_number,
+    row_fingerprint,
     source_tag,
     split_fields,
     strip_quotes,
@@ -23,6 +24,7 @@ __all__ = [
     "measures_fail",
     "normalized_name",
     "parse_number",
+    "row_fingerprint",
     "source_tag",
     "split_fields",
     "strip_quotes",

@@ -104,3 +104,17 @@ def trim_blanks(c: ColumnOrName) -> Column:
 def normalized_name(c: ColumnOrName) -> Column:
     """Names compared without surrounding white space and without case (Unicode lower case)."""
     return F.lower(trim_blanks(c))
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit fingerprint of a row's values: equal rows get equal fingerprints.
+
+    Two seeded 64-bit xxHash values over the columns, plus a mask of which columns are NULL
+    (the hash skips NULLs, so without it ``(NULL, 'x')`` and ``('x', NULL)`` would agree). NaN
+    equals NaN and -0.0 equals 0.0, as in grouping. Different rows collide with a probability
+    of about n^2 / 2^129 for n distinct rows, negligible at any table size, so grouping by the
+    fingerprint counts distinct rows while shuffling 16 bytes instead of the whole row.
+    """
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    values = [F.col(c) for c in columns]
+    return F.struct(F.xxhash64(mask, *values).alias("h1"), F.xxhash64(F.lit("second"), mask, *values).alias("h2"))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagekit.functions.columns import row_fingerprint
+
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key value; all NULL keys form one group."""
@@ -25,10 +27,11 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def repeat_conflicts(df: DataFrame, keys: Sequence[str], rows_name: str = "row_count", distinct_name: str = "distinct_rows") -> DataFrame:
     """Per key seen in several rows: its row count and the number of distinct rows among them.
 
-    Rows are compared in every column with NULL equal to NULL. The first aggregation collapses
-    exact copies, the second counts the remaining variants per key.
+    Rows are compared in every column with NULL equal to NULL, through their fingerprints.
+    The first aggregation collapses exact copies, the second counts the remaining variants per
+    key; only keys and fingerprints are shuffled, never whole rows.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = df.groupBy(*keys, row_fingerprint(df.columns).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = copies.groupBy(*keys).agg(
         F.sum("__copies").cast("bigint").alias(rows_name),
         F.count(F.lit(1)).cast("bigint").alias(distinct_name),
@@ -50,8 +53,11 @@ def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
 
 
 def exact_duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
-    """One row: rows, distinct rows (NULL equal to NULL, NaN equal to NaN) and their difference."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    """One row: rows, distinct rows (NULL equal to NULL, NaN equal to NaN) and their difference.
+
+    Rows are told apart by their 128-bit fingerprints, so only fingerprints are shuffled.
+    """
+    copies = df.groupBy(row_fingerprint(df.columns).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     return copies.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows"),

@@ -312,3 +312,15 @@ def test_snapshot_scan_reads_only_the_named_extract(spark):
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
     got = sorted(tuple(r) for r in csv_scan_snapshot(spark, folder, "T", "20240102000000", schema).collect())
     assert got == [(2, "b"), (3, "c")]
+
+
+def test_fingerprints_tell_rows_apart_like_grouping(spark):
+    from stagekit.functions.columns import row_fingerprint
+    from stagekit.operators.keys import exact_duplicate_count
+
+    rows = [(None, "x"), ("x", None), ("x", None), (None, None), ("a", "b"), ("a", "b"), ("ab", ""), ("a", "b ")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    assert df.select(row_fingerprint(df.columns).alias("f")).distinct().count() == df.distinct().count() == 6
+    floats = spark.createDataFrame([(float("nan"),), (float("nan"),), (0.0,), (-0.0,), (None,)], "v double")
+    got = exact_duplicate_count(floats, "t").first()
+    assert (got["rows"], got["distinct_rows"]) == (5, floats.distinct().count())
