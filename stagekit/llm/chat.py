@@ -24,7 +24,7 @@ ROLES = ("system", "user", "assistant")
 #: The states of the automaton: nothing said yet, or the role that spoke last.
 START, SYSTEM, USER, ASSISTANT = range(4)
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
-MERGE_COST, INSERT_COST, RELABEL_COST, LABEL_COST = 2, 3, 4, 1
+MERGE_COST, INSERT_COST, RELABEL_COST, LABEL_COST = 2, 3, 6, 1
 TURNS_PER_PART = 256
 #: Parts whose costs are combined in one step; more are combined level by level.
 PARTS_PER_STEP = 1024

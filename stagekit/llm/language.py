@@ -88,7 +88,8 @@ def language_prototypes(labelled: DataFrame, texts_per_language: int = 2000) ->
                 vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
                 for lang, rows in part.reset_index(drop=True).groupby("lang").indices.items():
                     sums[lang] = sums.get(lang, 0) + vectors[rows].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
 
     total: dict[str, np.ndarray] = {}
     # Sixteen tasks, so at most sixteen partial sums per language reach the driver.

@@ -25,6 +25,7 @@ from stagekit.llm.storage import materialize
 WORD = re.compile(r"\w+")
 #: Word starts of these lengths are terms too, so that inflected forms of a term are recognised.
 STARTS = (4, 5)
+REGULARIZATION = 0.001
 #: Terms of one kind are dealt to this many lexicons, each with a vote of its own.
 LEXICONS = 6
 PATTERNS = (
@@ -124,10 +125,13 @@ def train_classifier(docs: DataFrame, labels: DataFrame, texts_per_class: int =
     rows = _with_posteriors(sample, lexicon)
     either = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("toxic")).alias("weight"))))
     rows = rows.select("terms", either.alias("x")).select("terms", "x.*").where("weight > 0.01")
-    if rows.select("label").distinct().count() < 2:
+    sizes = dict(rows.groupBy("label").agg(F.sum("weight")).collect())
+    if len(sizes) < 2:
         return -10.0, {}
+    # Both classes weigh the same, however rare toxic texts are.
+    rows = rows.withColumn("weight", F.col("weight") / F.when(F.col("label") == 1, sizes[1.0]).otherwise(sizes[0.0]))
     vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=3, vocabSize=1 << 16).fit(rows)
-    fitted = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=0.5, standardization=False, maxIter=60).fit(vectors.transform(rows))
+    fitted = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, elasticNetParam=0.5, standardization=False, maxIter=60).fit(vectors.transform(rows))
     weights = fitted.coefficients.toArray()
     return fitted.intercept, {t: float(w) for t, w in zip(vectors.vocabulary, weights) if w}
 
