@@ -61,8 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     stage.add_argument("--run-ts", required=True, help="load timestamp shared by every table, ISO format")
     stage.add_argument("--resume", action="store_true", help="skip tables this run already published")
     layout = stage.add_mutually_exclusive_group()
-    layout.add_argument("--parallel-files", action="store_true", help="always write one part file per task")
-    layout.add_argument("--single-file", action="store_true", help="always write one file per table")
+    layout.add_argument("--parallel-files", action="store_true", help="write one part file per task instead of one file per table")
     stage.add_argument("--csv", action="store_true")
     report = sub.add_parser("report", help="compute one report and write it as CSV")
     report.add_argument("name")
@@ -76,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         from stagekit.plans.sales import run_all
 
         run_ts = dt.datetime.fromisoformat(args.run_ts)
-        layout = True if args.single_file else False if args.parallel_files else None
+        layout = not args.parallel_files
         rows = run_all(spark, _landing(args), args.valid, run_ts, resume=args.resume, single_file=layout)
         for r in rows:
             print(f"{r['table_name']}\t{r['rows_read']}\t{r['rows_written']}")

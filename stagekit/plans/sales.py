@@ -22,7 +22,7 @@ from stagekit.operators.records import bad_records, split_record
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
 from stagekit.plans.rules import checks_for, violation_counts
 from stagekit.plans.staging import TableJob, job_output, read_done, record_done, run_job, run_tag
-from stagekit.sinks.csv import publish_csv
+from stagekit.sinks.csv import publish_csv, qualified_path
 from stagekit.session import new_work_folder
 
 # Run timestamp used by the catalogue entry points, so that their output is reproducible.
@@ -125,7 +125,7 @@ JOBS = (
 JOBS_BY_TARGET = {job.target: job for job in JOBS}
 
 
-def check_no_overlap(root, valid_root: str) -> None:
+def check_no_overlap(spark: SparkSession, root, valid_root: str) -> None:
     """Refuse a valid zone inside the landing zone or the other way round.
 
     Publishing replaces folders, so an overlap could overwrite the extracts being read.
@@ -133,17 +133,17 @@ def check_no_overlap(root, valid_root: str) -> None:
     landing = getattr(root, "root", root)
     if not isinstance(landing, str):
         return
-    a, b = landing.rstrip("/") + "/", valid_root.rstrip("/") + "/"
+    a, b = (qualified_path(spark, p).rstrip("/") + "/" for p in (landing, valid_root))
     if a.startswith(b) or b.startswith(a):
         raise ValueError(f"valid zone {valid_root} overlaps landing zone {landing}")
 
 
-def stage_table(spark: SparkSession, root: str, target: str, run_ts=None, valid_root: str | None = None, single_file: bool | None = None) -> DataFrame:
+def stage_table(spark: SparkSession, root: str, target: str, run_ts=None, valid_root: str | None = None, single_file: bool = True) -> DataFrame:
     """Run one table job from the landing extracts under ``root`` and return what it published."""
     job = JOBS_BY_TARGET[target]
     x = Extracts(spark, root)
     valid_root = valid_root or new_work_folder(spark, "valid")
-    check_no_overlap(root, valid_root)
+    check_no_overlap(spark, root, valid_root)
     run_job(spark, job, x, valid_root, run_ts if run_ts is not None else CATALOG_RUN_TS, single_file=single_file)
     return job_output(spark, job, x, valid_root)
 
@@ -207,22 +207,21 @@ _SUMMARY_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
 
 def run_all(
-    spark: SparkSession, root: str, valid_root: str, run_ts, resume: bool = False, single_file: bool | None = None, parallel_tables: int = 4
+    spark: SparkSession, root: str, valid_root: str, run_ts, resume: bool = False, single_file: bool = True, parallel_tables: int = 4
 ) -> list[dict]:
     """Run the eleven table jobs with one run timestamp; return their counts in job order.
 
     The tables are independent (each reads raw extracts only), so up to ``parallel_tables``
     of them are submitted as concurrent Spark jobs, which keeps the cluster busy while small
     lookups are written. The run's check summary is written under ``_summary/<run>/``.
-    ``single_file`` chooses the layout of the valid folders (None: one
-    file per table up to a size limit, see :func:`~stagekit.plans.staging.run_job`). With
-    ``resume`` a table already published by this run (its valid
-    folder committed and its run-log entry written) is skipped and its logged counts reused,
+    ``single_file`` chooses the layout of the valid folders, one file or one per task. With
+    ``resume`` a table already published by this run (its valid folder carries the run's marker
+    and its run-log entry is written) is skipped and its logged counts reused,
     so a stopped run can be continued and a finished one re-run without changing anything.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    check_no_overlap(root, valid_root)
+    check_no_overlap(spark, root, valid_root)
     x = Extracts(spark, root)
 
     def one(job: TableJob) -> dict:

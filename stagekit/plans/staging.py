@@ -66,21 +66,18 @@ def run_tag(run_ts) -> str:
     return "".join(ch for ch in str(run_ts) if ch.isalnum())
 
 
-# Largest source, in rows, whose valid folder is compacted into a single file; larger tables are
-# written by all tasks in parallel so that no single task carries the whole table.
-SINGLE_FILE_MAX_ROWS = 10_000_000
+def run_marker(run_ts) -> str:
+    """The name of the empty file that marks a valid folder as written by this run."""
+    return f"_RUN_{run_tag(run_ts)}"
 
 
-def run_job(
-    spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, run_ts, single_file: bool | None = None,
-    single_file_max_rows: int = SINGLE_FILE_MAX_ROWS,
-) -> dict:
+def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, run_ts, single_file: bool = True) -> dict:
     """Publish one table and its reports; return ``{table_name, rows_read, rows_written}``.
 
-    The valid folder is replaced as a whole. It is one CSV file when ``single_file`` is true,
-    or, when it is None, when the source holds at most ``single_file_max_rows`` rows; otherwise
-    every task writes its own part file. Report checks write their violation sets under
-    ``_reports/<table>/<check>`` and rejected rows go to ``_rejects/<table>``, beside the output.
+    The valid folder is replaced as a whole by one CSV file; with ``single_file=False`` every task
+    writes its own part file instead. Report checks write their violation sets under
+    ``_reports/<table>/<check>``, rejected rows go to ``_rejects/<table>``, and rows of delimited
+    extracts whose values do not fit their type to ``_unreadable/<table>``, beside the output.
     The writes are independent Spark jobs and are submitted together. Rows written are counted
     while writing; rows read is the source's row count.
     """
@@ -89,12 +86,14 @@ def run_job(
     root = valid_root.rstrip("/")
     target = f"{root}/{job.target}"
     rows_read = x[job.source].count()
-    one_file = rows_read <= single_file_max_rows if single_file is None else single_file
     side_outputs = [(check.violations, f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
     if job.rejects is not None:
         side_outputs.append((job.rejects, f"{root}/_rejects/{job.target}"))
+    unreadable = x.landing.unreadable(spark, job.source)
+    if unreadable is not None:
+        side_outputs.append((lambda _: unreadable, f"{root}/_unreadable/{job.target}"))
     with ThreadPoolExecutor(max_workers=1 + len(side_outputs)) as pool:
-        published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, one_file)
+        published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, single_file, run_marker(run_ts))
         sides = [pool.submit(publish_csv, csv_ready(build(x)), path) for build, path in side_outputs]
         for f in sides:
             f.result()
@@ -138,7 +137,7 @@ def read_done(spark: SparkSession, valid_root: str, run_ts, table: str) -> dict
     path = log_path(valid_root, run_ts, table)
     if not _fs_exists(spark, f"{path}/_SUCCESS"):
         return None
-    if not _fs_exists(spark, f"{valid_root.rstrip('/')}/{table}/_SUCCESS"):
-        return None
+    if not _fs_exists(spark, f"{valid_root.rstrip('/')}/{table}/{run_marker(run_ts)}"):
+        return None  # never published, or replaced by another run since
     rows = spark.read.schema(_LOG_SCHEMA).json(path).collect()
     return rows[0].asDict() if rows else None

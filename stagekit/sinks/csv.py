@@ -8,7 +8,10 @@ reader tells the two apart by using a NULL marker that never occurs in text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -38,18 +41,47 @@ PUBLISH_READ_OPTIONS = {
 }
 
 
-def publish_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> int:
-    """Write ``df`` as CSV with header to ``path``.
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system that holds it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that different spellings of one place are equal."""
+    hadoop, files = _file_system(spark, path)
+    return files.makeQualified(hadoop).toString()
+
 
-    ``mode="overwrite"`` replaces earlier output. ``single_file`` compacts the output into one
+def publish_csv(df: DataFrame, path: str, single_file: bool = False, marker: str | None = None) -> int:
+    """Write ``df`` as CSV with header and put it in the place of the folder ``path``.
+
+    The new folder is written whole beside the old one and takes its place by renaming, so a
+    failed write leaves the old folder as it was. The replaced folder is kept under
+    ``_replaced`` beside it. ``marker`` names an empty file in the new folder whose presence tells
+    which run wrote it; readers ignore it. ``single_file`` compacts the output into one
     part file with a final single-partition exchange; everything upstream still runs in
     parallel (``repartition(1)``, unlike ``coalesce(1)``, does not pull the upstream work into
     one task). Without it every task writes its own part file.
 
     Returns the number of rows written, observed during the write itself (no second pass).
     """
-    out = df.repartition(1) if single_file else df
-    return _write_counted(out, path, mode)
+    spark, name = df.sparkSession, f"{path.rstrip('/').rpartition('/')[2]}-{uuid4().hex[:12]}"
+    parent = path.rstrip("/").rpartition("/")[0]
+    written = f"{parent}/_incoming/{name}"
+    count = _write_counted(df.repartition(1) if single_file else df, written, "errorifexists")
+    if marker:
+        file, files = _file_system(spark, f"{written}/{marker}")
+        files.create(file).close()
+    new, files = _file_system(spark, written)
+    target, replaced = _file_system(spark, path)[0], _file_system(spark, f"{parent}/_replaced/{name}")[0]
+    if files.exists(target):
+        files.mkdirs(replaced.getParent())
+        if not files.rename(target, replaced):
+            raise OSError(f"cannot move {path} aside")
+    if not files.rename(new, target):
+        raise OSError(f"cannot move {written} to {path}")
+    return count
 
 
 def _write_counted(df: DataFrame, path: str, mode: str) -> int:
@@ -58,11 +90,6 @@ def _write_counted(df: DataFrame, path: str, mode: str) -> int:
     The observation sits directly under the write, in the job's result stage, where Spark
     applies each task's update once even when tasks are retried after a lost executor.
     """
-    from uuid import uuid4
-
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     observed = Observation(f"written-{uuid4().hex[:8]}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
     return int(observed.get.get("rows", 0))
@@ -75,8 +102,6 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def csv_ready(df: DataFrame, separator: str = ";") -> DataFrame:
     """Turn array columns into delimited text, which CSV can hold; other columns are unchanged."""
-    from pyspark.sql import functions as F
-
     return df.select(
         *[
             F.array_join(F.col(f.name).cast("array<string>"), separator).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
