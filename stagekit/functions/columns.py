@@ -93,7 +93,9 @@ def parse_number(c: ColumnOrName) -> Column:
     ``try_cast`` never stops the job on a bad token, whatever the ANSI setting.
     """
     text = F.trim(_col(c).cast("string"))
-    return F.when(F.lower(text) == "nan", F.lit(float("nan"))).otherwise(text.try_cast("double"))
+    # The cast alone would also take type suffixes ("5d") and words for infinity.
+    decimal = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(F.lower(text) == "nan", F.lit(float("nan"))).when(decimal, text.try_cast("double"))
 
 
 def trim_blanks(c: ColumnOrName) -> Column:
@@ -115,6 +117,6 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     of about n^2 / 2^129 for n distinct rows, negligible at any table size, so grouping by the
     fingerprint counts distinct rows while shuffling 16 bytes instead of the whole row.
     """
-    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    mask = F.array(*(sum((F.shiftleft(F.col(c).isNull().cast("bigint"), k) for k, c in enumerate(columns[s : s + 64])), F.lit(0)) for s in range(0, len(columns), 64)))
     values = [F.col(c) for c in columns]
     return F.struct(F.xxhash64(mask, *values).alias("h1"), F.xxhash64(F.lit("second"), mask, *values).alias("h2"))

@@ -61,15 +61,17 @@ def _key_join(child: DataFrame, keys: DataFrame, child_key: str | Column, how: s
     """Join child rows to a parent's distinct keys (``__key``), keeping the child's side.
 
     A NULL child key can never match, yet a hash join would send every such row to the same
-    task. NULL keys are therefore replaced by a stand-in spread by a hash of the row, paired
-    with a flag that no parent key carries, so they scatter over all tasks and still match
-    nothing. Hot non-null keys are spread with ``salt_buckets`` (see :func:`salted_join`).
+    task. Joins that keep matches only drop these rows first. The others replace the key by a
+    stand-in from the row's input partition, paired with a flag that no parent key carries, so
+    NULL keys scatter over all tasks and still match nothing. No column but the key is read. Hot non-null keys are spread with ``salt_buckets`` (see :func:`salted_join`).
     """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
+    if how in ("inner", "left_semi"):
+        return salted_join(child.where(ck.isNotNull()), keys, lambda c, k: ck == k["__key"], how, salt_buckets)
     key_type = child.select(ck.alias("__probe")).schema[0].dataType
     if not isinstance(key_type, _SPREADABLE):
         return salted_join(child, keys, lambda c, k: ck == k["__key"], how, salt_buckets)
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in child.columns]), F.lit(2**31 - 1)).cast(key_type)
+    spread = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(2**31 - 1)).cast(key_type)
     marked = child.withColumns({"__jkey": F.coalesce(ck, spread), "__jnull": ck.isNull()})
     flagged_keys = keys.withColumn("__knull", F.lit(False))
     joined = salted_join(

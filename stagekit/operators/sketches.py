@@ -7,13 +7,12 @@ whole; only summaries of a size fixed by the error bound reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 32768  # bits per block of the blocked Bloom filter, the size of one Spark bitmap
+BLOCK_BITS = 32768  # bits per block of the blocked Bloom filter
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> Column:
@@ -21,49 +20,16 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(F.col(column), rsd).cast("double")
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.to_numpy(), "weight": summary.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitter_candidates(df: DataFrame, column: str, counters: int) -> list:
-    """Keys that may occur in more than ``1/(counters+1)`` of the rows (Misra-Gries summaries).
-
-    Each task keeps at most ``counters`` counters over its rows; the per-task summaries are
-    summed and the ``counters`` largest keys are returned. Every key above the frequency bound
-    is among them, and the list never holds more than ``counters`` keys.
-    """
-    key_type = df.schema[column].dataType.simpleString()
-    summaries = df.select(F.col(column).alias("key")).where(F.col("key").isNotNull()).mapInPandas(
-        _misra_gries(counters), f"key {key_type}, weight bigint"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
-    return [r["key"] for r in merged.orderBy(F.col("weight").desc()).limit(counters).collect()]
-
-
-def heavy_hitters(df: DataFrame, column: str, threshold: float) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, threshold: float, tracked: int = 10_000) -> DataFrame:
     """Keys carrying at least ``threshold`` of all rows, with their share (NULL is not a key).
 
-    Candidates come from :func:`heavy_hitter_candidates` with enough counters to catch every key
-    above half the threshold; their shares are then counted exactly in one more pass that reads
-    only the candidate rows. Columns: the key column and ``estimated_share``.
+    One aggregation keeps the most frequent keys in a sketch of ``tracked`` counters per task, so
+    shares are off by a few ten-thousandths at most. Columns: the key column and ``estimated_share``.
     """
-    counters = max(4, math.ceil(2.0 / threshold))
-    candidates = heavy_hitter_candidates(df, column, counters)
-    total = df.select(F.count(F.lit(1))).scalar()
-    counted = df.where(F.col(column).isin(candidates)).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    return counted.select(column, (F.col("__n") / total).cast("double").alias("estimated_share")).where(
-        F.col("estimated_share") >= threshold
-    )
+    most = min(tracked // 2, math.ceil(2 / threshold))
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count("*").alias("rows"))
+    shares = found.select(F.explode("top").alias("t"), "rows").select(F.col("t.item").alias(column), (F.col("t.count") / F.col("rows")).alias("estimated_share"))
+    return shares.where(F.col(column).isNotNull() & (F.col("estimated_share") >= threshold))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10000) -> DataFrame:
@@ -89,10 +55,17 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
     return wide.select(F.inline(rows))
 
 
-def _bit_is_set(bitmap: Column, position: Column) -> Column:
-    byte = F.substring(bitmap, position.cast("int") / 8 + 1, 1)
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    return F.coalesce(F.getbit(value, (position % 8).cast("int")) == 1, F.lit(False))
+def _bit_is_set(words: Column, position: Column) -> Column:
+    word = F.get(words, F.shiftright(position, 6))
+    return F.coalesce(F.getbit(word, position.bitwiseAND(F.lit(63))) == 1, F.lit(False))
+
+
+def _filter_blocks(bits: DataFrame) -> DataFrame:
+    """One row per ``block`` with its bits at ``pos`` as an array of 64-bit words."""
+    words = bits.groupBy("block", F.shiftright("pos", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, pos & 63)")).alias("bits"))
+    known = words.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("known"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS // 64 - 1)), lambda k: F.coalesce(F.try_element_at("known", k), F.lit(0)))
+    return known.select("block", every.alias("bitmap"))
 
 
 def _positions(key: Column, hashes: int) -> list[Column]:
@@ -109,7 +82,7 @@ def bloom_orphan_estimate(
     """Estimate how many child rows have no parent of equal key, without an exact join.
 
     The parent's distinct keys are summarised in a blocked Bloom filter: each key sets
-    ``hashes`` bits inside one 32768-bit block, built with ``bitmap_construct_agg``. Each child
+    ``hashes`` bits inside one 32768-bit block, kept as 64-bit words. Each child
     key meets only its block row; a key with a missing bit certainly has no parent. The
     filter is sized from an approximate distinct count for a false-positive rate ``fpp``. When its exact byte size is
     under ``broadcast_bytes`` it is broadcast and every child row is probed where it is read;
@@ -129,7 +102,7 @@ def bloom_orphan_estimate(
         return F.pmod(F.xxhash64(c), F.lit(blocks))
 
     bits = keys.select(block_of(F.col("k")).alias("block"), F.explode(F.array(*_positions(F.col("k"), hashes))).alias("pos"))
-    bloom = bits.groupBy("block").agg(F.bitmap_construct_agg("pos").alias("bitmap"))
+    bloom = _filter_blocks(bits)
     if blocks * (BLOCK_BITS // 8) <= broadcast_bytes:
         # The filter's size is known: every task probes its own rows, with no shuffle at all.
         bloom = F.broadcast(bloom)
@@ -147,7 +120,7 @@ def bloom_orphan_estimate(
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
         F.coalesce(F.sum(F.when(F.col("k").isNotNull() & ~member, F.col("n"))), F.lit(0)).alias("negative_rows"),
     )
-    fill = bloom.agg((F.sum(F.pow(F.bitmap_count("bitmap") / F.lit(BLOCK_BITS), F.lit(hashes))) / F.lit(blocks)).alias("f"))
+    fill = bloom.agg((F.sum(F.pow(F.aggregate("bitmap", F.lit(0), lambda n, w: n + F.bit_count(w)) / F.lit(BLOCK_BITS), F.lit(hashes))) / F.lit(blocks)).alias("f"))
     false_positive = F.coalesce(fill.scalar(), F.lit(0.0))
     return counted.select(
         (F.col("null_rows") + F.col("negative_rows") / (F.lit(1.0) - false_positive)).cast("double").alias("estimated_orphans")

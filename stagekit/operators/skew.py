@@ -1,12 +1,10 @@
 """Joins whose child side has hot keys: spread each key over several salt buckets.
 
 When one key holds a large share of the child rows, a plain shuffle join sends all of them to
-one task. Salting gives every child row a bucket number in ``[0, buckets)`` from a hash of its
-content and of the input partition it was read in, and copies each row of the parent side once
-per bucket; the join then matches on (key, bucket). The bucket does not depend on row order,
-so a task re-run after a lost executor routes every row exactly as the first attempt did;
-copies of one row that sit in different input partitions are spread as well. Each child row still
-meets exactly the parent rows of its key, so the result is the same as the plain join, while a
+one task. Salting gives every child row a bucket number in ``[0, buckets)`` from the input partition
+it was read in, and copies each row of the parent side once per bucket; the join then matches on
+(key, bucket). A task re-run after a lost executor routes every row exactly as the first attempt
+did, and no column has to be read for the salt. Each child row still meets exactly the parent rows of its key, so the result is the same as the plain join, while a
 hot key is processed by ``buckets`` tasks. The parent side grows ``buckets`` times, which is
 cheap when it is a per-key table (distinct keys or per-key statistics).
 """
@@ -17,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Buckets used for keys known to be hot (for example a product carrying a tenth of all lines).
-HOT_KEY_BUCKETS = 8
+HOT_KEY_BUCKETS = 32
 
 _CHILD_SALT = "__salt_child"
 _PARENT_SALT = "__salt_parent"
@@ -32,7 +30,7 @@ def salted_join(child: DataFrame, parent: DataFrame, condition_of, how: str, buc
     """
     if buckets <= 1:
         return child.join(parent, condition_of(child, parent), how)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in child.columns]), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(buckets))
     salted_child = child.withColumn(_CHILD_SALT, salt)
     salted_parent = parent.withColumn(_PARENT_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     cond: Column = condition_of(salted_child, salted_parent) & (salted_child[_CHILD_SALT] == salted_parent[_PARENT_SALT])
