@@ -87,7 +87,7 @@ def lines_outside_product_life(spark: SparkSession, root: str) -> DataFrame:
     """Order lines shipped before their product was introduced or after it was discontinued.
 
     A product's life runs from the earliest introduction date to the latest discontinuation
-    date among its rows (no discontinuation date means it is still sold). Products are reduced
+    date among its rows (a row without discontinuation date means it is still sold). Products are reduced
     to one row each before the join, and the join is salted because a few products carry a
     large share of the lines. Columns: the line's code, order, product and ship date, the
     product's introduction and discontinuation dates, and which bound is broken.
@@ -96,7 +96,7 @@ def lines_outside_product_life(spark: SparkSession, root: str) -> DataFrame:
 
     x = Extracts(spark, root)
     life = x["product"].where(F.col("product_number").isNotNull()).groupBy(F.col("product_number").alias("__p")).agg(
-        F.min("introduction_date").alias("introduction_date"), F.max("discontinued_date").alias("discontinued_date")
+        F.min("introduction_date").alias("introduction_date"), F.when(F.count("discontinued_date") == F.count("*"), F.max("discontinued_date")).alias("discontinued_date")
     )
     lines = x["order_details"].select("order_detail_code", "order_number", "product_number", "ship_date").where(F.col("ship_date").isNotNull())
     joined = salted_join(lines, life, lambda c, p: c["product_number"] == p["__p"], "inner").drop("__p")
@@ -114,7 +114,7 @@ SELECT d.order_detail_code, d.order_number, d.product_number, d.ship_date, p.int
        coalesce(d.ship_date < p.introduction_date, false) AS before_introduction,
        coalesce(d.ship_date > p.discontinued_date, false) AS after_discontinuation
 FROM order_details d
-JOIN (SELECT product_number, min(introduction_date) AS introduction_date, max(discontinued_date) AS discontinued_date
+JOIN (SELECT product_number, min(introduction_date) AS introduction_date, CASE WHEN count(discontinued_date) = count(*) THEN max(discontinued_date) END AS discontinued_date
       FROM product WHERE product_number IS NOT NULL GROUP BY product_number) p ON p.product_number = d.product_number
 WHERE d.ship_date IS NOT NULL AND (d.ship_date < p.introduction_date OR d.ship_date > p.discontinued_date)
 """

@@ -184,9 +184,13 @@ def quarantine(x: Extracts) -> DataFrame:
     return _union(parts)
 
 
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
+
 def _flagged_with(df: DataFrame, columns: list[str], table: str, checks: list[tuple[str, object]]) -> DataFrame:
     names = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda n: n.isNotNull())
-    row = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    row = F.to_json(F.struct(*[F.col(c) for c in columns]), _JSON_OPTIONS)
     return df.select(names.alias("__checks"), row.alias("row_json")).select(
         F.lit(table).alias("table_name"), F.explode("__checks").alias("check_name"), "row_json"
     )

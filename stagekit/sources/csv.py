@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from stagekit.operators.lookups import checked_broadcast
 
 
+# Fields may hold separators, line breaks and doubled quotes between quotes; blanks belong to the text.
+DELIMITED = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def csv_scan_dir(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every comma-separated file under ``path`` with a header line.
 
@@ -16,7 +20,7 @@ def csv_scan_dir(spark: SparkSession, path: str, schema: T.StructType | None = N
     declared schema nothing is inferred and a header that does not match it raises an error
     instead of silently binding columns by position.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**DELIMITED)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -31,7 +35,21 @@ def csv_scan_snapshot(spark: SparkSession, folder: str, table: str, stamp: str,
 
 def tsv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read tab-separated files with a header; every column stays a string, so leading zeros survive."""
-    return spark.read.option("header", True).option("sep", "\t").csv(path)
+    return spark.read.options(**DELIMITED).option("sep", "\t").csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, separator: str = ",") -> DataFrame:
+    """Read delimited files with a header, naming the values that do not fit their declared type.
+
+    Every record gives one row and every text comes back unchanged. Adds ``source_file`` and
+    ``unreadable``, the names of the columns whose text is not of the declared type; those values
+    are NULL, like empty fields. A header that does not match the schema's names is an error.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(texts).options(**DELIMITED).option("sep", separator).option("enforceSchema", False).csv(path)
+    values = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
+    unreadable = F.array_compact(F.array(*(F.when(F.col(n).isNotNull() & v.isNull(), F.lit(n)) for n, v in values.items())))
+    return raw.select(F.col("_metadata.file_name").alias("source_file"), *(v.alias(n) for n, v in values.items()), unreadable.alias("unreadable"))
 
 
 def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.sources.csv import csv_scan_dir, tsv_scan
+from stagekit.sources.csv import csv_scan_dir, read_delimited, tsv_scan
 from stagekit.sources.tables import read_extract
 
 # Folder of each extract in a delimited landing zone, as the source system names them.
@@ -35,6 +36,9 @@ class ParquetLanding:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_extract(spark, self.root, name)
 
+    def unreadable(self, spark: SparkSession, name: str) -> None:
+        """Parquet values always have their declared type."""
+
 
 class CsvLanding:
     """One folder of delimited files per extract under ``root``.
@@ -56,10 +60,18 @@ class CsvLanding:
             return spark.read.text(path).withColumnRenamed("value", "line")
         if name == "warehouse":
             return tsv_scan(spark, path)
+        return csv_scan_dir(spark, path, self._schema(name))
+
+    def unreadable(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """Rows with values that do not fit their declared type, or None if no schema is declared."""
+        schema = self._schema(name)
+        if schema is None or name in ("country_lines", "warehouse"):
+            return None
+        return read_delimited(spark, f"{self.root}/{self.folders.get(name, name)}", schema).where(F.size("unreadable") > 0)
+
+    def _schema(self, name: str) -> T.StructType | None:
         schema = self.schemas.get(name)
-        if isinstance(schema, str):
-            schema = T._parse_datatype_string(schema)
-        return csv_scan_dir(spark, path, schema)
+        return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
 
 def as_landing(root) -> ParquetLanding | CsvLanding:
