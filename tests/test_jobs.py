@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from stagekit.plans import models, reports, sales
+from stagekit.plans import models, products, reports, returns, sales
 from stagekit.plans.extracts import Extracts
-from stagekit.plans.staging import published_rows, record_done, run_job
+from stagekit.plans.staging import job_output, published_rows, read_done, record_done, run_job
 from stagekit.sinks.csv import publish_csv
+from stagekit.sources.landing import CsvLanding
 from stagekit.streaming import details as streams
 from tests.conftest import duck, extract_root, rows_of_spark
 
@@ -20,8 +23,6 @@ def _folder_rows(spark, valid_root):
     x = Extracts(spark, extract_root("sf0.001"))
     out = {}
     for job in sales.JOBS:
-        from stagekit.plans.staging import job_output
-
         out[job.target] = sorted(rows_of_spark(job_output(spark, job, x, valid_root)), key=repr)
     return out
 
@@ -237,24 +238,64 @@ def test_command_line_runs_a_report_and_a_staging_run(capsys):
     assert len(lines) == 11 and lines[0].startswith("COUNTRY\t")
 
 
-def test_large_tables_are_written_in_parallel(spark):
-    from stagekit.plans.staging import run_job
-
+def test_only_the_caller_chooses_the_layout(spark):
     root = tempfile.mkdtemp()
     # The order headers split into three files, so a parallel write has three tasks.
-    spark.read.parquet(f"{extract_root('sf0.001')}/order_header.parquet").repartition(3).write.parquet(f"{root}/order_header.parquet")
-    x = Extracts(spark, root)
+    headers = spark.read.parquet(f"{extract_root('sf0.001')}/order_header.parquet")
     job = sales.JOBS_BY_TARGET["ORDER_HEADER"]
-    small, large = tempfile.mkdtemp(), tempfile.mkdtemp()
-    run_job(spark, job, x, small, sales.CATALOG_RUN_TS)
-    summary = run_job(spark, job, x, large, sales.CATALOG_RUN_TS, single_file_max_rows=10)
+    for size, single_file, files in ((10, True, 1), (None, True, 1), (None, False, 3)):
+        landing, valid = f"{root}/{size}-{files}-in", f"{root}/{size}-{files}-out"
+        (headers.limit(size) if size else headers).repartition(3).write.parquet(f"{landing}/order_header.parquet")
+        summary = run_job(spark, job, Extracts(spark, landing), valid, sales.CATALOG_RUN_TS, single_file)
+        assert len([f for f in os.listdir(f"{valid}/ORDER_HEADER") if f.startswith("part-")]) == files
+        assert summary["rows_written"] == summary["rows_read"]
+
+
+def test_failed_write_leaves_the_published_folder(spark):
+    path = tempfile.mkdtemp() + "/T"
+    publish_csv(spark.range(3), path, marker="_RUN_1")
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("made to fail"))).otherwise("x").alias("id"))
+    with pytest.raises(Exception):
+        publish_csv(broken, path, marker="_RUN_2")
+    assert spark.read.option("header", True).csv(path).count() == 3 and os.path.exists(f"{path}/_RUN_1")
+
 
-    def part_files(valid_root):
-        return [f for f in os.listdir(f"{valid_root}/ORDER_HEADER") if f.startswith("part-")]
+def test_resume_republishes_a_table_that_another_run_replaced(spark):
+    root, valid = extract_root("sf0.001"), tempfile.mkdtemp() + "/valid"
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    job, x = sales.JOBS_BY_TARGET["RETAILER"], Extracts(spark, root)
+    record_done(spark, valid, first, run_job(spark, job, x, valid, first))
+    assert read_done(spark, valid, first, "RETAILER")
+    run_job(spark, job, x, valid, second)
+    assert read_done(spark, valid, first, "RETAILER") is None
 
-    assert len(part_files(small)) == 1
-    assert len(part_files(large)) == 3
-    assert summary["rows_written"] == summary["rows_read"]
+
+def test_overlapping_zones_are_refused_in_any_spelling(spark):
+    for landing, valid in (("file:/data/in", "/data/in/valid"), ("/data/in", "file:///data/in")):
+        with pytest.raises(ValueError):
+            sales.check_no_overlap(spark, landing, valid)
+    sales.check_no_overlap(spark, "/data/in", "/data/in2")
+
+
+def test_unreadable_values_are_reported_beside_the_output(spark):
+    root = tempfile.mkdtemp()
+    os.makedirs(f"{root}/in/ORDER_METHOD")
+    with open(f"{root}/in/ORDER_METHOD/a.csv", "w") as f:
+        f.write('order_method_code,order_method_en\n1,"say ""hi"", ok\nnext line"\nx1,Fax\n')
+    landing = CsvLanding(f"{root}/in", {"order_method": "order_method_code int, order_method_en string"})
+    job, x = sales.JOBS_BY_TARGET["ORDER_METHOD"], Extracts(spark, landing)
+    run_job(spark, job, x, f"{root}/out", sales.CATALOG_RUN_TS)
+    assert [tuple(r)[:2] for r in job_output(spark, job, x, f"{root}/out").orderBy("order_method_en").collect()] == [(None, "Fax"), (1, 'say "hi", ok\nnext line')]
+    (bad,) = spark.read.option("header", True).csv(f"{root}/out/_unreadable/ORDER_METHOD").collect()
+    assert bad["unreadable"] == "order_method_code" and bad["order_method_en"] == "Fax"
+
+
+@pytest.mark.parametrize("report", [reports.check_summary, returns.referential_closure, returns.returns_on_dropped_details, products.product_family_rollup, models.unit_price_anomalies], ids=lambda r: r.__name__)
+def test_reference_joins_do_not_read_comments(spark, report):
+    plan = report(spark, extract_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "order_detail_code" in line]
+    executed = report(spark, extract_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert scans and not [line for line in executed.splitlines() if "ReadSchema" in line and "line_comment" in line]
 
 
 def test_staging_run_writes_its_check_summary(spark):

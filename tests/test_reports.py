@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stagekit.plans import details, headers, inventory, lookups, products, published, reports, returns, sales
+from stagekit.plans import details, estimates, headers, inventory, lookups, products, published, reports, returns, sales, summaries
 from stagekit.streaming import details as streams
 from tests.conftest import assert_same_bag, duck, extract_root
 
@@ -24,6 +24,7 @@ CASES = [
     (details.published_details_semi, details.PUBLISHED_DETAILS_SEMI_SQL),
     (details.quality_by_month, details.QUALITY_BY_MONTH_SQL),
     (details.hot_key_report, details.HOT_KEY_REPORT_SQL),
+    (summaries.sales_by_country_month, summaries.SALES_BY_COUNTRY_MONTH_SQL),
     (headers.header_null_numbers, headers.HEADER_NULL_NUMBERS_SQL),
     (headers.header_all_null_rows, headers.HEADER_ALL_NULL_ROWS_SQL),
     (headers.header_duplicate_numbers, headers.HEADER_DUPLICATE_NUMBERS_SQL),
@@ -99,3 +100,23 @@ STREAM_CASES = [
 def test_stream_matches_sql(spark, query, sql):
     root = extract_root("odd")
     assert_same_bag(query(spark, root), duck(root), sql)
+
+
+def test_estimates_are_close_to_exact_results(spark):
+    root = extract_root("sf0.01")
+    con = duck(root)
+    exact = {(t, k): n for t, k, n in con.execute(estimates.APPROX_DISTINCT_KEYS_SQL).fetchall()}
+    found = {(r["table_name"], r["key_column"]): r["estimated_distinct"] for r in estimates.approx_distinct_keys(spark, root).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - exact[k]) <= max(1, 0.04 * exact[k]) for k in exact)
+    heavy = dict(con.execute("SELECT product_number, count(*) / (SELECT count(*) FROM order_details) AS s FROM order_details GROUP BY 1 HAVING s >= 0.05").fetchall())
+    shares = {r["product_number"]: r["estimated_share"] for r in estimates.approx_heavy_keys(spark, root).collect()}
+    assert shares.keys() == heavy.keys() and all(abs(shares[k] - heavy[k]) < 0.001 for k in heavy)
+
+
+def test_preview_rows_are_the_first_lines(spark):
+    root = extract_root("sf0.001")
+    rows = details.preview_rows(spark, root).select("order_detail_code", "modifydate").collect()
+    expected = duck(root).execute(
+        f"SELECT order_detail_code, modifydate FROM order_details ORDER BY order_detail_code NULLS LAST, modifydate LIMIT {len(rows)}"
+    ).fetchall()
+    assert len(rows) > 0 and [tuple(r) for r in rows] == expected
