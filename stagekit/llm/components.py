@@ -63,7 +63,10 @@ def in_blocks(rows: DataFrame, keys: list[str], item: str, block: int) -> DataFr
     split = split.withColumn("home", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = split.withColumns({"left": F.least("home", "other"), "right": F.greatest("home", "other")})
-    return pairs.drop("rows", "blocks", "other").repartition(*keys, "left", "right").sortWithinPartitions(*keys, "left", "right")
+    # Comparing takes far more time than the rows' few bytes suggest, so a fixed number of partitions
+    # keeps adaptive execution from joining them into a few tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.drop("rows", "blocks", "other").repartition(tasks, *keys, "left", "right").sortWithinPartitions(*keys, "left", "right")
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
