@@ -57,7 +57,10 @@ def label_sample(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> Da
     chosen = known.where(F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # a sample of bounded size
     observe = F.pandas_udf(_observe, "terms array<string>, patterns array<int>")
-    return materialize(texts.dropDuplicates(["text"]).select("toxic", observe("text").alias("o")).select("toxic", "o.*"), "labelled")
+    # Terms take far more memory than texts, so each task gets only a few of them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.dropDuplicates(["text"]).repartition(tasks, "text")
+    return materialize(texts.select("toxic", observe("text").alias("o")).select("toxic", "o.*"), "labelled")
 
 
 def mine_lexicons(sample: DataFrame, least_texts: int = 3, least_odds: float = 20.0, most_terms: int = 5000) -> dict[str, int]:
