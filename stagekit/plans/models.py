@@ -200,7 +200,11 @@ def retailer_name_matching(spark: SparkSession, root: str, threshold: float = MA
     names = headers.groupBy(F.col("retailer_name").alias("header_name")).agg(F.count(F.lit(1)).alias("orders"))
     names = names.withColumn("name", _canonical(F.col("header_name")))
     master = x["retailer"].select(_canonical(F.col("retailer_name")).alias("name"), F.col("retailer_code").alias("code"), F.col("retailer_name").alias("raw"))
-    matched = match_names(names.select("name"), master, threshold)
+    # Most names are equal once normalised; only the others need the search by similarity.
+    known = master.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(F.struct("code", "raw")).alias("m"))
+    exact = known.select("name", F.col("m.code").alias("code"), F.col("m.raw").alias("master_name"), F.lit(1.0).alias("similarity"))
+    others = names.select("name").distinct().join(exact, "name", "left_anti")
+    matched = exact.unionByName(match_names(others, master, threshold))
     out = names.join(matched, "name", "left")
     return out.select(
         "header_name",
