@@ -52,33 +52,35 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, separat
     return raw.select(F.col("_metadata.file_name").alias("source_file"), *(v.alias(n) for n, v in values.items()), unreadable.alias("unreadable"))
 
 
+#: Columns beyond the expected ones that a drifted file may have.
+UNEXPECTED_COLUMNS = 64
+
+
 def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files whose column order differs, binding each column by its header name.
+    """Read CSV files whose columns differ in order or number, binding each column by its header name.
 
     One scan reads every file as untyped text with its file name. Each file's header line is
-    recognised as the row holding exactly the expected column names (case and surrounding
-    blanks ignored); its order is joined back
-    to the file's data rows, and each expected column takes the value at its header position.
-    Adds ``source_file`` and ``drifted`` (true when the file's header order differs from the
-    schema). Values that do not fit a column's type become NULL rather than stopping the job.
+    recognised as a row holding at least half of the expected column names (case and surrounding
+    blanks ignored), wherever and however often it occurs; the file's first such row in
+    alphabetical order gives the positions of its columns. A column that the header lacks is NULL.
+    Adds ``source_file`` and ``drifted`` (true unless the header is exactly the schema's names in
+    order; a file without any header counts as drifted). Values that do not fit a column's type
+    become NULL rather than stopping the job.
     """
     names = [f.name for f in schema.fields]
-    raw_cols = [f"_c{i}" for i in range(len(names))]
+    raw_cols = [f"_c{i}" for i in range(len(names) + UNEXPECTED_COLUMNS)]
     raw_schema = T.StructType([T.StructField(c, T.StringType()) for c in raw_cols])
     raw = (
-        spark.read.schema(raw_schema).option("header", False).csv(folder)
+        spark.read.schema(raw_schema).options(**DELIMITED).option("header", False).csv(folder)
         .select(F.array(*raw_cols).alias("vals"), F.col("_metadata.file_name").alias("source_file"))
     )
     expected = F.array(*[F.lit(n.lower()) for n in names])
     trimmed = F.transform("vals", lambda v: F.lower(F.trim(v)))
-    is_header = F.array_sort(trimmed) == F.array_sort(expected)
-    headers = raw.where(is_header).select("source_file", trimmed.alias("header"))
-    data = raw.where(~is_header | F.col("vals").isNull())
+    is_header = F.size(F.array_intersect(trimmed, expected)) * 2 >= len(names)
+    headers = raw.where(is_header).groupBy("source_file").agg(F.min(trimmed).alias("header"))
     # One header row per file: broadcasting it keeps each file's rows where they were read,
     # instead of shuffling a whole file to the one task that owns its name.
-    joined = data.join(checked_broadcast(headers), "source_file", "left")
-    picked = [
-        F.element_at("vals", F.array_position("header", n.lower()).cast("int")).try_cast(f.dataType).alias(n)
-        for n, f in zip(names, schema.fields)
-    ]
-    return joined.select(*picked, "source_file", (F.col("header") != expected).alias("drifted"))
+    joined = raw.where(~is_header).join(checked_broadcast(headers), "source_file", "left")
+    picked = [F.get("vals", F.array_position("header", n.lower()).cast("int") - 1).try_cast(f.dataType).alias(n) for n, f in zip(names, schema.fields)]
+    drifted = F.coalesce(F.array_compact("header") != expected, F.lit(True))
+    return joined.select(*picked, "source_file", drifted.alias("drifted"))
