@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 32768  # bits per block of the blocked Bloom filter
+BLOCK_BITS = 2048  # bits per block of the blocked Bloom filter; a probed row carries its block, so blocks are small
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> Column:
@@ -82,13 +82,13 @@ def bloom_orphan_estimate(
     """Estimate how many child rows have no parent of equal key, without an exact join.
 
     The parent's distinct keys are summarised in a blocked Bloom filter: each key sets
-    ``hashes`` bits inside one 32768-bit block, kept as 64-bit words. Each child
+    ``hashes`` bits inside one 2048-bit block, kept as 64-bit words. Each child
     key meets only its block row; a key with a missing bit certainly has no parent. The
     filter is sized from an approximate distinct count for a false-positive rate ``fpp``. When its exact byte size is
     under ``broadcast_bytes`` it is broadcast and every child row is probed where it is read;
     otherwise child keys are counted per key and joined to the filter by block number.
     NULL child keys are orphans. The count of keys that test negative is divided by
-    ``1 - f``, where ``f`` is the filter's measured false-positive rate.
+    ``1 - f``, where ``f`` is the filter's expected false-positive rate.
     Returns one row: ``estimated_orphans`` (double).
     """
     parent_key = parent_key or child_key
@@ -120,8 +120,8 @@ def bloom_orphan_estimate(
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
         F.coalesce(F.sum(F.when(F.col("k").isNotNull() & ~member, F.col("n"))), F.lit(0)).alias("negative_rows"),
     )
-    fill = bloom.agg((F.sum(F.pow(F.aggregate("bitmap", F.lit(0), lambda n, w: n + F.bit_count(w)) / F.lit(BLOCK_BITS), F.lit(hashes))) / F.lit(blocks)).alias("f"))
-    false_positive = F.coalesce(fill.scalar(), F.lit(0.0))
+    # The share of absent keys that such a filter passes, from its size and the number of keys.
+    false_positive = (1 - math.exp(-hashes * n_keys / (blocks * BLOCK_BITS))) ** hashes
     return counted.select(
-        (F.col("null_rows") + F.col("negative_rows") / (F.lit(1.0) - false_positive)).cast("double").alias("estimated_orphans")
+        (F.col("null_rows") + F.col("negative_rows") / F.lit(1.0 - false_positive)).cast("double").alias("estimated_orphans")
     )
