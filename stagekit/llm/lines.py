@@ -1,9 +1,10 @@
 """Repeated passages removed by comparing windows of consecutive lines over the whole corpus.
 
-Built from DataFrame functions only. Every three consecutive lines form a window; windows overlap.
-The first occurrence of a window in the corpus stays. In every later one, all lines that it covers
-are removed, so a long repeated passage goes as a whole while lines that repeat alone, such as
-headings, stay.
+Built from DataFrame functions only. A line ends at a line break or at the end of a sentence, so that
+a passage is found again inside a longer paragraph. Every three consecutive lines form a window;
+windows overlap. The first occurrence of a window in the corpus stays. In every later one, all lines
+that it covers are removed, so a long repeated passage goes as a whole while lines that repeat alone,
+such as headings, stay.
 """
 
 from __future__ import annotations
@@ -13,33 +14,45 @@ from pyspark.sql import functions as F
 
 from stagekit.llm.storage import materialize, text_identity
 
+# Characters of a window below which its repetition is common wording, not a repeated passage.
+PASSAGE_CHARS = 80
+
+# A line ends behind a line break, or behind the punctuation of a sentence and the blank after it.
+_LINE_END = r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])"
+
+
+def _lines(text: str | Column) -> Column:
+    """The lines of a text, each with the line break or blank that ends it."""
+    return F.split(text, _LINE_END, -1)
+
 
 def _stripped(line: Column) -> Column:
-    return F.trim(line, F.lit(" \t\r"))
+    return F.trim(line, F.lit(" \t\r\n"))
 
 
-def line_windows(docs: DataFrame, lines: int = 3) -> DataFrame:
+def line_windows(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
     """One row per window: ``doc`` (its id and text hash), first and last line, and the hash of its lines.
 
-    Blank lines are skipped; lines are compared without surrounding blanks.
+    Blank lines are skipped; lines are compared without surrounding blanks. Windows whose lines have
+    fewer than ``min_chars`` characters together are left out.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_identity().alias("hash"))
-    numbered = F.transform(F.split("text", "\n", -1), lambda line, k: F.struct(k.alias("k"), _stripped(line).alias("line")))
-    filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["k"].alias("k"), F.xxhash64(x["line"]).alias("h")))
-    texts = docs.where(F.col("text").contains("\n")).select(identity.alias("doc"), filled.alias("lines"))
+    numbered = F.transform(_lines("text"), lambda line, k: F.struct(k.alias("k"), _stripped(line).alias("line")))
+    filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["k"].alias("k"), F.xxhash64(x["line"]).alias("h"), F.length(x["line"]).alias("n")))
+    texts = docs.where(F.length("text") >= min_chars).select(identity.alias("doc"), filled.alias("lines"))
     count = F.size("lines")
     starts = F.when(count >= lines, F.sequence(F.lit(1), count - (lines - 1)))
     window = F.transform(starts, lambda s: F.slice("lines", s, lines))
-    rows = texts.select("doc", F.explode(window).alias("w"))
+    rows = texts.select("doc", F.explode(window).alias("w")).where(F.aggregate("w.n", F.lit(0), lambda a, n: a + n) >= min_chars)
     return rows.select("doc", F.col("w")[0]["k"].alias("first_line"), F.col("w")[lines - 1]["k"].alias("last_line"), F.xxhash64("w.h").alias("window"))
 
 
-def repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
     """The positions covered by later occurrences of windows: ``doc`` and ``covered``.
 
     An occurrence that overlaps the first one in the same text is part of it, not a later one.
     """
-    windows = materialize(line_windows(docs, lines), "windows")
+    windows = materialize(line_windows(docs, lines, min_chars), "windows")
     first = windows.groupBy("window").agg(F.min(F.struct("doc", "first_line", "last_line")).alias("first"), F.count("*").alias("n"))
     first = first.where("n > 1").select("window", "first")
     later = (F.col("doc") > F.col("first.doc")) | (F.col("doc") == F.col("first.doc")) & (F.col("first_line") > F.col("first.last_line"))
@@ -48,8 +61,20 @@ def repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     return found.select("doc", F.array_sort(F.array_distinct(covered)).alias("covered"))
 
 
-def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
-    """Remove the later occurrences of every run of ``lines`` consecutive lines.
+def _without(text: Column, covered: Column) -> Column:
+    """The text without the lines at the positions ``covered``, nor the line break before a removed end."""
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
+        joined = F.array_join(F.transform(kept, lambda k: lines[k]), "")
+        return F.when(F.array_max(covered) == F.size(lines) - 1, F.regexp_replace(joined, r"\n\z", "")).otherwise(joined)
+
+    # As the variable of a function, the lines are split once and not again for every position.
+    return F.transform(F.array(_lines(text)), remaining)[0]
+
+
+def remove_repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
+    """Remove the later occurrences of every run of ``lines`` consecutive lines of ``min_chars`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``; all its columns are returned, plus ``removed_lines``, the
     positions of the removed lines (NULL if none). Documents are ordered by id (those without one
@@ -57,9 +82,8 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     with an empty text. Texts of fewer lines and missing texts stay as they are. Rows that repeat
     both id and text count as one document and stay alike.
     """
-    found = repeated_lines(docs, lines).select("doc.doc_id", "doc.hash", "covered")
+    found = repeated_lines(docs, lines, min_chars).select("doc.doc_id", "doc.hash", "covered")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_identity().alias("text_hash"))
     marked = rows.join(found, rows["id"].eqNullSafe(found["doc_id"]) & (rows["text_hash"] == found["hash"]), "left")
-    kept = F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("covered", k))
-    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("covered")))
     return marked.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"), F.col("covered").alias("removed_lines"))
