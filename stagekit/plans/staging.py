@@ -112,7 +112,7 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -135,9 +135,9 @@ def read_done(spark: SparkSession, valid_root: str, run_ts, table: str) -> dict
     stopped while logging) counts as not done.
     """
     path = log_path(valid_root, run_ts, table)
-    if not _fs_exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         return None
-    if not _fs_exists(spark, f"{valid_root.rstrip('/')}/{table}/{run_marker(run_ts)}"):
+    if not path_exists(spark, f"{valid_root.rstrip('/')}/{table}/{run_marker(run_ts)}"):
         return None  # never published, or replaced by another run since
     rows = spark.read.schema(_LOG_SCHEMA).json(path).collect()
     return rows[0].asDict() if rows else None

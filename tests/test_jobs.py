@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stagekit.plans import models, products, reports, returns, sales
+from stagekit.plans import models, products, refresh, reports, returns, sales
 from stagekit.plans.extracts import Extracts
 from stagekit.plans.staging import job_output, published_rows, read_done, record_done, run_job
 from stagekit.sinks.csv import publish_csv
@@ -47,6 +47,39 @@ def test_resume_after_a_stop_equals_one_clean_run(spark):
     assert again == expected
 
 
+def test_refresh_keeps_load_dates_and_marks_changes(spark):
+    line = "order_detail_code bigint, order_number bigint, ship_date date, product_number bigint, promotion_code int, quantity int, "
+    line += "unit_cost double, unit_price double, unit_sale_price double, modifydate timestamp_ntz"
+    nan, day = float("nan"), dt.date(2024, 5, 1)
+
+    def row(code, price, ship=day):
+        return (code, 7, ship, 1, None, 2, 1.0, 3.0, price, None)
+
+    march, april = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
+    earlier = [(*row(1, nan), "INTERNAL_DB", april, day), (*row(2, 5.0), "INTERNAL_DB", april, None), (*row(2, 6.0), "INTERNAL_DB", march, None), (*row(None, 5.0), "INTERNAL_DB", march, None)]
+    published = spark.createDataFrame(earlier, line + ", SOURCE_ID string, DataDate timestamp, UpdateDate date")
+    lines = spark.createDataFrame([row(1, nan), row(1, nan), row(2, 5.0), row(2, 9.0), row(3, 5.0), row(None, 5.0), row(None, 9.0), row(2, 5.0, None)], line)
+    run_ts = dt.datetime(2025, 1, 1, 6)
+    dated = refresh.dated_from_earlier(lines, published, run_ts)
+    found = sorted((str(r["order_detail_code"]), str(r["unit_sale_price"]), str(r["ship_date"]), r["DataDate"].date().isoformat(), str(r["UpdateDate"])) for r in dated.collect())
+    assert found == sorted([
+        ("1", "nan", "2024-05-01", "2024-04-01", "2024-05-01"), ("1", "nan", "2024-05-01", "2024-04-01", "2024-05-01"),
+        ("2", "5.0", "2024-05-01", "2024-04-01", "None"), ("2", "9.0", "2024-05-01", "2024-03-01", "2025-01-01"),
+        ("2", "5.0", "None", "2024-03-01", "2025-01-01"), ("3", "5.0", "2024-05-01", "2025-01-01", "None"),
+        ("None", "5.0", "2024-05-01", "2024-03-01", "None"), ("None", "9.0", "2024-05-01", "2025-01-01", "None"),
+    ])
+    again = refresh.dated_from_earlier(lines, dated, dt.datetime(2026, 1, 1))
+    assert sorted(rows_of_spark(again), key=repr) == sorted(rows_of_spark(dated), key=repr)
+
+
+def test_refresh_from_an_empty_zone_equals_staging_and_repeats(spark):
+    root, valid = extract_root("odd"), tempfile.mkdtemp() + "/valid"
+    first = sorted(rows_of_spark(refresh.refresh_order_details(spark, root, valid, sales.CATALOG_RUN_TS)), key=repr)
+    assert first == sorted(rows_of_spark(sales.stage_order_details(spark, root)), key=repr)
+    assert sorted(rows_of_spark(refresh.refresh_order_details(spark, root, valid, dt.datetime(2026, 1, 1))), key=repr) == first
+    assert len([f for f in os.listdir(f"{valid}/ORDER_DETAILS") if f.startswith("part-")]) == 1
+
+
 def test_each_valid_folder_is_one_file(spark):
     valid = tempfile.mkdtemp() + "/valid"
     sales.stage_all(spark, extract_root("sf0.001"), sales.CATALOG_RUN_TS, valid)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stagekit.plans import details, estimates, headers, inventory, lookups, products, published, reports, returns, sales, summaries
+from stagekit.plans import details, estimates, headers, inventory, lookups, products, published, references, reports, returns, sales, summaries
 from stagekit.streaming import details as streams
 from tests.conftest import assert_same_bag, duck, extract_root
 
@@ -25,6 +25,7 @@ CASES = [
     (details.quality_by_month, details.QUALITY_BY_MONTH_SQL),
     (details.hot_key_report, details.HOT_KEY_REPORT_SQL),
     (summaries.sales_by_country_month, summaries.SALES_BY_COUNTRY_MONTH_SQL),
+    (references.reference_discovery, references.REFERENCE_DISCOVERY_SQL),
     (headers.header_null_numbers, headers.HEADER_NULL_NUMBERS_SQL),
     (headers.header_all_null_rows, headers.HEADER_ALL_NULL_ROWS_SQL),
     (headers.header_duplicate_numbers, headers.HEADER_DUPLICATE_NUMBERS_SQL),
