@@ -12,8 +12,8 @@ from stagekit.plans.extracts import Extracts
 ANOMALY_SCORE = 3.5
 # Lines a product needs before its own statistics outweigh those of its product type.
 SHRINK_LINES = 20
-# Consistency factor turning a median absolute deviation into a standard deviation.
-MAD_TO_SD = 1.4826
+# The quartile range of a normal distribution in standard deviations.
+QUARTILE_RANGE_SD = 1.349
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -31,21 +31,8 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def _robust_stats(df: DataFrame, keys: list[str], values: list[str], prefix: str) -> DataFrame:
-    """Per key group and value column: non-null count, median and median absolute deviation.
-
-    All value columns share one pass for the medians and one for the deviations; both use
-    mergeable quantile sketches, so a hot group is summarised map-side.
-    """
-    med = df.groupBy(*keys).agg(
-        *[F.percentile_approx(v, 0.5, 10000).alias(f"{prefix}_{v}_med") for v in values],
-        *[F.count(v).alias(f"{prefix}_{v}_n") for v in values],
-    )
-    dev = _join_on_keys(df, med, keys, "inner").select(
-        *keys, *[F.abs(F.col(v) - F.col(f"{prefix}_{v}_med")).alias(f"__dev_{v}") for v in values]
-    )
-    mad = dev.groupBy(*keys).agg(*[F.percentile_approx(f"__dev_{v}", 0.5, 10000).alias(f"{prefix}_{v}_mad") for v in values])
-    return med.join(mad, keys)
+def _quartiles(value: str) -> Column:
+    return F.percentile_approx(value, [0.25, 0.5, 0.75], 10000)
 
 
 def _valid(c: str) -> Column:
@@ -55,46 +42,48 @@ def _valid(c: str) -> Column:
 def price_model(lines: DataFrame, product: DataFrame) -> DataFrame:
     """Fit the unit-price model on all lines with a valid price.
 
-    The main model is the product's markup: log(unit_price / unit_cost), whose median and
-    median absolute deviation are estimated per product; a line's expected price is its own
-    cost times the product's typical markup. Lines without a valid cost fall back to the
-    product's distribution of log unit price. Products with few lines borrow strength from
-    their product type, unknown products from all lines. The statistics are mergeable
-    sketches, so a hot product is summarised map-side; the joins of lines to per-product
-    statistics are salted, so a hot product is spread over several tasks.
+    The main model is the product's markup: log(unit_price / unit_cost), whose median and quartile
+    range are estimated per product; a line's expected price is its own cost times the product's
+    typical markup. Lines without a valid cost fall back to the product's distribution of log
+    unit price. Products with few lines borrow strength from the products of their type, those of
+    unknown type from each other. The lines are read once, into mergeable sketches per product, so a
+    hot product is summarised map-side; all else works on one row per product.
     Returns product_number with expected log markup and price and their robust scales.
     """
+    features = {"lp": F.ln("unit_price"), "lm": F.when(_valid("unit_cost"), F.ln("unit_price") - F.ln("unit_cost"))}
+    valid = lines.where(_valid("unit_price")).select("product_number", *[value.alias(v) for v, value in features.items()])
+    per_product = valid.groupBy("product_number").agg(
+        *[_quartiles(v).alias(f"p_{v}") for v in features], *[F.count(v).alias(f"n_{v}") for v in features]
+    )
     types = product.where(F.col("product_number").isNotNull()).groupBy("product_number").agg(F.min("product_type_code").alias("type_code"))
-    valid = lines.where(_valid("unit_price")).select(
-        "product_number",
-        F.ln("unit_price").alias("lp"),
-        F.when(_valid("unit_cost"), F.ln("unit_price") - F.ln("unit_cost")).alias("lm"),
+    typed = per_product.join(types, "product_number", "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
+    for v in features:
+        typed = typed.withColumns({f"mid_{v}": F.col(f"p_{v}")[1], f"range_{v}": F.col(f"p_{v}")[2] - F.col(f"p_{v}")[0]})
+    per_type = typed.groupBy("type_code").agg(
+        *[_quartiles(f"mid_{v}").alias(f"t_{v}") for v in features], *[F.percentile_approx(f"range_{v}", 0.5).alias(f"t_range_{v}") for v in features]
     )
-    typed = _join_on_keys(valid, types, ["product_number"], "left").withColumn("type_code", F.coalesce("type_code", F.lit(-1)))
-    features = ["lp", "lm"]
-    per_product = _robust_stats(typed, ["product_number", "type_code"], features, "p")
-    per_type = _robust_stats(typed, ["type_code"], features, "t")
     out = []
     for v in features:
-        w = F.col(f"p_{v}_n") / (F.col(f"p_{v}_n") + F.lit(SHRINK_LINES))
+        w = F.col(f"n_{v}") / (F.col(f"n_{v}") + F.lit(SHRINK_LINES))
+        of_type = F.greatest(F.col(f"t_{v}")[2] - F.col(f"t_{v}")[0], F.col(f"t_range_{v}"))
         out += [
-            (w * F.col(f"p_{v}_med") + (1 - w) * F.col(f"t_{v}_med")).alias(f"{v}_expected"),
-            F.greatest(w * F.col(f"p_{v}_mad") + (1 - w) * F.col(f"t_{v}_mad"), F.lit(0.01)).alias(f"{v}_scale"),
+            (w * F.coalesce(f"mid_{v}", F.lit(0.0)) + (1 - w) * F.col(f"t_{v}")[1]).alias(f"{v}_expected"),
+            F.greatest(w * F.coalesce(f"range_{v}", F.lit(0.0)) + (1 - w) * of_type, F.lit(0.02)).alias(f"{v}_scale"),
         ]
-    return per_product.join(per_type, "type_code").select("product_number", *out)
+    return typed.join(per_type, "type_code").select("product_number", *out)
 
 
 def score_prices(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Score each line: robust z-score of its price against its product's model.
 
     Lines with a valid unit cost are scored on their markup over that cost; the others on
-    their log price. Lines without a valid price get no score.
+    their log price. Lines without a valid price, or of a product that the model has not seen, get no score.
     """
     joined = _join_on_keys(lines, model, ["product_number"], "left")
     by_markup = _valid("unit_cost") & F.col("lm_expected").isNotNull()
     expected_log = F.when(by_markup, F.ln("unit_cost") + F.col("lm_expected")).otherwise(F.col("lp_expected"))
     scale = F.when(by_markup, F.col("lm_scale")).otherwise(F.col("lp_scale"))
-    score = F.when(_valid("unit_price"), F.abs(F.ln("unit_price") - expected_log) / (F.lit(MAD_TO_SD) * scale))
+    score = F.when(_valid("unit_price"), F.abs(F.ln("unit_price") - expected_log) / (scale / F.lit(QUARTILE_RANGE_SD)))
     return joined.select(
         "order_detail_code", "order_number", "product_number", "unit_price",
         F.exp(expected_log).alias("expected_unit_price"),
