@@ -101,10 +101,8 @@ def unit_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------------- name matching
 
-# Edit similarity (1 - edit distance / longer length) a name needs to be taken as a match.
-MATCH_THRESHOLD = 0.8
-# Trigram cosine a master name needs to be considered as a candidate for a query name.
-CANDIDATE_THRESHOLD = 0.3
+# Cosine of the learned trigram weights that a name needs to be taken as a match.
+MATCH_THRESHOLD = 0.55
 
 
 def _canonical(c: Column) -> Column:
@@ -128,23 +126,27 @@ def _vectors(names: DataFrame, idf: DataFrame) -> DataFrame:
     return weighted.join(norms, "name").select("name", "gram", (F.col("w") / F.col("norm")).alias("w"))
 
 
-def match_names(
-    queries: DataFrame, master: DataFrame, threshold: float = MATCH_THRESHOLD, candidate_threshold: float = CANDIDATE_THRESHOLD,
-    prefix_filter: bool = True,
-) -> DataFrame:
+def _prefix(vectors: DataFrame, name: str, threshold: float) -> DataFrame:
+    """The heaviest trigrams of each vector, up to where the rest alone cannot reach ``threshold``."""
+    rest = F.sum(F.col("w") * F.col("w")).over(
+        Window.partitionBy(name).orderBy(F.col("w").desc(), "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    return vectors.withColumn("rest", rest).where(F.col("rest") >= threshold * threshold - 1e-9).select(name, "gram")
+
+
+def match_names(queries: DataFrame, master: DataFrame, threshold: float = MATCH_THRESHOLD, prefix_filter: bool = True) -> DataFrame:
     """Best master name for each query name.
 
-    ``queries`` has ``name``; ``master`` has ``name``, ``code`` and ``raw`` (the name as
-    written). Candidates come from trigram vectors whose weights are learned from the master
-    names (rare trigrams weigh more than the common suffixes of company names), joined with
-    prefix filtering: a query's trigrams are taken by descending weight until the squared
-    weight left over is below ``candidate_threshold`` squared, and only that prefix is joined.
-    A pair sharing no prefix trigram has a cosine below ``candidate_threshold``, so no such
-    candidate is lost, and common trigrams never pair every name with every other. Candidates
-    are scored by edit similarity (``levenshtein`` over the longer length), which is what a
-    typo changes; the best is kept per query when it reaches ``threshold`` (ties: higher
-    cosine, then the smallest code). ``prefix_filter=False`` joins every trigram instead, which
-    finds the same candidates at a higher cost.
+    ``queries`` has ``name``; ``master`` has ``name``, ``code`` and ``raw`` (the name as written). Names
+    are compared by the cosine of trigram vectors whose weights are learned from the master names: rare
+    trigrams weigh more than the common endings of company names, and word order, added legal forms
+    and typing errors change little. The best name is kept per query when it reaches ``threshold``
+    (ties: the smallest code).
+
+    Candidates share a trigram among the heaviest of both names. All vectors order trigrams alike, so
+    two names without one have only trigrams in common behind the heavy part of one of them, whose
+    length is below ``threshold``: no match is lost, and common trigrams do not pair every name with
+    every other. ``prefix_filter=False`` joins every trigram instead, with the same result.
     Columns: name, code, master_name, similarity.
     """
     docs = master.select("name").where(F.col("name").isNotNull()).distinct()
@@ -153,35 +155,25 @@ def match_names(
     idf = doc_freq.select("gram", F.ln(F.lit(n_docs + 1.0) / F.col("df")).alias("idf")).where(F.col("idf") > 0)
 
     qv = _vectors(queries.select("name").where(F.col("name").isNotNull()).distinct(), idf)
-    mv = _vectors(docs, idf).select(F.col("name").alias("m_name"), "gram", F.col("w").alias("m_w"))
-
-    rest = F.sum(F.col("w") * F.col("w")).over(
-        Window.partitionBy("name").orderBy(F.col("w").desc(), "gram").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    prefix = qv.withColumn("__rest", rest).where(F.col("__rest") >= candidate_threshold * candidate_threshold) if prefix_filter else qv
-    prefix = prefix.select("name", "gram")
-    pairs = prefix.join(mv, "gram").select("name", "m_name").distinct()
+    mv = _vectors(docs, idf).withColumnRenamed("name", "m_name")
+    heavy, m_heavy = (_prefix(qv, "name", threshold), _prefix(mv, "m_name", threshold)) if prefix_filter else (qv, mv)
+    pairs = heavy.select("name", "gram").join(m_heavy.select("m_name", "gram"), "gram").select("name", "m_name").distinct()
     cosine = (
-        pairs.join(qv, "name").join(mv, ["m_name", "gram"])
-        .groupBy("name", "m_name").agg(F.sum(F.col("w") * F.col("m_w")).alias("cosine"))
-        .where(F.col("cosine") >= candidate_threshold - 1e-9)
-    )
-    edit = F.lit(1.0) - F.levenshtein("name", "m_name") / F.greatest(F.length("name"), F.length("m_name"))
-    scored = cosine.withColumn("similarity", edit).where(F.col("similarity") >= threshold - 1e-9)
-    coded = scored.join(master.select(F.col("name").alias("m_name"), "code", F.col("raw").alias("master_name")), "m_name")
-    best = coded.groupBy("name").agg(
-        F.max_by(F.struct("code", "master_name", "similarity"), F.struct("similarity", "cosine", -F.col("code"))).alias("b")
+        pairs.join(qv, "name").join(mv.withColumnRenamed("w", "m_w"), ["m_name", "gram"])
+        .groupBy("name", "m_name").agg(F.round(F.sum(F.col("w") * F.col("m_w")), 9).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    return best.select("name", "b.code", "b.master_name", F.col("b.similarity").cast("double").alias("similarity"))
+    coded = cosine.join(master.select(F.col("name").alias("m_name"), "code", F.col("raw").alias("master_name")), "m_name")
+    best = coded.groupBy("name").agg(F.max_by(F.struct("code", "master_name", "similarity"), F.struct("similarity", -F.col("code"))).alias("b"))
+    return best.select("name", "b.code", "b.master_name", "b.similarity")
 
 
 def retailer_name_matching(spark: SparkSession, root: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Match the retailer names written on order headers to retailer master rows.
 
-    Names are compared after case folding and blank normalisation; beyond that, candidates
-    found through trigram weights learned from the retailer master are scored by edit
-    similarity, which catches misspellings. One row per distinct header name: header_name, orders (header rows using it), retailer_code, retailer_name,
-    similarity, and match_type (``exact`` after normalisation, ``similar``, or NULL when no
+    Names are compared after case folding and blank normalisation; beyond that, by trigram weights
+    learned from the retailer master. One row per distinct header name: header_name, orders
+    (header rows using it), retailer_code, retailer_name, similarity, and match_type (``exact`` after normalisation, ``similar``, or NULL when no
     master name reaches the threshold).
     """
     x = Extracts(spark, root)

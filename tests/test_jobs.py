@@ -164,8 +164,8 @@ def test_name_matching_prefix_filter_loses_nothing(spark):
     master = spark.createDataFrame([(n, i, n) for i, n in enumerate(names)], "name string, code bigint, raw string")
     queries = spark.createDataFrame([(n,) for n in ["north peek", "peak", "nrth peak", "sooth peak"]], "name string")
     for cut in (0.3, 0.6):
-        filtered = sorted(map(tuple, models.match_names(queries, master, 0.0, cut).collect()))
-        full = sorted(map(tuple, models.match_names(queries, master, 0.0, cut, prefix_filter=False).collect()))
+        filtered = sorted(map(tuple, models.match_names(queries, master, cut).collect()))
+        full = sorted(map(tuple, models.match_names(queries, master, cut, prefix_filter=False).collect()))
         assert filtered == full and filtered
 
 
@@ -371,6 +371,26 @@ def test_price_model_recovers_injected_price_errors(spark):
     assert counts["false_alarms"] / counts["negatives"] < 0.05
 
 
+def test_price_model_agrees_with_reviewed_prices(spark):
+    x = Extracts(spark, extract_root("sf0.1"))
+    reviews = spark.read.parquet(f"{x.root}/price_reviews.parquet").where("is_error is not null")
+    lines = reviews.select(F.col("review_id").alias("order_detail_code"), F.col("is_error").cast("int").alias("order_number"), "product_number", "unit_cost", "unit_price")
+    flagged = models.score_prices(lines, models.price_model(x["order_details"], x["product"])).groupBy("order_number").agg(F.avg(F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("int")))
+    share = dict(map(tuple, flagged.collect()))
+    assert share[1] > 0.98 and share[0] < 0.01
+
+
+def test_name_matching_agrees_with_reviewed_names(spark):
+    retailer = spark.read.parquet(f"{extract_root('sf0.1')}/retailer.parquet").select("retailer_code", "retailer_name").distinct()
+    master = retailer.select(models._canonical(F.col("retailer_name")).alias("name"), F.col("retailer_code").alias("code"), F.col("retailer_name").alias("raw"))
+    reviews = spark.read.parquet(f"{extract_root('sf0.1')}/retailer_name_reviews.parquet").where("decided_on is not null")
+    written = reviews.join(retailer, "retailer_code", "left").select(models._canonical(F.col("written_name")).alias("name"), F.col("retailer_name").alias("truth"))
+    rows = written.join(models.match_names(written.select("name"), master), "name", "left").select("truth", "master_name").collect()
+    right = sum(r["truth"] is not None and r["truth"] == r["master_name"] for r in rows)
+    assert right / sum(r["truth"] is not None for r in rows) > 0.95
+    assert right / sum(r["master_name"] is not None for r in rows) > 0.95
+
+
 def test_name_matching_recovers_misspelt_retailers(spark):
     # Deliberately misspelt copies of the retailer names: one inner letter dropped.
     retailer = spark.read.parquet(f"{extract_root('sf0.1')}/retailer.parquet").where(F.length("retailer_name") >= 8)
