@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagekit.llm import chat, embeddings, urls
+from stagekit.llm.components import connected_components
 from tests.llm.test_documents import reachable
 
 RULES = [("com", "/", "allow"), ("shop.com", "/a/", "block"), ("eu.shop.com", "/a/b", "allow"), ("net", "", "block"), ("x.org", "/en/", "block"), ("x.org", "/en/", "allow")]
@@ -118,3 +119,25 @@ def test_embedding_links_equal_all_pairs(spark, window):
     for vec in (1, 2, 3, 4, 5, 6, 7):
         assert tuple(found[vec]) == (vec, 0, vec, True)
     assert not found[None]["kept"] and embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [2000, 20000])
+def test_isolated_embedding_pairs_are_found_at_any_size(spark, size):
+    rng = np.random.default_rng(size)
+    unit = rng.standard_normal((size, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.standard_normal((500, 64))
+    aside -= (aside * unit[:500]).sum(axis=1, keepdims=True) * unit[:500]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    unit[-500:] = 0.935 * unit[:500] + (1 - 0.935**2) ** 0.5 * aside
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(unit.tolist())], "vec_id bigint, embedding array<double>, label int")
+    assert embeddings.near_duplicate_vectors(table, 0.93).where("not kept").count() >= 0.99 * 500
+
+
+def test_one_pass_links_rows_across_partitions(spark):
+    rng = np.random.default_rng(6)
+    vectors = 1 + 0.05 * rng.standard_normal((300, 8))
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(vectors.tolist())], "node bigint, embedding array<double>, label int")
+    links = embeddings.sorted_passes(table, 8, passes=1, similarity=0.93, window=2, seed=7)
+    found = connected_components(links).collect()
+    assert len(found) == 300 and {r["component"] for r in found} == {0}
