@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stagekit.llm.storage import materialize, text_identity
 
-# Characters of a window below which its repetition is common wording, not a repeated passage.
+# Characters of a repeated run of lines below which it is common wording, not a passage.
 PASSAGE_CHARS = 80
 
 # A line ends behind a line break, or behind the punctuation of a sentence and the blank after it.
@@ -30,29 +30,28 @@ def _stripped(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\r\n"))
 
 
-def line_windows(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
+def line_windows(docs: DataFrame, lines: int = 3) -> DataFrame:
     """One row per window: ``doc`` (its id and text hash), first and last line, and the hash of its lines.
 
-    Blank lines are skipped; lines are compared without surrounding blanks. Windows whose lines have
-    fewer than ``min_chars`` characters together are left out.
+    Blank lines are skipped; lines are compared without surrounding blanks.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_identity().alias("hash"))
     numbered = F.transform(_lines("text"), lambda line, k: F.struct(k.alias("k"), _stripped(line).alias("line")))
-    filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["k"].alias("k"), F.xxhash64(x["line"]).alias("h"), F.length(x["line"]).alias("n")))
-    texts = docs.where(F.length("text") >= min_chars).select(identity.alias("doc"), filled.alias("lines"))
+    filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["k"].alias("k"), F.xxhash64(x["line"]).alias("h")))
+    texts = docs.where("text is not null").select(identity.alias("doc"), filled.alias("lines"))
     count = F.size("lines")
     starts = F.when(count >= lines, F.sequence(F.lit(1), count - (lines - 1)))
     window = F.transform(starts, lambda s: F.slice("lines", s, lines))
-    rows = texts.select("doc", F.explode(window).alias("w")).where(F.aggregate("w.n", F.lit(0), lambda a, n: a + n) >= min_chars)
+    rows = texts.select("doc", F.explode(window).alias("w"))
     return rows.select("doc", F.col("w")[0]["k"].alias("first_line"), F.col("w")[lines - 1]["k"].alias("last_line"), F.xxhash64("w.h").alias("window"))
 
 
-def repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
+def repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     """The positions covered by later occurrences of windows: ``doc`` and ``covered``.
 
     An occurrence that overlaps the first one in the same text is part of it, not a later one.
     """
-    windows = materialize(line_windows(docs, lines, min_chars), "windows")
+    windows = materialize(line_windows(docs, lines), "windows")
     first = windows.groupBy("window").agg(F.min(F.struct("doc", "first_line", "last_line")).alias("first"), F.count("*").alias("n"))
     first = first.where("n > 1").select("window", "first")
     later = (F.col("doc") > F.col("first.doc")) | (F.col("doc") == F.col("first.doc")) & (F.col("first_line") > F.col("first.last_line"))
@@ -61,6 +60,24 @@ def repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataF
     return found.select("doc", F.array_sort(F.array_distinct(covered)).alias("covered"))
 
 
+def _passages(text: Column, covered: Column, min_chars: int) -> Column:
+    """The positions ``covered`` that stand in unbroken runs of ``min_chars`` characters or more; NULL if none do."""
+
+    def long_enough(lines: Column) -> Column:
+        starts = F.array_except(covered, F.transform(covered, lambda k: k + 1))
+        ends = F.array_except(covered, F.transform(covered, lambda k: k - 1))
+        runs = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+        def chars(run: Column) -> Column:
+            inside = F.slice(lines, run["a"] + 1, run["b"] - run["a"] + 1)
+            return F.aggregate(inside, F.lit(0), lambda n, line: n + F.length(_stripped(line)))
+
+        return F.flatten(F.transform(F.filter(runs, lambda run: chars(run) >= min_chars), lambda run: F.sequence(run["a"], run["b"])))
+
+    found = F.transform(F.array(_lines(text)), long_enough)
+    return F.get(F.filter(found, lambda positions: F.size(positions) > 0), F.lit(0))
+
+
 def _without(text: Column, covered: Column) -> Column:
     """The text without the lines at the positions ``covered``, nor the line break before a removed end."""
 
@@ -74,7 +91,9 @@ def _without(text: Column, covered: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
-    """Remove the later occurrences of every run of ``lines`` consecutive lines of ``min_chars`` or more.
+    """Remove the later occurrences of every run of ``lines`` or more consecutive lines.
+
+    A run stays if all its repeated lines together have fewer than ``min_chars`` characters.
 
     ``docs`` needs ``doc_id`` and ``text``; all its columns are returned, plus ``removed_lines``, the
     positions of the removed lines (NULL if none). Documents are ordered by id (those without one
@@ -82,8 +101,10 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -
     with an empty text. Texts of fewer lines and missing texts stay as they are. Rows that repeat
     both id and text count as one document and stay alike.
     """
-    found = repeated_lines(docs, lines, min_chars).select("doc.doc_id", "doc.hash", "covered")
+    found = repeated_lines(docs, lines).select("doc.doc_id", "doc.hash", "covered")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_identity().alias("text_hash"))
     marked = rows.join(found, rows["id"].eqNullSafe(found["doc_id"]) & (rows["text_hash"] == found["hash"]), "left")
+    if min_chars:
+        marked = marked.select("row", F.when(F.col("covered").isNotNull(), _passages(F.col("row.text"), F.col("covered"), min_chars)).alias("covered"))
     text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("covered")))
     return marked.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"), F.col("covered").alias("removed_lines"))
