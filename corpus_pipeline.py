@@ -21,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of runs of three lines; ``n_chars`` follows the text."""
-    cleaned = lines.remove_repeated_lines(docs, min_chars=lines.PASSAGE_CHARS).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove later occurrences of repeated passages; ``n_chars`` follows the text."""
+    cleaned = lines.remove_repeated_lines(docs, min_chars=lines.PASSAGE_CHARS, ends=lines.PHRASES).withColumn("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(docs.columns)
 
 

@@ -17,26 +17,34 @@ from stagekit.llm.storage import materialize, text_identity
 # Characters of a repeated run of lines below which it is common wording, not a passage.
 PASSAGE_CHARS = 80
 
+# Characters of a repeated run that make it a passage even if it lies within fewer lines or sentences.
+LONG_RUN_CHARS = 200
+
 # A line ends behind a line break, or behind the punctuation of a sentence and the blank after it.
-_LINE_END = r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])"
+SENTENCES = r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])"
+
+# Lines end also at clause marks and behind words with certain last characters, about every third to
+# fifth word. These ends depend on the words alone, so a passage is split alike wherever it stands,
+# even if it starts or ends within a sentence.
+PHRASES = r"(?<=[\n。！？、，；：])|(?<=[ \t])(?<=[.!?,;:|05adltADLTаитАИТαςنةהתेी는을에다].)"
 
 
-def _lines(text: str | Column) -> Column:
+def _lines(text: str | Column, ends: str) -> Column:
     """The lines of a text, each with the line break or blank that ends it."""
-    return F.split(text, _LINE_END, -1)
+    return F.split(text, ends, -1)
 
 
 def _stripped(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\r\n"))
 
 
-def line_windows(docs: DataFrame, lines: int = 3) -> DataFrame:
+def line_windows(docs: DataFrame, lines: int = 3, ends: str = SENTENCES) -> DataFrame:
     """One row per window: ``doc`` (its id and text hash), first and last line, and the hash of its lines.
 
     Blank lines are skipped; lines are compared without surrounding blanks.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_identity().alias("hash"))
-    numbered = F.transform(_lines("text"), lambda line, k: F.struct(k.alias("k"), _stripped(line).alias("line")))
+    numbered = F.transform(_lines("text", ends), lambda line, k: F.struct(k.alias("k"), _stripped(line).alias("line")))
     filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["k"].alias("k"), F.xxhash64(x["line"]).alias("h")))
     texts = docs.where("text is not null").select(identity.alias("doc"), filled.alias("lines"))
     count = F.size("lines")
@@ -46,39 +54,46 @@ def line_windows(docs: DataFrame, lines: int = 3) -> DataFrame:
     return rows.select("doc", F.col("w")[0]["k"].alias("first_line"), F.col("w")[lines - 1]["k"].alias("last_line"), F.xxhash64("w.h").alias("window"))
 
 
-def repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, lines: int = 3, ends: str = SENTENCES) -> DataFrame:
     """The positions covered by later occurrences of windows: ``doc`` and ``covered``.
 
     An occurrence that overlaps the first one in the same text is part of it, not a later one.
     """
-    windows = materialize(line_windows(docs, lines), "windows")
-    first = windows.groupBy("window").agg(F.min(F.struct("doc", "first_line", "last_line")).alias("first"), F.count("*").alias("n"))
-    first = first.where("n > 1").select("window", "first")
+    every = materialize(line_windows(docs, lines, ends), "windows")
+    # Most windows occur once; counting them by their hash alone keeps their positions out of the shuffle.
+    repeated = materialize(every.groupBy("window").count().where("count > 1").select("window"), "repeated")
+    windows = materialize(every.join(repeated, "window"), "repeated-windows")
+    first = windows.groupBy("window").agg(F.min(F.struct("doc", "first_line", "last_line")).alias("first"))
     later = (F.col("doc") > F.col("first.doc")) | (F.col("doc") == F.col("first.doc")) & (F.col("first_line") > F.col("first.last_line"))
     found = windows.join(first, "window").where(later).groupBy("doc").agg(F.collect_set(F.struct("first_line", "last_line")).alias("spans"))
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["first_line"], s["last_line"])))
     return found.select("doc", F.array_sort(F.array_distinct(covered)).alias("covered"))
 
 
-def _passages(text: Column, covered: Column, min_chars: int) -> Column:
-    """The positions ``covered`` that stand in unbroken runs of ``min_chars`` characters or more; NULL if none do."""
+def _passages(text: Column, covered: Column, lines: int, min_chars: int, ends: str) -> Column:
+    """The positions ``covered`` whose unbroken run is a passage; NULL if none is.
+
+    A passage has ``min_chars`` characters or more, and touches ``lines`` lines or sentences or is a long run.
+    """
 
-    def long_enough(lines: Column) -> Column:
+    def in_passages(parts: Column) -> Column:
         starts = F.array_except(covered, F.transform(covered, lambda k: k + 1))
         ends = F.array_except(covered, F.transform(covered, lambda k: k - 1))
         runs = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
-        def chars(run: Column) -> Column:
-            inside = F.slice(lines, run["a"] + 1, run["b"] - run["a"] + 1)
-            return F.aggregate(inside, F.lit(0), lambda n, line: n + F.length(_stripped(line)))
+        def is_passage(run: Column) -> Column:
+            inside = F.slice(parts, run["a"] + 1, run["b"] - run["a"] + 1)
+            chars = F.aggregate(inside, F.lit(0), lambda n, part: n + F.length(_stripped(part)))
+            touched = F.filter(_lines(F.array_join(inside, ""), SENTENCES), lambda line: _stripped(line) != "")
+            return (chars >= min_chars) & ((chars >= LONG_RUN_CHARS) | (F.size(touched) >= lines))
 
-        return F.flatten(F.transform(F.filter(runs, lambda run: chars(run) >= min_chars), lambda run: F.sequence(run["a"], run["b"])))
+        return F.flatten(F.transform(F.filter(runs, is_passage), lambda run: F.sequence(run["a"], run["b"])))
 
-    found = F.transform(F.array(_lines(text)), long_enough)
+    found = F.transform(F.array(_lines(text, ends)), in_passages)
     return F.get(F.filter(found, lambda positions: F.size(positions) > 0), F.lit(0))
 
 
-def _without(text: Column, covered: Column) -> Column:
+def _without(text: Column, covered: Column, ends: str) -> Column:
     """The text without the lines at the positions ``covered``, nor the line break before a removed end."""
 
     def remaining(lines: Column) -> Column:
@@ -87,13 +102,14 @@ def _without(text: Column, covered: Column) -> Column:
         return F.when(F.array_max(covered) == F.size(lines) - 1, F.regexp_replace(joined, r"\n\z", "")).otherwise(joined)
 
     # As the variable of a function, the lines are split once and not again for every position.
-    return F.transform(F.array(_lines(text)), remaining)[0]
+    return F.transform(F.array(_lines(text, ends)), remaining)[0]
 
 
-def remove_repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0, ends: str = SENTENCES) -> DataFrame:
     """Remove the later occurrences of every run of ``lines`` or more consecutive lines.
 
-    A run stays if all its repeated lines together have fewer than ``min_chars`` characters.
+    A run stays if all its repeated lines together have fewer than ``min_chars`` characters. ``ends`` tells
+    where lines end; with ``PHRASES``, passages that hold few whole sentences are found too.
 
     ``docs`` needs ``doc_id`` and ``text``; all its columns are returned, plus ``removed_lines``, the
     positions of the removed lines (NULL if none). Documents are ordered by id (those without one
@@ -101,10 +117,10 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3, min_chars: int = 0) -
     with an empty text. Texts of fewer lines and missing texts stay as they are. Rows that repeat
     both id and text count as one document and stay alike.
     """
-    found = repeated_lines(docs, lines).select("doc.doc_id", "doc.hash", "covered")
+    found = repeated_lines(docs, lines, ends).select("doc.doc_id", "doc.hash", "covered")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_identity().alias("text_hash"))
     marked = rows.join(found, rows["id"].eqNullSafe(found["doc_id"]) & (rows["text_hash"] == found["hash"]), "left")
-    if min_chars:
-        marked = marked.select("row", F.when(F.col("covered").isNotNull(), _passages(F.col("row.text"), F.col("covered"), min_chars)).alias("covered"))
-    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("covered")))
+    passages = _passages(F.col("row.text"), F.col("covered"), lines, min_chars, ends)
+    marked = marked.select("row", F.when(F.col("covered").isNotNull(), passages).alias("covered"))
+    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("covered"), ends))
     return marked.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"), F.col("covered").alias("removed_lines"))

@@ -58,8 +58,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the passages of three or more lines that repeat an earlier one."""
-    cleaned = lines.remove_repeated_lines(read_extract(spark, root, "documents"), min_chars=lines.PASSAGE_CHARS)
+    """Every document without the passages that repeat an earlier one."""
+    cleaned = lines.remove_repeated_lines(read_extract(spark, root, "documents"), min_chars=lines.PASSAGE_CHARS, ends=lines.PHRASES)
     return cleaned.select("doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
 
 
