@@ -6,10 +6,12 @@ Each function takes the session and the folder that holds the tables ``documents
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagekit.llm import chat, decontamination, embeddings, language, lines, mixing, secrets, simhash, toxicity, urls
+from stagekit.llm import audit, chat, clusters, decontamination, embeddings, language, lines, mixing, secrets, simhash, toxicity, urls
 from stagekit.sources.tables import read_extract
 
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"))
@@ -82,6 +84,29 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_extract(spark, root, "embeddings"), similarity=0.93)
 
 
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Count per language what five quality filters remove in each of their 120 orders, and what good and toxic texts they cost."""
+    docs, labels = read_extract(spark, root, "documents"), read_extract(spark, root, "labels")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")).alias("text_key"),
+        *(failed.alias(name) for name, failed in audit.text_failures(F.col("text")).items()),
+    )
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = audit.with_copy_flag(rows, "E").join(marks, "doc_id", "left")
+    return audit.audit_filters(marked.fillna(False, ["good", "toxic"]), "ABCDE", ["good", "toxic"])
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Assign every embedding of 64 components to one of eight centroids, with the inertia of its cluster and of all."""
+    assigned, centroids = clusters.cluster_vectors(read_extract(spark, root, "embeddings"), clusters=8, rounds=10)
+    whole = F.sum(F.col("distance").cast("decimal(38, 0)"))
+    inertia = {k: int(total) for k, total in assigned.groupBy("cluster").agg(whole).collect()}  # one row per centroid
+    digests = [(k, min(inertia.get(k, 0), clusters.LONGEST), min(sum(inertia.values()), clusters.LONGEST), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids)]
+    known = spark.createDataFrame(digests, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Locate credentials in every document, by pattern and by learned format."""
     docs = read_extract(spark, root, "documents")
