@@ -36,7 +36,7 @@ def walsh_hadamard(rows: np.ndarray) -> np.ndarray:
     count, size = rows.shape
     step = 1
     while step < size:
-        pairs = rows.reshape(count, -1, 2, step)
+        pairs = rows.reshape(count, size // (2 * step), 2, step)
         rows = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2).reshape(count, size)
         step *= 2
     return rows[:, _sign_change_order(size)]

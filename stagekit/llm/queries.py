@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagekit.llm import audit, chat, clusters, decontamination, embeddings, language, lines, mixing, secrets, simhash, toxicity, urls
+from stagekit.llm import audit, chat, clusters, decontamination, embeddings, language, lines, mixing, personal, secrets, simhash, toxicity, urls
 from stagekit.sources.tables import read_extract
 
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"))
@@ -107,19 +107,28 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     return assigned.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
+def _count_kind(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def _listed(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Locate credentials in every document, by pattern and by learned format."""
     docs = read_extract(spark, root, "documents")
     found = docs.select("doc_id", secrets.secrets_column(secrets.learn_formats(docs)).alias("spans"))
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
-
-    def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
     known = F.filter("spans", lambda s: s["kind"] != "format")
     return found.select(
-        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
-        F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"),
+        "doc_id", *map(_count_kind, ("assign", "access", "hex")), F.sha2(_listed(known), 256).alias("base_sha256"), _listed("spans").alias("spans")
     )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Locate personal data in every document, by pattern and by a classifier trained on the votes of weak labelers."""
+    docs = read_extract(spark, root, "documents")
+    found = docs.select("doc_id", personal.personal_data_column(personal.learn_spans(docs)).alias("spans"))
+    fixed = personal.KINDS[: personal.FIXED]
+    known = F.filter("spans", lambda s: s["kind"].isin(*fixed))
+    return found.select("doc_id", *map(_count_kind, fixed), F.sha2(_listed(known), 256).alias("base_sha256"), _listed("spans").alias("spans"))
