@@ -223,8 +223,11 @@ def learn_spans(docs: DataFrame, examples: int = 200) -> dict[str, float]:
     if not counts:
         return {}
     _, personal = estimate_reliability([r["votes"] for r in counts], np.array([r["spans"] for r in counts], float))
-    order = F.row_number().over(Window.partitionBy("votes").orderBy("pick"))
-    chosen = found.where("pick is not null").dropDuplicates(["votes", "pick"]).withColumn("k", order).where(F.col("k") <= examples)
+    chosen = found.where("pick is not null").dropDuplicates(["votes", "pick"])
+    # A frequent pattern has examples from every task, so they are thinned out in parts first.
+    for keys in (["votes", F.col("pick") % 64], ["votes"]):
+        order = F.row_number().over(Window.partitionBy(*keys).orderBy("pick"))
+        chosen = chosen.withColumn("k", order).where(F.col("k") <= examples)
     rows = chosen.orderBy("votes", "pick").select("votes", "terms").collect()
     probability = {r["votes"]: float(p) for r, p in zip(counts, personal)}
     return fit_classifier([(r["terms"], probability[r["votes"]]) for r in rows])
