@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stagekit.sources.csv import holds_text
+
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 PUBLISH_WRITE_OPTIONS = {
@@ -30,7 +32,6 @@ PUBLISH_WRITE_OPTIONS = {
 PUBLISH_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -41,7 +42,7 @@ PUBLISH_READ_OPTIONS = {
 }
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop path of ``path`` and the file system that holds it."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,17 +50,18 @@ def _file_system(spark: SparkSession, path: str):
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, so that different spellings of one place are equal."""
-    hadoop, files = _file_system(spark, path)
+    hadoop, files = file_system(spark, path)
     return files.makeQualified(hadoop).toString()
 
 
 def publish_csv(df: DataFrame, path: str, single_file: bool = False, marker: str | None = None) -> int:
     """Write ``df`` as CSV with header and put it in the place of the folder ``path``.
 
-    The new folder is written whole beside the old one and takes its place by renaming, so a
-    failed write leaves the old folder as it was. The replaced folder is kept under
-    ``_replaced`` beside it. ``marker`` names an empty file in the new folder whose presence tells
-    which run wrote it; readers ignore it. ``single_file`` compacts the output into one
+    The new folder is written whole beside the old one, under ``_incoming``. Then the old one is moved
+    to ``_replaced`` and the new one takes its place. A failed write leaves the old folder as it was,
+    and a run stopped between the two moves is completed by the next :func:`read_published`,
+    :func:`publication_exists` or ``publish_csv`` of the folder. ``marker`` names an empty file in the new
+    folder whose presence tells which run wrote it; readers ignore it. ``single_file`` compacts the output into one
     part file with a final single-partition exchange; everything upstream still runs in
     parallel (``repartition(1)``, unlike ``coalesce(1)``, does not pull the upstream work into
     one task). Without it every task writes its own part file.
@@ -68,23 +70,66 @@ def publish_csv(df: DataFrame, path: str, single_file: bool = False, marker: str
     """
     spark, name = df.sparkSession, f"{path.rstrip('/').rpartition('/')[2]}-{uuid4().hex[:12]}"
     parent = path.rstrip("/").rpartition("/")[0]
-    written = f"{parent}/_incoming/{name}"
-    count = _write_counted(df.repartition(1) if single_file else df, written, "errorifexists")
+    written, replaced = f"{parent}/_incoming/{name}", f"{parent}/_replaced/{name}"
+    count = write_counted(df.repartition(1) if single_file else df, written, "errorifexists")
     if marker:
-        file, files = _file_system(spark, f"{written}/{marker}")
+        file, files = file_system(spark, f"{written}/{marker}")
         files.create(file).close()
-    new, files = _file_system(spark, written)
-    target, replaced = _file_system(spark, path)[0], _file_system(spark, f"{parent}/_replaced/{name}")[0]
-    if files.exists(target):
-        files.mkdirs(replaced.getParent())
-        if not files.rename(target, replaced):
-            raise OSError(f"cannot move {path} aside")
-    if not files.rename(new, target):
-        raise OSError(f"cannot move {written} to {path}")
+    earlier = publication_exists(spark, path)
+    if earlier:
+        _move(spark, path, replaced)
+    try:
+        _move(spark, written, path)
+    except OSError:
+        if not publication_exists(spark, path):  # a reader may have completed the publication
+            if earlier:
+                _move(spark, replaced, path)
+            raise
     return count
 
 
-def _write_counted(df: DataFrame, path: str, mode: str) -> int:
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    old, files = file_system(spark, source)
+    new = file_system(spark, target)[0]
+    files.mkdirs(new.getParent())
+    # Moving a folder onto an existing one would put it inside that one.
+    if files.exists(new) or not files.exists(old) or not files.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def publication_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` is published, after completing a publication that was stopped half-way.
+
+    Such a one has moved the old folder aside but not yet put the new one, which is complete, in its place.
+    """
+    target, files = file_system(spark, path)
+    if files.exists(target):
+        return True
+    parent, _, folder = path.rstrip("/").rpartition("/")
+    replaced = file_system(spark, f"{parent}/_replaced")[0]
+    names = [s.getPath().getName() for s in files.listStatus(replaced)] if files.exists(replaced) else []
+    for name in names:
+        incoming = f"{parent}/_incoming/{name}"
+        if name.rpartition("-")[0] == folder and files.exists(file_system(spark, incoming)[0]):
+            try:
+                _move(spark, incoming, path)
+            except OSError:
+                break  # another reader or the publisher itself was faster
+    return files.exists(target)
+
+
+def replaced_copies(spark: SparkSession, path: str, keep: int = 0) -> list[str]:
+    """The replaced folders of ``path``, latest first, without the latest ``keep``: what may be deleted to free space.
+
+    Nothing is deleted here, because earlier runs made these folders.
+    """
+    parent, _, folder = path.rstrip("/").rpartition("/")
+    replaced, files = file_system(spark, f"{parent}/_replaced")
+    found = [s for s in files.listStatus(replaced) if s.getPath().getName().rpartition("-")[0] == folder] if files.exists(replaced) else []
+    return [s.getPath().toString() for s in sorted(found, key=lambda s: -s.getModificationTime())][keep:]
+
+
+def write_counted(df: DataFrame, path: str, mode: str) -> int:
     """Write ``df`` as CSV and return its row count, observed by the writing tasks.
 
     The observation sits directly under the write, in the job's result stage, where Spark
@@ -96,8 +141,14 @@ def _write_counted(df: DataFrame, path: str, mode: str) -> int:
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`publish_csv` back with its declared schema."""
-    return spark.read.schema(schema).options(**PUBLISH_READ_OPTIONS).csv(path)
+    """Read a folder written by :func:`publish_csv` back with its declared schema.
+
+    Many tasks share one large file if no column but the source label holds text, since only text has
+    line breaks within a record.
+    """
+    publication_exists(spark, path)
+    lines = {"multiLine": holds_text(schema, besides=("SOURCE_ID",))}
+    return spark.read.schema(schema).options(**PUBLISH_READ_OPTIONS | lines).csv(path)
 
 
 def csv_ready(df: DataFrame, separator: str = ";") -> DataFrame:
@@ -115,4 +166,4 @@ def write_rejects(df: DataFrame, path: str) -> int:
 
     Returns the number of rows written.
     """
-    return _write_counted(csv_ready(df), path, "errorifexists")
+    return write_counted(csv_ready(df), path, "errorifexists")

@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagekit.operators.lookups import checked_broadcast
-
-
 # Fields may hold separators, line breaks and doubled quotes between quotes; blanks belong to the text.
 DELIMITED = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def holds_text(schema: T.StructType, besides: tuple[str, ...] = ()) -> bool:
+    """Whether a column other than those in ``besides`` may hold any text, line breaks included.
+
+    Files without such columns have one record per line, so that many tasks can share one file.
+    """
+    plain = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    return any(not isinstance(f.dataType, plain) and f.name not in besides for f in schema.fields)
+
+
 def csv_scan_dir(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every comma-separated file under ``path`` with a header line.
 
     Without a schema the types are inferred, which costs an extra pass over the files. With a
     declared schema nothing is inferred and a header that does not match it raises an error
-    instead of silently binding columns by position.
+    instead of silently binding columns by position. If it declares no text, large files are split
+    among tasks; otherwise a field may hold line breaks and each file is read by one task.
     """
     reader = spark.read.options(**DELIMITED)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        reader = reader.schema(schema).option("enforceSchema", False).option("multiLine", holds_text(schema))
     return reader.csv(path)
 
 
@@ -52,35 +62,52 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, separat
     return raw.select(F.col("_metadata.file_name").alias("source_file"), *(v.alias(n) for n, v in values.items()), unreadable.alias("unreadable"))
 
 
-#: Columns beyond the expected ones that a drifted file may have.
-UNEXPECTED_COLUMNS = 64
+def read_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The first record of every file under ``folder``, by the file's path; files without content are left out.
 
-
-def read_by_header(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    Only the beginning of each file is read, on the driver; there is one such record per extract.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_record(path) -> list[str] | None:
+        stream = path.getFileSystem(conf).open(path)
+        codec = codecs.getCodec(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            lines = (line.lstrip("\ufeff") + "\n" for line in iter(reader.readLine, None))
+            return next((record for record in csv.reader(lines) if record), None)
+        finally:
+            reader.close()
+
+    # Hadoop's paths are in plain text, while Spark lists files as encoded addresses.
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in spark.read.text(folder).inputFiles()]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return {path.toString(): names for path, names in zip(paths, pool.map(first_record, paths)) if names}
+
+
+def read_by_header(spark: SparkSession, folder: str, schema: T.StructType, name_missing: bool = False) -> DataFrame:
     """Read CSV files whose columns differ in order or number, binding each column by its header name.
 
-    One scan reads every file as untyped text with its file name. Each file's header line is
-    recognised as a row holding at least half of the expected column names (case and surrounding
-    blanks ignored), wherever and however often it occurs; the file's first such row in
-    alphabetical order gives the positions of its columns. A column that the header lacks is NULL.
-    Adds ``source_file`` and ``drifted`` (true unless the header is exactly the schema's names in
-    order; a file without any header counts as drifted). Values that do not fit a column's type
-    become NULL rather than stopping the job.
+    Each file's first record names its columns, in any case and with any surrounding blanks; of equal names
+    the first counts. All other records are data. Files with equal headers are read together. A
+    column that the header lacks is NULL, and columns beyond the schema are ignored. Adds ``source_file`` and ``drifted`` (true unless the
+    header is exactly the schema's names in order) and, with ``name_missing``, ``missing``: the columns that
+    the file lacks. Values that do not fit a column's type become NULL rather than stopping the job.
     """
-    names = [f.name for f in schema.fields]
-    raw_cols = [f"_c{i}" for i in range(len(names) + UNEXPECTED_COLUMNS)]
-    raw_schema = T.StructType([T.StructField(c, T.StringType()) for c in raw_cols])
-    raw = (
-        spark.read.schema(raw_schema).options(**DELIMITED).option("header", False).csv(folder)
-        .select(F.array(*raw_cols).alias("vals"), F.col("_metadata.file_name").alias("source_file"))
-    )
-    expected = F.array(*[F.lit(n.lower()) for n in names])
-    trimmed = F.transform("vals", lambda v: F.lower(F.trim(v)))
-    is_header = F.size(F.array_intersect(trimmed, expected)) * 2 >= len(names)
-    headers = raw.where(is_header).groupBy("source_file").agg(F.min(trimmed).alias("header"))
-    # One header row per file: broadcasting it keeps each file's rows where they were read,
-    # instead of shuffling a whole file to the one task that owns its name.
-    joined = raw.where(~is_header).join(checked_broadcast(headers), "source_file", "left")
-    picked = [F.get("vals", F.array_position("header", n.lower()).cast("int") - 1).try_cast(f.dataType).alias(n) for n, f in zip(names, schema.fields)]
-    drifted = F.coalesce(F.array_compact("header") != expected, F.lit(True))
-    return joined.select(*picked, "source_file", drifted.alias("drifted"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in read_headers(spark, folder).items():
+        groups.setdefault(tuple(name.strip().lower() for name in header), []).append(path)
+    expected = tuple(f.name.lower() for f in schema.fields)
+    flags = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("drifted", T.BooleanType()), T.StructField("missing", T.ArrayType(T.StringType()))])
+    rows = spark.createDataFrame([], T.StructType(schema.fields + flags.fields))
+    for header, paths in groups.items():
+        raw = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(len(header))])
+        columns = [
+            (F.col(f"c{header.index(name)}").try_cast(f.dataType) if name in header else F.lit(None).cast(f.dataType)).alias(f.name)
+            for name, f in zip(expected, schema.fields)
+        ]
+        missing = F.array(*(F.lit(f.name) for name, f in zip(expected, schema.fields) if name not in header)).cast("array<string>")
+        part = spark.read.schema(raw).options(**DELIMITED).csv(paths)
+        rows = rows.unionByName(part.select(*columns, F.col("_metadata.file_name").alias("source_file"), F.lit(header != expected).alias("drifted"), missing.alias("missing")))
+    return rows if name_missing else rows.drop("missing")

@@ -331,7 +331,7 @@ def test_drifting_headers_lose_and_double_no_rows(spark, tmp_path):
 
     files = {
         "plain": "a,b\n1,x\n2,y\n", "swapped": "b,A \nx,1\ny,2\n", "front": "n,a,b\n9,1,x\n8,2,y\n", "end": "a,b,c\n1,x,9\n2,y,9\n",
-        "repeated": "a,b\n1,x\na,b\n2,y\n", "renamed": "a,bee\n1,x\n2,y\n",
+        "twice": "a,b,a\n1,x,9\n2,y,9\n", "renamed": "a,bee\n1,x\n2,y\n",
     }
     for name, text in files.items():
         (tmp_path / f"{name}.csv").write_text(text)
@@ -339,4 +339,4 @@ def test_drifting_headers_lose_and_double_no_rows(spark, tmp_path):
     for name in files:
         rows = sorted(tuple(r)[:2] for r in found if r["source_file"] == f"{name}.csv")
         assert rows == ([(1, None), (2, None)] if name == "renamed" else [(1, "x"), (2, "y")])
-        assert {r["drifted"] for r in found if r["source_file"] == f"{name}.csv"} == {name not in ("plain", "repeated")}
+        assert {r["drifted"] for r in found if r["source_file"] == f"{name}.csv"} == {name != "plain"}
