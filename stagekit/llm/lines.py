@@ -123,18 +123,22 @@ def _is_passage(parts: Column, first: Column, last: Column, lines: int, min_char
     """Whether the repeated parts from ``first`` to ``last`` are a passage.
 
     They are if they hold ``lines`` whole lines, or have ``min_chars`` characters or more and touch as many
-    sentences or are a long run.
+    sentences or are a long run. Most runs are short and within a line, so that is looked at first.
     """
-    inside = F.slice(parts, first + 1, last - first + 1)
-    chars = F.aggregate(inside, F.lit(0), lambda n, part: n + F.length(_stripped(part)))
-    text = F.array_join(inside, "")
-    touched = F.filter(F.split(text, SENTENCES.between()), lambda line: _stripped(line) != "")
-    starts = (first == 0) | F.get(parts, first - 1).endswith("\n")
-    ends = (last == F.size(parts) - 1) | text.endswith("\n")
-    # Cut off the part of a line at either side.
-    whole = F.regexp_replace(F.when(starts, text).otherwise(F.regexp_replace(text, r"\A[^\n]*", "")), r"[^\n]*\z", F.when(ends, "$0").otherwise(""))
-    filled = F.filter(F.split(whole, "\n"), lambda line: _stripped(line) != "")
-    return (F.size(filled) >= lines) | (chars >= min_chars) & ((chars >= LONG_RUN_CHARS) | (F.size(touched) >= lines))
+
+    def filled(text: Column, ends: str) -> Column:
+        return F.size(F.filter(F.split(text, ends), lambda line: _stripped(line) != ""))
+
+    def judge(text: Column) -> Column:
+        chars = F.aggregate(F.slice(parts, first + 1, last - first + 1), F.lit(0), lambda n, part: n + F.length(_stripped(part)))
+        long = (F.length(text) >= min_chars) & (chars >= min_chars) & ((chars >= LONG_RUN_CHARS) | (filled(text, SENTENCES.between()) >= lines))
+        starts = (first == 0) | F.get(parts, first - 1).endswith("\n")
+        ends = (last == F.size(parts) - 1) | text.endswith("\n")
+        # Without the part of a line at either side.
+        whole = F.regexp_replace(F.when(starts, text).otherwise(F.regexp_replace(text, r"\A[^\n]*", "")), r"[^\n]*\z", F.when(ends, "$0").otherwise(""))
+        return long | (F.size(F.split(text, "\n")) >= lines) & (filled(whole, "\n") >= lines)
+
+    return F.transform(F.array(F.array_join(F.slice(parts, first + 1, last - first + 1), "")), judge)[0]
 
 
 def _cleaned(text: Column, runs: Column, lines: int, min_chars: int, ends: Ends) -> Column:
