@@ -172,7 +172,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     in order and joined without a gap, are the whole conversation.
 
     Turns are ordered by number, then role and text. Turns without a number, or with a negative
-    one, come first. A turn repeated exactly counts once. A missing text is empty; missing and
+    one, come first. Rows equal in number, role and text are one turn; equal turns without a number are
+    all kept. A missing text is empty; missing and
     unknown roles are given whichever role costs least. Turns without a conversation are rendered
     each as one of their own. ``<|`` inside a text gets a space, so texts cannot forge turns.
     """
@@ -184,7 +185,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.when(numbered, F.expr(f"turn div {TURNS_PER_PART}") + UNNUMBERED_PARTS).otherwise(order).alias("part"),
         F.struct(F.when(numbered, F.col("turn")).alias("turn"), role.alias("role"), "text").alias("said"),
     )
-    parts = rows.groupBy("conv", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
+    numbers = F.col("said.turn").isNotNull()
+    said = F.concat(F.collect_set(F.when(numbers, F.col("said"))), F.collect_list(F.when(~numbers, F.col("said"))))
+    parts = rows.groupBy("conv", "part").agg(F.sort_array(said).alias("said"))
     cuts = _cut_states(parts.select("conv", "part", F.pandas_udf(_sum_up_roles, "array<double>")("said.role").alias("costs")))
     render = F.pandas_udf(_render, "text string, cost int, merged int, relabelled int, inserted int")
     repaired = parts.join(cuts, ["conv", "part"]).withColumn("out", render("said.role", "said.text", "entry", "leave", "last"))

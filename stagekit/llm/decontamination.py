@@ -31,21 +31,29 @@ SHINGLE_WORDS = 5
 SHORTEST_STEP = 64
 
 _SPACED = bytes(32 if i < 33 or chr(i) in string.punctuation else i for i in range(256))
+#: Characters of Thai, Lao, Burmese, Khmer, Chinese and Japanese, which put no blanks between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+_WIDE_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_SPACED).split()
+    """Lower-case words without ASCII punctuation; each character of a script without blanks is a word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", text))
+    return text.encode("utf-8", "replace").translate(_SPACED).split()
 
 
-def question_and_answer(text: str | None) -> tuple[str, str]:
+def question_and_answer(text: Column) -> tuple[Column, Column]:
     """Split an item given as one text: its last sentence is the answer, what stands before it the question."""
-    sentences = re.split(r"(?<=[.!?])\s+", (text or "").strip())
-    return ("\n".join(sentences[:-1]), sentences[-1]) if len(sentences) > 1 else (sentences[0], "")
+    last = r"(?s)\A(.*[.!?])\s+(\S.*)\z"
+    trimmed = F.regexp_replace(text, r"\s+\z", "")
+    question = F.when(trimmed.rlike(last), F.regexp_extract(trimmed, last, 1)).otherwise(text)
+    return question.alias("question"), F.regexp_extract(trimmed, last, 2).alias("answer")
 
 
-def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    return set(zip(*(words[k:] for k in range(SHINGLE_WORDS))))
+def _shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
+    return set(zip(*(words[k:] for k in range(size))))
 
 
 class ItemIndex:
@@ -97,19 +105,21 @@ class ItemIndex:
         """Items found in a text: id to score, question overlap, answer overlap and the passage's first word."""
         terms = np.fromiter(map(self.words.get, words, [-1] * len(words)), np.int64, len(words))
         found: dict[int, tuple[float, float, float, int]] = {}
-        passage, at = frozenset(), -1
+        passage, at, shingles = frozenset(), -1, {}
         for p, block in self.open_blocks(terms, threshold) if len(words) else ():
             start = p * self.step
             if p != at:
-                passage, at, shingles = frozenset(terms[start : start + 2 * self.step].tolist()), p, None
+                passage, at, shingles = frozenset(terms[start : start + 2 * self.step].tolist()), p, {}
             for k in range(block * ITEMS_PER_BLOCK, min(len(self.items), (block + 1) * ITEMS_PER_BLOCK)):
                 score = sum(x for w, x in self.weights[k].items() if w in passage)
                 if score < threshold:
                     continue
                 item, question, answer = self.items[k]
-                shingles = shingles or _shingles(words[start : start + 2 * self.step])
-                whole = _shingles(question + answer)
-                asked = len(whole & shingles) / len(whole)
+                size = min(SHINGLE_WORDS, len(question + answer))
+                if size not in shingles:
+                    shingles[size] = _shingles(words[start : start + 2 * self.step], size)
+                whole = _shingles(question + answer, size)
+                asked = len(whole & shingles[size]) / len(whole)
                 answered = sum(self.words[w] in passage for w in answer) / len(answer) if answer else 1.0
                 if asked >= overlap and answered >= overlap and (score, asked) > found.get(item, (0, 0))[:2]:
                     found[item] = (score, asked, answered, start)
@@ -117,11 +127,11 @@ class ItemIndex:
 
 
 def build_indexes(items: list[tuple[int, str | None, str | None]]) -> list[ItemIndex]:
-    """One index for each class of item length; items under five words are too common to be evidence and are left out."""
+    """One index for each class of item length; items without a word are left out."""
     by_step: dict[int, list] = {}
     for item, question, answer in items:
         q, a = words_of(question), words_of(answer)
-        if len(q + a) >= SHINGLE_WORDS:
+        if q + a:
             by_step.setdefault(max(SHORTEST_STEP, 1 << (len(q + a) - 1).bit_length()), []).append((item, q, a))
     return [ItemIndex(found, step) for step, found in sorted(by_step.items())]
 
@@ -158,7 +168,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     ``docs`` needs ``doc_id`` and ``text``; ``items`` needs ``item_id``, ``question`` and ``answer``
     (either may be missing). ``threshold`` is the share of an item's BM25 weight that a passage must
     hold to be looked at; ``overlap`` is the share of the item's five-word shingles, and of the
-    answer's words, that it must hold to count. Returns ``doc_id``, ``item_id``, ``score``,
+    answer's words, that it must hold to count. An item of fewer words must occur as a whole. Returns ``doc_id``, ``item_id``, ``score``,
     ``overlap``, ``answer_overlap`` and ``first_word``, where the passage starts. Repeated documents
     repeat their rows; missing and empty texts contain nothing. Items without an id are ignored,
     and of items that share one the best match counts.

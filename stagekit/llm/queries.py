@@ -50,8 +50,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark's items with their last sentence as the answer."""
-    parts = F.udf(decontamination.question_and_answer, "struct<question: string, answer: string>")
-    return read_extract(spark, root, "benchmark").select("item_id", parts("text").alias("p")).select("item_id", "p.question", "p.answer")
+    return read_extract(spark, root, "benchmark").select("item_id", *decontamination.question_and_answer(F.col("text")))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -141,3 +141,10 @@ def test_one_pass_links_rows_across_partitions(spark):
     links = embeddings.sorted_passes(table, 8, passes=1, similarity=0.93, window=2, seed=7)
     found = connected_components(links).collect()
     assert len(found) == 300 and {r["component"] for r in found} == {0}
+
+
+def test_equal_turns_without_a_number_are_all_rendered(spark):
+    # A made-up chat.
+    rows = [(1, None, "user", "yes"), (1, None, "user", "yes"), (2, 0, "user", "yes"), (2, 0, "user", "yes")]
+    texts = {r["conv_id"]: r["text"].count("yes") for r in chat.format_chats(turns(spark, rows)).collect()}
+    assert texts == {1: 2, 2: 1}
