@@ -14,16 +14,26 @@ from stagekit.llm.storage import materialize
 from stagekit.sources.tables import read_extract
 
 
+#: A text of this many characters whose cosine with every known language is lower is in none of them.
+JUDGED_CHARS, LEAST_SCORE = 200, 0.1
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: missing texts and texts without letters."""
-    found = language.language_column(language.language_prototypes(docs))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    """Drop missing texts, texts without letters, and longer texts unlike every language named in ``lang``.
+
+    If no document names its language, all texts with letters stay.
+    """
+    prototypes = language.language_prototypes(docs)
+    if not prototypes[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_column(prototypes)
+    return docs.where((found["lang"] != language.UNKNOWN) & ((found["score"] >= LEAST_SCORE) | (F.length("text") < JUDGED_CHARS)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove later occurrences of repeated passages; ``n_chars`` follows the text."""
-    cleaned = lines.remove_repeated_lines(docs, min_chars=lines.PASSAGE_CHARS, ends=lines.PHRASES).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(docs.columns)
+    cleaned = lines.remove_repeated_lines(docs, min_chars=lines.PASSAGE_CHARS, ends=lines.PHRASES, removed=None)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +47,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of ``copies`` of each."""
+    """The documents that the mix takes, with the number of ``copies`` of each.
+
+    ``size``, ``source_size``, ``target`` and ``copies`` are added; one whose name a document column has already gets
+    the prefix ``mix_``.
+    """
     mixed = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, most=3).where("copies > 0")
-    return mixed.select("doc.*", "size", "source_size", "target", "copies")
+    taken = {c.lower() for c in docs.columns}
+    added = (F.col(c).alias(f"mix_{c}" if c in taken else c) for c in ("size", "source_size", "target", "copies"))
+    return mixed.select("doc.*", *added)
 
 
 STAGES = [
