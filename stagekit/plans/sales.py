@@ -20,7 +20,7 @@ from stagekit.operators.checks import flag_parent, matched_rows, positive_measur
 from stagekit.operators.columns import project_columns, replace_columns
 from stagekit.operators.records import bad_records, split_record
 from stagekit.plans.extracts import DETAIL_OUTPUT_COLUMNS, MEASURES, Extracts
-from stagekit.plans.rules import checks_for, violation_counts
+from stagekit.plans.rules import checks_for
 from stagekit.plans.staging import TableJob, job_output, read_done, record_done, run_job, run_tag
 from stagekit.sinks.csv import publish_csv, qualified_path
 from stagekit.session import new_work_folder
@@ -106,6 +106,11 @@ JOBS = (
              reports=checks_for("inventory_levels"), description="inventory levels, reported not filtered"),
     TableJob("ORDER_DETAILS", "order_details", "INTERNAL_DB", published_details,
              reports=checks_for("order_details"), rejects=detail_rejects,
+             reject_checks={
+                 "detail_header_orphan": "array_contains(failed_rules, 'no_header')",
+                 "detail_measure_fail": "array_contains(failed_rules, 'measure')",
+                 "detail_passing_header_orphan": "NOT array_contains(failed_rules, 'measure')",
+             },
              description="order lines with valid measures and an order header, ten columns"),
     TableJob("ORDER_HEADER", "order_header", "INTERNAL_DB", _unchanged("order_header"),
              reports=checks_for("order_header"), description="order headers, reported not filtered"),
@@ -213,7 +218,8 @@ def run_all(
 
     The tables are independent (each reads raw extracts only), so up to ``parallel_tables``
     of them are submitted as concurrent Spark jobs, which keeps the cluster busy while small
-    lookups are written. The run's check summary is written under ``_summary/<run>/``.
+    lookups are written. The violations of every check are counted while its report is written, and the run's check
+    summary is written under ``_summary/<run>/``.
     ``single_file`` chooses the layout of the valid folders, one file or one per task. With
     ``resume`` a table already published by this run (its valid folder carries the run's marker
     and its run-log entry is written) is skipped and its logged counts reused,
@@ -231,11 +237,11 @@ def run_all(
             record_done(spark, valid_root, run_ts, done)
         return done
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_tables) + 1) as pool:
-        summary = pool.submit(publish_csv, violation_counts(x), summary_path(valid_root, run_ts), True)
-        results = [pool.submit(one, job) for job in JOBS]
-        summary.result()
-        return [r.result() for r in results]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        results = list(pool.map(one, JOBS))
+    counts = [(job.source, name, rows) for job, result in zip(JOBS, results) for name, rows in result["violations"].items()]
+    publish_csv(spark.createDataFrame(counts, "table_name string, check_name string, violations bigint"), summary_path(valid_root, run_ts), True)
+    return results
 
 
 def summary_path(valid_root: str, run_ts) -> str:

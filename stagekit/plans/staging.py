@@ -1,7 +1,8 @@
 """Apply a table description: build the rows, stamp them, publish them with their reports.
 
 A :class:`TableJob` says which extract a valid table comes from, how its rows are built, which
-checks report on it, which rows it rejects and which label it carries. :func:`run_job` applies
+checks report on it, which rows it rejects and which label it carries. ``reject_checks`` names checks that the
+rejected rows count, each with its condition in SQL. :func:`run_job` applies
 one description; the run log written after each table lets an interrupted run resume without
 publishing a table twice.
 """
@@ -9,10 +10,12 @@ publishing a table twice.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagekit.functions.columns import load_timestamp, source_tag, typed_null
@@ -46,6 +49,7 @@ class TableJob:
     build: Callable[[Extracts], DataFrame]
     reports: tuple[Check, ...] = ()
     rejects: Callable[[Extracts], DataFrame] | None = None
+    reject_checks: Mapping[str, str] = field(default_factory=dict)
     description: str = ""
 
 
@@ -72,32 +76,38 @@ def run_marker(run_ts) -> str:
 
 
 def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, run_ts, single_file: bool = True) -> dict:
-    """Publish one table and its reports; return ``{table_name, rows_read, rows_written}``.
+    """Publish one table and its reports; return ``{table_name, rows_read, rows_written, violations}``.
 
     The valid folder is replaced as a whole by one CSV file; with ``single_file=False`` every task
     writes its own part file instead. Report checks write their violation sets under
     ``_reports/<table>/<check>``, rejected rows go to ``_rejects/<table>``, and rows of delimited
     extracts whose values do not fit their type to ``_unreadable/<table>``, beside the output.
-    The writes are independent Spark jobs and are submitted together. Rows written are counted
-    while writing; rows read is the source's row count.
+    The writes are independent Spark jobs and are submitted together. Rows written and violations (by check) are
+    counted while writing; rows read is the source's row count.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     root = valid_root.rstrip("/")
     target = f"{root}/{job.target}"
     rows_read = x[job.source].count()
-    side_outputs = [(check.violations, f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
+    counted = Observation(f"rejects-{uuid4().hex[:8]}")
+
+    def rejected() -> DataFrame:
+        rows = job.rejects(x)
+        return rows.observe(counted, *(F.count_if(F.expr(condition)).alias(name) for name, condition in job.reject_checks.items())) if job.reject_checks else rows
+
+    side_outputs = [(lambda rows=check.violations: rows(x), f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
     if job.rejects is not None:
-        side_outputs.append((job.rejects, f"{root}/_rejects/{job.target}"))
+        side_outputs.append((rejected, f"{root}/_rejects/{job.target}"))
     unreadable = x.landing.unreadable(spark, job.source)
     if unreadable is not None:
-        side_outputs.append((lambda _: unreadable, f"{root}/_unreadable/{job.target}"))
+        side_outputs.append((lambda: unreadable, f"{root}/_unreadable/{job.target}"))
     with ThreadPoolExecutor(max_workers=1 + len(side_outputs)) as pool:
         published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, single_file, run_marker(run_ts))
-        sides = [pool.submit(publish_csv, csv_ready(build(x)), path) for build, path in side_outputs]
-        for f in sides:
-            f.result()
-        return {"table_name": job.target, "rows_read": rows_read, "rows_written": published.result()}
+        sides = [pool.submit(publish_csv, csv_ready(build()), path) for build, path in side_outputs]
+        written = [f.result() for f in sides]
+        violations = {check.name: rows for check, rows in zip(job.reports, written)} | (counted.get if job.reject_checks else {})
+        return {"table_name": job.target, "rows_read": rows_read, "rows_written": published.result(), "violations": violations}
 
 
 def job_output(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str) -> DataFrame:
@@ -107,9 +117,7 @@ def job_output(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str)
 
 # ---------------------------------------------------------------- run log for resumable runs
 
-_LOG_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()), T.StructField("rows_written", T.LongType())]
-)
+_LOG_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, violations map<string, bigint>"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -124,7 +132,7 @@ def log_path(valid_root: str, run_ts, table: str) -> str:
 
 def record_done(spark: SparkSession, valid_root: str, run_ts, summary: dict) -> None:
     """Mark a table as published for this run; written only after its valid folder is complete."""
-    row = [(summary["table_name"], int(summary["rows_read"]), int(summary["rows_written"]))]
+    row = [(summary["table_name"], int(summary["rows_read"]), int(summary["rows_written"]), summary["violations"])]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").json(log_path(valid_root, run_ts, summary["table_name"]))
 
 
@@ -140,4 +148,4 @@ def read_done(spark: SparkSession, valid_root: str, run_ts, table: str) -> dict
     if not path_exists(spark, f"{valid_root.rstrip('/')}/{table}/{run_marker(run_ts)}"):
         return None  # never published, or replaced by another run since
     rows = spark.read.schema(_LOG_SCHEMA).json(path).collect()
-    return rows[0].asDict() if rows else None
+    return rows[0].asDict() | {"violations": rows[0]["violations"] or {}} if rows else None
