@@ -29,25 +29,29 @@ PARTS = 256
 
 @dataclass(frozen=True)
 class Ends:
-    """Where lines end: behind each of ``marks``, and behind a blank that follows one of ``last``."""
+    """Where lines end: behind a line break, each of ``marks``, and a blank that follows one of ``last``."""
 
     marks: str
     last: str
 
+    def _mark(self) -> str:
+        # Most characters fail the range, so they are not compared with every mark.
+        return rf"\n[\u3001-\uff1f&&[{self.marks}]]"
+
     def between(self) -> str:
-        """The mark or blank between two lines; much faster to search for than the place behind it."""
-        return rf"[{self.marks}]|[ \t](?<=[{self.last}].)"
+        """The mark or blank between two lines; faster to search for than the place behind it."""
+        return rf"[{self._mark()}]|[ \t](?<=[{self.last}].)"
 
     def behind(self) -> str:
-        return rf"(?<=[{self.marks}])|(?<=[ \t])(?<=[{self.last}].)"
+        return rf"(?<=[{self._mark()}])|(?<=[ \t])(?<=[{self.last}].)"
 
 
-SENTENCES = Ends("\n。！？", ".!?")
+SENTENCES = Ends("。！？", ".!?")
 
 # Lines end also at clause marks and behind words with certain last characters, about every third to
 # fifth word. These ends depend on the words alone, so a passage is split alike wherever it stands,
 # even if it starts or ends within a sentence.
-PHRASES = Ends("\n。！？、，；：", ".!?,;:|05adltADLTаитАИТαςنةהتेी는을에다")
+PHRASES = Ends("。！？、，；：", ".!?,;:|05adltADLTаитАИТαςنةהتेी는을에다")
 
 
 def _stripped(line: Column) -> Column:
