@@ -13,15 +13,16 @@ from stagekit.plans.staging import add_audit_columns, output_schema
 from stagekit.session import new_work_folder
 from stagekit.sinks.csv import publish_csv, read_published
 from stagekit.sources.tables import extract_path
+from stagekit.streaming.merging import merged_table, merging_writer
 
 
-def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Order-line files read as a stream, with the schema of the extract.
+def extract_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of an extract read as a stream, with the schema of the extract.
 
-    ``<root>/order_details.parquet`` may be a folder of part files, which arrive as they are
+    ``<root>/<name>.parquet`` may be a folder of part files, which arrive as they are
     added, or a single file, which is picked out of ``root`` by name.
     """
-    path = extract_path(root, "order_details")
+    path = extract_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -30,7 +31,12 @@ def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | Non
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", "order_details.parquet").parquet(root)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def order_line_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The order lines as a stream (see :func:`extract_stream`)."""
+    return extract_stream(spark, root, "order_details", files_per_batch)
 
 
 def _epoch_writer(path: str, fmt: str = "parquet"):
@@ -116,28 +122,27 @@ def stream_check_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
-    """Per order detail code, the line with the greatest modify date (ties: the greatest row)."""
+    """Per order detail code, the line with the greatest modify date (ties: the greatest row); lines without a code are left out."""
     others = [c for c in lines.columns if c not in ("order_detail_code", "modifydate")]
     keyed = lines.where(F.col("order_detail_code").isNotNull())
-    return keyed.groupBy("order_detail_code").agg(F.max(F.struct("modifydate", *others)).alias("__v"))
+    latest = keyed.groupBy("order_detail_code").agg(F.max(F.struct("modifydate", *others)).alias("__v"))
+    return latest.select(*[F.col(c) if c == "order_detail_code" else F.col(f"__v.{c}") for c in lines.columns])
 
 
 def run_stream_dedupe(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Advance the deduplication kept under ``work`` and return the current latest line per code.
 
-    The stream keeps, per code, the greatest (modifydate, row) in its state and emits changed
-    codes each batch; lines without a code are set aside in their own folder. Because the kept
-    version only ever grows, the current table is the greatest version per code over all
-    emitted batches, and a restart never yields a code twice.
+    Each batch is reduced to the latest line per code and merged with earlier batches in files, so
+    the stream itself holds no state. Lines without a code are set aside in ``<work>/null_codes``.
     """
-    lines = order_line_stream(spark, root, files_per_batch)
-    columns = lines.columns
-    _run(lines.where(F.col("order_detail_code").isNull()).writeStream.foreachBatch(_epoch_writer(f"{work}/null_codes")),
-         f"{work}/checkpoint-nulls")
-    _run(latest_versions(lines).writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{work}/latest")), f"{work}/checkpoint")
-    emitted = spark.read.parquet(f"{work}/latest")
-    final = emitted.groupBy("order_detail_code").agg(F.max("__v").alias("__v"))
-    return final.select(*[F.col("order_detail_code") if c == "order_detail_code" else F.col(f"__v.{c}") for c in columns])
+    merge_latest, set_aside = merging_writer(f"{work}/latest", latest_versions), _epoch_writer(f"{work}/null_codes")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        set_aside(batch.where(F.col("order_detail_code").isNull()), epoch_id)
+        merge_latest(batch, epoch_id)
+
+    _run(order_line_stream(spark, root, files_per_batch).writeStream.foreachBatch(write), f"{work}/checkpoint")
+    return merged_table(spark, f"{work}/latest", latest_versions)
 
 
 def stream_dedupe_details(spark: SparkSession, root: str) -> DataFrame:
@@ -166,6 +171,41 @@ def stream_late_details(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def product_totals(rows: DataFrame) -> DataFrame:
+    """Rows with ``product_number`` and the four totals, added up per product."""
+    totals = ("lines", "shipped_quantity", "returns", "returned_quantity")
+    return rows.groupBy("product_number").agg(*(F.sum(c).alias(c) for c in totals))
+
+
+def run_stream_product_returns(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Advance the totals per product kept under ``work`` and return the current ones.
+
+    Lines are only added up. Returns meet the products of their order line in a join of both
+    streams, whichever comes first: its state keeps each pair of detail code and product once, so
+    that a return counts once per product, and each return, because its line may still arrive.
+    """
+    none = F.lit(0).cast("bigint")
+    counted = order_line_stream(spark, root, files_per_batch).where((F.col("quantity") > 0) & F.col("product_number").isNotNull())
+    shipped = counted.select("product_number", F.lit(1).cast("bigint").alias("lines"), F.col("quantity").cast("bigint").alias("shipped_quantity"), none.alias("returns"), none.alias("returned_quantity"))
+
+    sold = counted.where("order_detail_code is not null").select("order_detail_code", "product_number").dropDuplicates()
+    back = extract_stream(spark, root, "returned_item", files_per_batch).where("order_detail_code is not null").select("order_detail_code", "return_quantity")
+    returned = sold.join(back, "order_detail_code").select(
+        "product_number", none.alias("lines"), none.alias("shipped_quantity"), F.lit(1).cast("bigint").alias("returns"),
+        F.coalesce("return_quantity", F.lit(0)).cast("bigint").alias("returned_quantity"),
+    )
+    for name, rows in (("shipped", shipped), ("returned", returned)):
+        _run(rows.writeStream.foreachBatch(merging_writer(f"{work}/{name}", product_totals)), f"{work}/checkpoint-{name}")
+    both = (merged_table(spark, f"{work}/{name}", product_totals) for name in ("shipped", "returned"))
+    # The two streams advance one after the other: a product whose first line only the second has seen waits for the next run.
+    return product_totals(next(both).unionByName(next(both))).where("lines > 0")
+
+
+def stream_product_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped and returned quantities per product, from order lines and returns that arrive in any order."""
+    return run_stream_product_returns(spark, root, new_work_folder(spark, "stream-returns"))
+
+
 STREAM_CHECK_COUNTS_SQL = """
 SELECT 'detail_code_null' AS check_name, count(*) AS lines, count(*) FILTER (WHERE order_detail_code IS NULL) AS violations FROM order_details
 UNION ALL SELECT 'detail_measure_fail', count(*),
@@ -180,3 +220,14 @@ SELECT ship_date,
        count(*) FILTER (WHERE modifydate > CAST(ship_date + INTERVAL 30 DAY AS TIMESTAMP)) AS late_lines
 FROM order_details WHERE ship_date IS NOT NULL GROUP BY ship_date
 """
+
+STREAM_PRODUCT_RETURNS_SQL = """
+WITH counted AS (SELECT * FROM order_details WHERE quantity > 0 AND product_number IS NOT NULL),
+shipped AS (SELECT product_number, count(*) AS lines, sum(quantity) AS quantity FROM counted GROUP BY 1),
+returned AS (
+  SELECT product_number, count(*) AS returns, sum(coalesce(return_quantity, 0)) AS quantity
+  FROM (SELECT DISTINCT order_detail_code, product_number FROM counted) JOIN returned_item USING (order_detail_code) GROUP BY 1)
+SELECT product_number, lines, CAST(s.quantity AS BIGINT) AS shipped_quantity, coalesce(returns, 0) AS returns,
+       CAST(coalesce(r.quantity, 0) AS BIGINT) AS returned_quantity
+FROM shipped s LEFT JOIN returned r USING (product_number)
+"""

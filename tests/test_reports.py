@@ -94,6 +94,7 @@ STREAM_CASES = [
     (streams.stream_stage_order_details, published.STAGE_ORDER_DETAILS_SQL),
     (streams.stream_check_counts, streams.STREAM_CHECK_COUNTS_SQL),
     (streams.stream_late_details, streams.STREAM_LATE_DETAILS_SQL),
+    (streams.stream_product_returns, streams.STREAM_PRODUCT_RETURNS_SQL),
 ]
 
 
