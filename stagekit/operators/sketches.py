@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 2048  # bits per block of the blocked Bloom filter; a probed row carries its block, so blocks are small
+ROW_BYTES = 32  # of a filter word with its number in a broadcast hash table
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> Column:
@@ -55,73 +56,33 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
     return wide.select(F.inline(rows))
 
 
-def _bit_is_set(words: Column, position: Column) -> Column:
-    word = F.get(words, F.shiftright(position, 6))
-    return F.coalesce(F.getbit(word, position.bitwiseAND(F.lit(63))) == 1, F.lit(False))
-
-
-def _filter_blocks(bits: DataFrame) -> DataFrame:
-    """One row per ``block`` with its bits at ``pos`` as an array of 64-bit words."""
-    words = bits.groupBy("block", F.shiftright("pos", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, pos & 63)")).alias("bits"))
-    known = words.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("known"))
-    every = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS // 64 - 1)), lambda k: F.coalesce(F.try_element_at("known", k), F.lit(0)))
-    return known.select("block", every.alias("bitmap"))
-
-
-def _positions(key: Column, hashes: int) -> list[Column]:
-    # Double hashing inside one block; an odd step visits every bit of the power-of-two block.
-    h1 = F.pmod(F.hash(key), F.lit(BLOCK_BITS)).cast("int")
-    h2 = (F.pmod(F.xxhash64(key, F.lit(0x5BD1E995)), F.lit(BLOCK_BITS // 2)) * 2 + 1).cast("int")
-    return [F.pmod(h1 + F.lit(i) * h2, F.lit(BLOCK_BITS)) for i in range(hashes)]
+def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
+    """The filter word a key belongs to, and the key's six bits in it."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(F.xxhash64(key, F.lit("bits")), 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(6)]
+    return F.pmod(F.xxhash64(key), F.lit(words)), reduce(Column.bitwiseOR, bits)
 
 
 def bloom_orphan_estimate(
-    child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None, fpp: float = 0.001,
-    broadcast_bytes: int = 32 * 1024 * 1024,
+    child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None, broadcast_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
     """Estimate how many child rows have no parent of equal key, without an exact join.
 
-    The parent's distinct keys are summarised in a blocked Bloom filter: each key sets
-    ``hashes`` bits inside one 2048-bit block, kept as 64-bit words. Each child
-    key meets only its block row; a key with a missing bit certainly has no parent. The
-    filter is sized from an approximate distinct count for a false-positive rate ``fpp``. When its exact byte size is
-    under ``broadcast_bytes`` it is broadcast and every child row is probed where it is read;
-    otherwise child keys are counted per key and joined to the filter by block number.
-    NULL child keys are orphans. The count of keys that test negative is divided by
-    ``1 - f``, where ``f`` is the filter's expected false-positive rate.
+    The parent's keys are summed up in a Bloom filter of 64-bit words, one for every two parent rows.
+    All bits of a key lie in one word, so a key is one row when the filter is built and when it
+    is asked. A key with a missing bit certainly has no parent; about 3 in 10,000 keys without a parent
+    have all bits set by others and are missed. NULL child keys are orphans. A filter under
+    ``broadcast_bytes`` is sent to every task; a larger one meets the child keys, counted per key first, in a join by word.
     Returns one row: ``estimated_orphans`` (double).
     """
-    parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias("k")).where(F.col("k").isNotNull())
-    n_keys = keys.select(F.approx_count_distinct("k", 0.02)).first()[0] or 0
-    bits_per_key = -math.log(fpp) / (math.log(2) ** 2)
-    hashes = max(1, round(bits_per_key * math.log(2)))
-    blocks = max(1, math.ceil(n_keys * bits_per_key * 1.1 / BLOCK_BITS))
-
-    def block_of(c: Column) -> Column:
-        return F.pmod(F.xxhash64(c), F.lit(blocks))
-
-    bits = keys.select(block_of(F.col("k")).alias("block"), F.explode(F.array(*_positions(F.col("k"), hashes))).alias("pos"))
-    bloom = _filter_blocks(bits)
-    if blocks * (BLOCK_BITS // 8) <= broadcast_bytes:
-        # The filter's size is known: every task probes its own rows, with no shuffle at all.
+    keys = parent.select(F.col(parent_key or child_key).alias("k")).where("k is not null")
+    words = keys.count() // 2 + 1
+    word, bits = _word_and_bits(F.col("k"), words)
+    bloom = keys.select(word.alias("word"), bits.alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("known"))
+    if words * ROW_BYTES <= broadcast_bytes:
         bloom = F.broadcast(bloom)
-        per_key = child.select(F.col(child_key).alias("k"), F.lit(1).cast("bigint").alias("n"))
+        asked = child.select(F.col(child_key).alias("k"), F.lit(1).cast("bigint").alias("n"))
     else:
-        # Joined by block number: repeated keys are counted first, so a hot key is one row.
-        per_key = child.groupBy(F.col(child_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    probe = per_key.withColumn("block", F.when(F.col("k").isNotNull(), block_of(F.col("k"))))
-    joined = probe.join(bloom, "block", "left")
-    member = None
-    for p in _positions(F.col("k"), hashes):
-        term = _bit_is_set(F.col("bitmap"), p)
-        member = term if member is None else member & term
-    counted = joined.agg(
-        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
-        F.coalesce(F.sum(F.when(F.col("k").isNotNull() & ~member, F.col("n"))), F.lit(0)).alias("negative_rows"),
-    )
-    # The share of absent keys that such a filter passes, from its size and the number of keys.
-    false_positive = (1 - math.exp(-hashes * n_keys / (blocks * BLOCK_BITS))) ** hashes
-    return counted.select(
-        (F.col("null_rows") + F.col("negative_rows") / F.lit(1.0 - false_positive)).cast("double").alias("estimated_orphans")
-    )
+        asked = child.groupBy(F.col(child_key).alias("k")).agg(F.count("*").alias("n"))
+    probed = asked.select("n", F.when(F.col("k").isNotNull(), word).alias("word"), bits.alias("bits")).join(bloom, "word", "left")
+    missing = F.col("known").isNull() | (F.col("known").bitwiseAND(F.col("bits")) != F.col("bits"))
+    return probed.agg(F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("double").alias("estimated_orphans"))

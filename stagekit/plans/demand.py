@@ -63,7 +63,8 @@ def frequent_sets(lines: DataFrame, min_orders: int) -> DataFrame:
         orders = baskets.count()
         # Half an order less than the least count, so that rounding of the share never excludes it.
         share = min((min_orders - 0.5) / max(orders, 1), 1.0)
-        found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= min_orders)
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = FPGrowth(itemsCol="items", minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets.where(F.col("freq") >= min_orders)
     finally:
         baskets.unpersist()
     single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), (F.col("freq") / F.lit(max(orders, 1))).alias("share"))
