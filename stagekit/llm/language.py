@@ -69,15 +69,15 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
 def language_prototypes(labelled: DataFrame, texts_per_language: int = 2000) -> tuple[list[str], np.ndarray]:
     """Fit one unit vector per language from ``text`` and ``lang``.
 
-    At most about ``texts_per_language`` texts of each language are used, picked by a hash of the
-    text. Rows without a language are ignored. Every text counts equally, however long.
+    At most about ``texts_per_language`` different texts of each language are used, picked by a hash of the
+    text. Rows without a language are ignored. Every text counts equally, however long and however often it occurs.
     """
     spoken = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = spoken.groupBy("lang").count()
+    sizes = spoken.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")))
     share = F.create_map(*(x for lang, n in sizes.collect() for x in (F.lit(lang), F.lit(min(1.0, texts_per_language / n))))) if sizes.take(1) else None
     if share is None:
         return [], np.zeros((0, DIMENSION), np.float32)
-    chosen = spoken.where(F.pmod(F.xxhash64(F.lit("prototype"), "text"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000)
+    chosen = spoken.where(F.pmod(F.xxhash64(F.lit("prototype"), "text"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000).distinct()
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -137,21 +137,22 @@ class Automaton:
 def learn_formats(docs: DataFrame, texts: int = 50_000, examples: int = 1000) -> tuple[list[Automaton], Automaton | None]:
     """Learn one automaton per kind of credential, and one of ordinary long words.
 
-    Credentials and words come from about ``texts`` texts, and at most ``examples`` different ones of
-    each kind are used; a hash picks both, so the result repeats.
+    Credentials come from all texts, so that rare formats are learned too, and ordinary words from about
+    ``texts`` of them. At most ``examples`` different ones of each kind are used; a hash picks texts
+    and examples, so the result repeats.
     """
     share = min(1.0, texts / max(1, docs.count()))
-    chosen = docs.select("text").where(F.pmod(F.xxhash64(F.lit("formats"), "text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = F.pmod(F.xxhash64(F.lit("formats"), "text"), F.lit(1_000_000)) < share * 1_000_000
 
     def collect(batches):
         for batch in batches:
             rows = set()
-            for text in batch["text"].dropna():
+            for text, ordinary in zip(batch["text"], batch["ordinary"]):
                 rows.update((kind, value) for _, kind, _, value in known_spans(text))
-                rows.update((len(KINDS), m[0]) for m in TOKEN.finditer(text) if not DIGIT.search(m[0]))
+                rows.update((len(KINDS), m[0]) for m in (TOKEN.finditer(text) if ordinary else ()) if not DIGIT.search(m[0]))
             yield pd.DataFrame(sorted(rows), columns=["kind", "value"])
 
-    found = chosen.mapInPandas(collect, "kind int, value string").distinct()
+    found = docs.where("text is not null").select("text", chosen.alias("ordinary")).mapInPandas(collect, "kind int, value string").distinct()
     order = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     values: dict[int, list[str]] = {}
     for kind, value in found.withColumn("k", order).where(F.col("k") <= examples).select("kind", "value").collect():
