@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagekit.plans.extracts import Extracts
+from stagekit.session import new_work_folder
 
 #: Weight of the latest month; older months weigh less until their weight rounds to zero.
 LATEST_WEIGHT = 1 << 16
 
+#: Order lines whose products one task combines into sets.
+LINES_PER_TASK = 200_000
+
+#: So many of the most common products are added to sets last.
+COMMON_PRODUCTS = 32
+
 
 def monthly_demand(lines: DataFrame) -> DataFrame:
     """The positive quantities shipped per ``product_number`` and ``month``; months without any have no row."""
@@ -50,25 +58,48 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast_demand(Extracts(spark, root)["order_details"])
 
 
+def _longer(sets: DataFrame) -> DataFrame:
+    """Each set of ``products`` with one more of its order's products in ``rest``, which keeps those behind it."""
+    added = sets.select("products", "rest", F.posexplode("rest").alias("at", "product"))
+    return added.select(F.concat("products", F.array("product")).alias("products"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
+
+
 def frequent_sets(lines: DataFrame, min_orders: int) -> DataFrame:
     """Sets of two or more products that at least ``min_orders`` orders hold in full.
 
-    Frequent sets are grown from prefix trees over the products that are frequent themselves; each
-    task holds the trees of its share of these products. Returns ``products`` in ascending order,
-    ``orders`` and ``lift``: how many times more orders hold the set than would if products were
-    ordered independently.
+    Sets grow by one product at a time, and only frequent sets grow further. Each order lists its
+    products in the same succession, the most common ones last, so that a set is made once per order
+    and few sets with a common product are left to grow. A task combines the products of a bounded number of lines.
+    Returns ``products`` in ascending order, ``orders`` and ``lift``: how many times more orders hold the
+    set than would if products were ordered independently.
     """
-    baskets = lines.where("order_number is not null").groupBy("order_number").agg(F.collect_set("product_number").alias("items")).select("items").persist()
-    try:
-        orders = baskets.count()
-        # Half an order less than the least count, so that rounding of the share never excludes it.
-        share = min((min_orders - 0.5) / max(orders, 1), 1.0)
-        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        found = FPGrowth(itemsCol="items", minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets.where(F.col("freq") >= min_orders)
-    finally:
-        baskets.unpersist()
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), (F.col("freq") / F.lit(max(orders, 1))).alias("share"))
-    several = found.where(F.size("items") > 1).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))
+    spark, folder = lines.sparkSession, new_work_folder(lines.sparkSession, "frequent-sets")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    bought = lines.where("order_number is not null").select("order_number", "product_number")
+    tasks = 1 + bought.count() // LINES_PER_TASK
+    baskets = bought.repartition(tasks, "order_number").groupBy("order_number").agg(F.collect_set("product_number").alias("items"))
+    baskets = kept(baskets.select("items"), "orders")
+    orders = baskets.count()
+    single = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    single = kept(single, "products")
+    common = [r["product"] for r in single.orderBy(F.desc("orders"), "product").limit(COMMON_PRODUCTS).collect()]
+    last = F.array(*map(F.lit, reversed(common))).cast(baskets.schema["items"].dataType)
+    items = F.concat(F.array_sort(F.array_except("items", last)), F.array_intersect(last, "items"))
+    several = baskets.where(F.size("items") > 1).repartition(tasks).select(F.array().cast(baskets.schema["items"].dataType).alias("products"), items.alias("rest"))
+    grown, found, size = _longer(_longer(several)), [], 2
+    while True:
+        counts = kept(grown.groupBy("products").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders), f"sets-{size}")
+        found.append(counts)
+        if counts.isEmpty():
+            break
+        growing = grown.where(F.size("rest") > 0).join(counts.select("products"), "products", "left_semi")
+        grown, size = _longer(kept(growing, f"growing-{size}")), size + 1
+    several = reduce(DataFrame.unionAll, found).select(F.array_sort("products").alias("products"), "orders")
+    single = single.select("product", (F.col("orders") / F.lit(max(orders, 1))).alias("share"))
     shares = several.select("products", "orders", F.explode("products").alias("product")).join(single, "product")
     return shares.groupBy("products", "orders").agg((F.col("orders") / (F.lit(orders) * F.product("share"))).alias("lift"))
 

@@ -72,3 +72,12 @@ def test_product_pairs_match_sql(spark, extracts):
 def test_sales_mart_matches_sql(spark, extracts):
     root = extract_root(extracts)
     assert_same_bag(mart.sales_mart(spark, root), duck(root), mart.SALES_MART_SQL)
+
+
+def test_frequent_sets_are_combined_in_tasks_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(demand, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(demand, "new_work_folder", lambda spark, purpose: str(tmp_path / purpose))
+    rows = [(n, p) for n in range(100) for p in range(3 + n % 2)]
+    found = demand.frequent_sets(spark.createDataFrame(rows, "order_number bigint, product_number bigint"), 60).collect()
+    assert {(tuple(r["products"]), r["orders"]) for r in found} == {((0, 1), 100), ((0, 2), 100), ((1, 2), 100), ((0, 1, 2), 100)}
+    assert len(list((tmp_path / "frequent-sets" / "orders").glob("part-*"))) == 1 + len(rows) // 50
