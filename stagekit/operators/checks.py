@@ -67,15 +67,15 @@ def _key_join(child: DataFrame, keys: DataFrame, child_key: str | Column, how: s
     """
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     if how in ("inner", "left_semi"):
-        return salted_join(child.where(ck.isNotNull()), keys, lambda c, k: ck == k["__key"], how, salt_buckets)
+        return salted_join(child.where(ck.isNotNull()), keys, lambda c, k: ck == k["__key"], how, ck, F.col("__key"), salt_buckets)
     key_type = child.select(ck.alias("__probe")).schema[0].dataType
     if not isinstance(key_type, _SPREADABLE):
-        return salted_join(child, keys, lambda c, k: ck == k["__key"], how, salt_buckets)
+        return salted_join(child, keys, lambda c, k: ck == k["__key"], how, ck, F.col("__key"), salt_buckets)
     spread = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(2**31 - 1)).cast(key_type)
     marked = child.withColumns({"__jkey": F.coalesce(ck, spread), "__jnull": ck.isNull()})
     flagged_keys = keys.withColumn("__knull", F.lit(False))
     joined = salted_join(
-        marked, flagged_keys, lambda c, k: (c["__jkey"] == k["__key"]) & (c["__jnull"] == k["__knull"]), how, salt_buckets
+        marked, flagged_keys, lambda c, k: (c["__jkey"] == k["__key"]) & (c["__jnull"] == k["__knull"]), how, F.col("__jkey"), F.col("__key"), salt_buckets
     )
     return joined.drop(*[c for c in ("__jkey", "__jnull", "__knull") if c in joined.columns])
 

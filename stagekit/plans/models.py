@@ -27,7 +27,7 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str)
             cond = term if cond is None else cond & term
         return cond
 
-    joined = salted_join(left, renamed, condition, how)
+    joined = salted_join(left, renamed, condition, how, F.col(keys[0]), F.col(f"__r_{keys[0]}"))
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 

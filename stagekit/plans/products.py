@@ -99,7 +99,7 @@ def lines_outside_product_life(spark: SparkSession, root: str) -> DataFrame:
         F.min("introduction_date").alias("introduction_date"), F.when(F.count("discontinued_date") == F.count("*"), F.max("discontinued_date")).alias("discontinued_date")
     )
     lines = x["order_details"].select("order_detail_code", "order_number", "product_number", "ship_date").where(F.col("ship_date").isNotNull())
-    joined = salted_join(lines, life, lambda c, p: c["product_number"] == p["__p"], "inner").drop("__p")
+    joined = salted_join(lines, life, lambda c, p: c["product_number"] == p["__p"], "inner", F.col("product_number"), F.col("__p")).drop("__p")
     flagged = joined.withColumns(
         {
             "before_introduction": F.coalesce(F.col("ship_date") < F.col("introduction_date"), F.lit(False)),

@@ -340,3 +340,12 @@ def test_drifting_headers_lose_and_double_no_rows(spark, tmp_path):
         rows = sorted(tuple(r)[:2] for r in found if r["source_file"] == f"{name}.csv")
         assert rows == ([(1, None), (2, None)] if name == "renamed" else [(1, "x"), (2, "y")])
         assert {r["drifted"] for r in found if r["source_file"] == f"{name}.csv"} == {name != "plain"}
+
+
+def test_only_the_parents_of_hot_keys_are_copied(spark):
+    from stagekit.operators.skew import salted_join
+
+    child = spark.range(2000).select(F.when(F.col("id") < 1000, 0).otherwise(F.col("id")).alias("k"))
+    parent = spark.range(10_000, 20_000).toDF("p")
+    # No key matches, so a right join returns every copy of every parent row.
+    assert salted_join(child, parent, lambda c, p: c["k"] == p["p"], "right", F.col("k"), F.col("p"), 8).count() == 10_000
