@@ -46,11 +46,13 @@ def failing_measure_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 def parent_keys(parent: DataFrame, key: str | Column) -> DataFrame:
     """The distinct non-null keys of a parent table, as one column named ``__key``.
 
-    Only the key is read, so the scan prunes every other column; the distinct is a partial and
-    final aggregation, which collapses repeated parents before they are shuffled.
+    Only the key is read, so the scan prunes every other column. The keys are dealt to a given number of
+    partitions: numbers in succession compress so well that partitions chosen by their size in bytes would
+    hold many millions of keys, all in the memory of one task.
     """
     k = F.col(key) if isinstance(key, str) else key
-    return parent.select(k.alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    tasks = int(parent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parent.select(k.alias("__key")).where(F.col("__key").isNotNull()).repartition(tasks, "__key").distinct()
 
 
 # Key types that can hold the stand-in value given to NULL keys (a non-negative 31-bit number).

@@ -349,3 +349,11 @@ def test_only_the_parents_of_hot_keys_are_copied(spark):
     parent = spark.range(10_000, 20_000).toDF("p")
     # No key matches, so a right join returns every copy of every parent row.
     assert salted_join(child, parent, lambda c, p: c["k"] == p["p"], "right", F.col("k"), F.col("p"), 8).count() == 10_000
+
+
+def test_parent_keys_are_dealt_to_all_partitions(spark):
+    from stagekit.operators.checks import parent_keys
+
+    keys = parent_keys(spark.range(1000).union(spark.range(1000)), "id")
+    assert keys.count() == 1000
+    assert keys.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
