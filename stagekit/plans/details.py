@@ -221,13 +221,16 @@ SELECT CAST(rows_read AS BIGINT) rows_read, CAST(bad_measures AS BIGINT) bad_mea
 def detail_rejects_with_reasons(spark: SparkSession, root: str, rejects_root: str | None = None) -> DataFrame:
     """Every line the order-details job does not accept, with the rules it fails.
 
-    The rejected lines are also written as CSV (rules joined by ``;``) beside the valid output.
+    The rejected lines are also written as CSV (rules joined by ``;``) beside the valid output. They are
+    found once and kept in the working folder, from which the CSV and the returned rows are read.
     """
     from stagekit.session import new_work_folder
     from stagekit.sinks.csv import csv_ready, publish_csv
 
     x = Extracts(spark, root)
-    rejects = detail_rejects(x)
+    found, kept = detail_rejects(x), new_work_folder(spark, "rejects")
+    found.write.parquet(kept)
+    rejects = spark.read.schema(found.schema).parquet(kept)
     target = f"{(rejects_root or new_work_folder(spark, 'valid')).rstrip('/')}/_rejects/ORDER_DETAILS"
     publish_csv(csv_ready(rejects), target)
     return rejects

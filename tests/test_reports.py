@@ -122,3 +122,9 @@ def test_preview_rows_are_the_first_lines(spark):
         f"SELECT order_detail_code, modifydate FROM order_details ORDER BY order_detail_code NULLS LAST, modifydate LIMIT {len(rows)}"
     ).fetchall()
     assert len(rows) > 0 and [tuple(r) for r in rows] == expected
+
+
+def test_rejected_lines_are_found_once(spark):
+    root = extract_root("sf0.001")
+    # The returned rows come from the kept ones, not from the extracts again.
+    assert not any(root in file for file in details.detail_rejects_with_reasons(spark, root).inputFiles())
