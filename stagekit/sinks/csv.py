@@ -8,9 +8,10 @@ reader tells the two apart by using a NULL marker that never occurs in text.
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,10 @@ PUBLISH_READ_OPTIONS = {
 }
 
 
+#: The empty file that marks a folder in which every record is one line, so that many tasks can share a file.
+SINGLE_LINES = "_SINGLE_LINES"
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop path of ``path`` and the file system that holds it."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -133,21 +138,28 @@ def write_counted(df: DataFrame, path: str, mode: str) -> int:
     """Write ``df`` as CSV and return its row count, observed by the writing tasks.
 
     The observation sits directly under the write, in the job's result stage, where Spark
-    applies each task's update once even when tasks are retried after a lost executor.
+    applies each task's update once even when tasks are retried after a lost executor. If no
+    text holds a line break, the folder is marked with ``SINGLE_LINES``.
     """
     observed = Observation(f"written-{uuid4().hex[:8]}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
+    breaks = [F.col(f"`{f.name}`").contains(b) for f in df.schema.fields if isinstance(f.dataType, T.StringType) for b in "\r\n"]
+    counts = F.count(F.lit(1)).alias("rows"), F.count_if(reduce(Column.__or__, breaks, F.lit(False))).alias("broken")
+    df.observe(observed, *counts).write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
+    if not observed.get.get("broken", 0):
+        marker, files = file_system(df.sparkSession, f"{path}/{SINGLE_LINES}")
+        files.create(marker).close()
     return int(observed.get.get("rows", 0))
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`publish_csv` back with its declared schema.
 
-    Many tasks share one large file if no column but the source label holds text, since only text has
-    line breaks within a record.
+    Many tasks share one large file if no value holds a line break: the folder is marked so, or no column
+    but the source label holds text.
     """
     publication_exists(spark, path)
-    lines = {"multiLine": holds_text(schema, besides=("SOURCE_ID",))}
+    marker, files = file_system(spark, f"{path.rstrip('/')}/{SINGLE_LINES}")
+    lines = {"multiLine": holds_text(schema, besides=("SOURCE_ID",)) and not files.exists(marker)}
     return spark.read.schema(schema).options(**PUBLISH_READ_OPTIONS | lines).csv(path)
 
 

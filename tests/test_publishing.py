@@ -141,3 +141,17 @@ def test_history_of_dated_extracts(spark, tmp_path):
         (1, "x", 5, day[1], day[2]), (1, "q", 5, day[2], day[3]), (1, "x", 5, day[3], day[4]), (2, "y", None, day[1], day[2]),
         (2, "y", None, day[3], day[4]), (3, "z", 7, day[1], day[3]), (3, "z", 8, day[3], day[4]), (4, "new", None, day[2], day[4]),
     ]
+
+
+@pytest.mark.parametrize("name", ["plain", "with\nbreak", "with\rreturn"])
+def test_a_file_is_shared_by_tasks_unless_a_text_holds_a_line_break(spark, tmp_path, name):
+    rows = spark.range(2000).select("id", F.when(F.col("id") == 7, F.lit(name)).otherwise(F.lit("other")).alias("name"))
+    sink.publish_csv(rows, f"{tmp_path}/T", single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = sink.read_published(spark, f"{tmp_path}/T", rows.schema)
+        assert sorted(map(tuple, read.collect())) == sorted(map(tuple, rows.collect()))
+        assert (read.rdd.getNumPartitions() > 1) == (name == "plain")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
