@@ -14,20 +14,27 @@ from stagekit.sources.tables import EXTRACTS
 _KEY_TYPES = (T.IntegerType, T.LongType, T.StringType)
 
 
+def key_columns(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    """Table and name of every column of whole numbers or text."""
+    return [(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, _KEY_TYPES)]
+
+
 def column_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Every non-null whole number and text of the tables: the ``column`` it stands in and its fingerprint.
 
+    A column is given by its position among the :func:`key_columns`, since every value that a task counts carries it.
+
     Values are compared as text. Two 64-bit hashes stand for a value, so that long texts are not
     shuffled; different values agree only with a probability of about n^2 / 2^129.
     """
-    parts = []
+    parts, columns = [], key_columns(tables)
     for name, df in tables.items():
-        keys = [f.name for f in df.schema.fields if isinstance(f.dataType, _KEY_TYPES)]
+        keys = [(k, column) for k, (table, column) in enumerate(columns) if table == name]
         if keys:
-            values = F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("string").alias("text")) for k in keys])
-            parts.append(df.select(F.lit(name).alias("table"), F.inline(values)).where("text is not null"))
+            values = F.array(*[F.struct(F.lit(k).alias("column"), F.col(column).cast("string").alias("text")) for k, column in keys])
+            parts.append(df.select(F.inline(values)).where("text is not null"))
     fingerprint = (F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("second"), "text").alias("h2"))
-    return reduce(DataFrame.unionAll, parts).select(F.struct("table", "name").alias("column"), *fingerprint)
+    return reduce(DataFrame.unionAll, parts).select("column", *fingerprint)
 
 
 def find_references(tables: dict[str, DataFrame], min_matched: int = 90, max_repeated: int = 20) -> DataFrame:
@@ -55,9 +62,10 @@ def find_references(tables: dict[str, DataFrame], min_matched: int = 90, max_rep
     found = totals.where(
         ~itself & (F.col("matched_rows") * 100 >= F.col("child_rows") * min_matched) & (F.col("parent_repeated") * 100 <= F.col("parent_values") * max_repeated)
     )
+    names = [F.array(*[F.lit(column[k]) for column in key_columns(tables)]) for k in (0, 1)]
     return found.select(
-        F.col("child.table").alias("child_table"), F.col("child.name").alias("child_column"),
-        F.col("parent.table").alias("parent_table"), F.col("parent.name").alias("parent_column"),
+        names[0][F.col("child")].alias("child_table"), names[1][F.col("child")].alias("child_column"),
+        names[0][F.col("parent")].alias("parent_table"), names[1][F.col("parent")].alias("parent_column"),
         "child_rows", "matched_rows", "parent_repeated",
     )
 

@@ -128,3 +128,11 @@ def test_rejected_lines_are_found_once(spark):
     root = extract_root("sf0.001")
     # The returned rows come from the kept ones, not from the extracts again.
     assert not any(root in file for file in details.detail_rejects_with_reasons(spark, root).inputFiles())
+
+
+def test_compared_values_carry_a_number_for_their_column(spark):
+    tables = {"a": spark.createDataFrame([(1, "x"), (2, None)], "k int, s string"), "b": spark.createDataFrame([(1.5, "1")], "d double, t string")}
+    found = references.column_values(tables)
+    assert [f.dataType.simpleString() for f in found.schema] == ["int", "bigint", "bigint"]
+    assert sorted(references.key_columns(tables)[r["column"]] for r in found.collect()) == [("a", "k"), ("a", "k"), ("a", "s"), ("b", "t")]
+    assert len({r["h1"] for r in found.collect()}) == 3
