@@ -155,3 +155,22 @@ def test_a_file_is_shared_by_tasks_unless_a_text_holds_a_line_break(spark, tmp_p
         assert (read.rdd.getNumPartitions() > 1) == (name == "plain")
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_many_tasks_write_a_single_file(spark, tmp_path, monkeypatch):
+    # Made-up texts and column names with quotes, separators and line breaks; the first of the four partitions is empty.
+    rows = spark.range(0, 4000, 1, 4).where("id >= 1000").select("id", F.concat(F.lit('é "a",\n'), "id").alias('na"me,\n2'))
+    path, write, tasks = f"{tmp_path}/valid zone/T", sink.write_counted, []
+
+    def counting(df, *args):
+        tasks.append(df.rdd.getNumPartitions())
+        return write(df, *args)
+
+    monkeypatch.setattr(sink, "write_counted", counting)
+    monkeypatch.setattr(sink, "JOIN_BYTES", 1000)  # so that several tasks share a part, and parts share a task
+    assert sink.publish_csv(rows, path, single_file=True) == 3000 and tasks == [4]
+    files = [f for f in os.listdir(path) if not f.startswith((".", "_"))]
+    assert len(files) == 1 and not os.path.exists(f"{path}/_header")
+    with open(f"{path}/{files[0]}", encoding="utf-8", newline="") as f:
+        assert f.read() == 'id,"na""me,\n2"\n' + "".join(f'{k},"é ""a"",\n{k}"\n' for k in range(1000, 4000))
+    assert sink.read_published(spark, path, rows.schema).exceptAll(rows).count() == 0
