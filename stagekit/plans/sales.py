@@ -240,7 +240,8 @@ def run_all(
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         results = list(pool.map(one, JOBS))
     counts = [(job.source, name, rows) for job, result in zip(JOBS, results) for name, rows in result["violations"].items()]
-    publish_csv(spark.createDataFrame(counts, "table_name string, check_name string, violations bigint"), summary_path(valid_root, run_ts), True)
+    summary = spark.createDataFrame(counts, "table_name string, check_name string, violations bigint").coalesce(1)  # one row per check
+    publish_csv(summary, summary_path(valid_root, run_ts), single_file=True)
     return results
 
 
