@@ -174,3 +174,20 @@ def test_many_tasks_write_a_single_file(spark, tmp_path, monkeypatch):
     with open(f"{path}/{files[0]}", encoding="utf-8", newline="") as f:
         assert f.read() == 'id,"na""me,\n2"\n' + "".join(f'{k},"é ""a"",\n{k}"\n' for k in range(1000, 4000))
     assert sink.read_published(spark, path, rows.schema).exceptAll(rows).count() == 0
+
+
+def test_a_stop_before_the_parts_are_joined_leaves_the_published_folder(spark, tmp_path, monkeypatch):
+    path, schema = f"{tmp_path}/T", T._parse_datatype_string("id bigint")
+    sink.publish_csv(spark.range(0, 3, 1, 2), path, single_file=True)
+
+    def stopping(*args):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sink, "_join_parts", stopping)
+        with pytest.raises(Stopped):
+            sink.publish_csv(spark.range(0, 5, 1, 2), path, single_file=True)
+    assert sink.read_published(spark, path, schema).count() == 3
+    sink.publish_csv(spark.range(0, 7, 1, 2), path, single_file=True)
+    assert sink.read_published(spark, path, schema).count() == 7
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
