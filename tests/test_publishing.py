@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,3 +192,17 @@ def test_a_stop_before_the_parts_are_joined_leaves_the_published_folder(spark, t
     sink.publish_csv(spark.range(0, 7, 1, 2), path, single_file=True)
     assert sink.read_published(spark, path, schema).count() == 7
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+
+
+def test_no_task_copies_more_than_a_bounded_range_of_the_single_file(spark, tmp_path, monkeypatch):
+    path, deal, copied = f"{tmp_path}/T", SparkContext.parallelize, []
+
+    def counting(self, ranges, *args):
+        copied.extend(sum(length for _, _, length, _ in pieces) for pieces in ranges)
+        return deal(self, ranges, *args)
+
+    monkeypatch.setattr(SparkContext, "parallelize", counting)
+    monkeypatch.setattr(sink, "JOIN_BYTES", 1000)
+    assert sink.publish_csv(spark.range(0, 4000, 1, 3), path, single_file=True) == 4000
+    [file] = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert sum(copied) == os.path.getsize(f"{path}/{file}") > 10_000 and max(copied) < 2000
