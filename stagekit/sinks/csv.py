@@ -137,7 +137,7 @@ def replaced_copies(spark: SparkSession, path: str, keep: int = 0) -> list[str]:
     return [s.getPath().toString() for s in sorted(found, key=lambda s: -s.getModificationTime())][keep:]
 
 
-def write_counted(df: DataFrame, path: str, mode: str) -> int:
+def write_counted(df: DataFrame, path: str, mode: str, header: bool = True) -> int:
     """Write ``df`` as CSV and return its row count, observed by the writing tasks.
 
     The observation sits directly under the write, in the job's result stage, where Spark
@@ -147,7 +147,7 @@ def write_counted(df: DataFrame, path: str, mode: str) -> int:
     observed = Observation(f"written-{uuid4().hex[:8]}")
     breaks = [F.col(f"`{f.name}`").contains(b) for f in df.schema.fields if isinstance(f.dataType, T.StringType) for b in "\r\n"]
     counts = F.count(F.lit(1)).alias("rows"), F.count_if(reduce(Column.__or__, breaks, F.lit(False))).alias("broken")
-    df.observe(observed, *counts).write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).csv(path)
+    df.observe(observed, *counts).write.mode(mode).options(**PUBLISH_WRITE_OPTIONS).option("header", header).csv(path)
     if not observed.get.get("broken", 0):
         marker, files = file_system(df.sparkSession, f"{path}/{SINGLE_LINES}")
         files.create(marker).close()
@@ -157,17 +157,64 @@ def write_counted(df: DataFrame, path: str, mode: str) -> int:
 def write_single_file(df: DataFrame, path: str) -> int:
     """Write ``df`` as a new folder with one CSV file, in the order of its partitions; return its row count.
 
-    On storage that is mounted as a folder (``file:``) every task writes a part file, and the parts are then
-    joined by many tasks, so none handles the whole table. Elsewhere tasks cannot write into the middle of a file,
-    and one task writes all rows (``repartition(1)``, unlike ``coalesce(1)``, leaves the work before that parallel).
+    Every task writes a part file, and the parts then become one file without any task handling the whole table:
+    on storage that is mounted as a folder (``file:``) many tasks copy them, and file systems that can join files
+    (such as HDFS) do so without copying. Elsewhere one task writes all rows (``repartition(1)``, unlike
+    ``coalesce(1)``, leaves the work before that parallel).
     """
-    if not qualified_path(df.sparkSession, path).startswith("file:"):
-        return write_counted(df.repartition(1), path, "errorifexists")
-    count = write_counted(df, path, "errorifexists")
-    _join_parts(df.sparkSession, path, df.schema)
+    spark = df.sparkSession
+    if qualified_path(spark, path).startswith("file:"):
+        count = write_counted(df, path, "errorifexists")
+        _join_parts(spark, path, df.schema)
+    elif _can_concatenate(spark, path):
+        count = write_counted(df, path, "errorifexists", header=False)
+        _concatenate_parts(spark, path, df.schema)
+    else:
+        count = write_counted(df.repartition(1), path, "errorifexists")
     return count
 
 
+def _can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system can join files in the new folder ``path``; HDFS cannot where files are encrypted."""
+    parent, files = file_system(spark, path.rstrip("/").rpartition("/")[0])
+    if not files.hasPathCapability(parent, "fs.capability.paths.concat"):
+        return False
+    files.mkdirs(parent)
+    return not files.getFileStatus(parent).isEncrypted()
+
+
+def _part_files(spark: SparkSession, path: str) -> list:
+    """The part files of a folder just written, in the order of their partitions."""
+    folder, files = file_system(spark, path)
+    parts = [s for s in files.listStatus(folder) if s.getPath().getName().startswith("part-")]
+    # Part numbers have five digits or more, so shorter names come first.
+    return sorted(parts, key=lambda s: (len(s.getPath().getName()), s.getPath().getName()))
+
+
+def _write_header(spark: SparkSession, path: str, schema: T.StructType):
+    """Write a file of the header alone into the new folder ``path``; return the file's status."""
+    spark.createDataFrame([], schema).write.options(**PUBLISH_WRITE_OPTIONS).csv(path)
+    return _part_files(spark, path)[0]
+
+
+def _concatenate_parts(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Let the file system put the part files of a folder, written without headers, behind a header in one file."""
+    parts = _part_files(spark, path)
+    header, files = file_system(spark, f"{path}/_header")
+    whole = file_system(spark, f"{path}/part-00000.csv")[0]
+    if not files.rename(_write_header(spark, f"{path}/_header", schema).getPath(), whole):
+        raise OSError(f"cannot move the header to {whole}")
+    # Empty files cannot be joined.
+    empty, full = ([s.getPath() for s in parts if (s.getLen() > 0) == filled] for filled in (False, True))
+    if full:
+        sources = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(full))
+        for k, part in enumerate(full):
+            sources[k] = part
+        files.concat(whole, sources)
+    for made in (header, *empty):
+        files.delete(made, True)
+
+
 def _join_parts(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Replace the part files of a folder just written by one file with a single header.
 
@@ -175,18 +222,16 @@ def _join_parts(spark: SparkSession, path: str, schema: T.StructType) -> None:
     the same bytes to the same place.
     """
     folder, files = file_system(spark, path)
-    parts = [s for s in files.listStatus(folder) if s.getPath().getName().startswith("part-")]
+    parts = _part_files(spark, path)
     if len(parts) == 1:
         return
-    # A file of the header alone tells how many bytes to leave out of every part but the first.
+    # The header is left out of every part but the first.
     header = file_system(spark, f"{path}/_header")[0]
-    spark.createDataFrame([], schema).write.options(**PUBLISH_WRITE_OPTIONS).csv(f"{path}/_header")
-    header_bytes = files.getContentSummary(header).getLength()
+    header_bytes = _write_header(spark, f"{path}/_header", schema).getLen()
 
     ranges: dict[int, list[tuple[str, int, int, int]]] = {}
     end = 0
-    # Part numbers have five digits or more, so shorter names come first.
-    for name, size in sorted(((s.getPath().toUri().getPath(), s.getLen()) for s in parts), key=lambda part: (len(part[0]), part[0])):
+    for name, size in ((s.getPath().toUri().getPath(), s.getLen()) for s in parts):
         start = header_bytes if end else 0
         while start < size:
             length = min(size - start, JOIN_BYTES)

@@ -206,3 +206,52 @@ def test_no_task_copies_more_than_a_bounded_range_of_the_single_file(spark, tmp_
     assert sink.publish_csv(spark.range(0, 4000, 1, 3), path, single_file=True) == 4000
     [file] = [f for f in os.listdir(path) if f.startswith("part-")]
     assert sum(copied) == os.path.getsize(f"{path}/{file}") > 10_000 and max(copied) < 2000
+
+
+class JoiningFiles:
+    """The local file system with HDFS's way of joining files: the sources are appended to the target and go."""
+
+    def __init__(self, files):
+        self.files = files
+
+    def __getattr__(self, name):
+        return getattr(self.files, name)
+
+    def hasPathCapability(self, path, capability):
+        return capability == "fs.capability.paths.concat"
+
+    def concat(self, target, sources):
+        names = [p.toUri().getPath() for p in (target, *sources)]
+        assert len({os.path.dirname(n) for n in names}) == 1 and all(map(os.path.getsize, names)) and len(names) > 1
+        with open(names[0], "ab") as whole:
+            for name in names[1:]:
+                with open(name, "rb") as part:
+                    whole.write(part.read())
+                os.remove(name)
+        # The local file system keeps a checksum beside each file, which HDFS does not.
+        os.remove(f"{os.path.dirname(names[0])}/.{os.path.basename(names[0])}.crc")
+
+
+@pytest.mark.parametrize("kept", [3000, 0])
+def test_many_tasks_write_a_single_file_where_files_can_be_joined(spark, tmp_path, monkeypatch, kept):
+    # Made-up texts with quotes, separators and line breaks; the first of the four partitions is empty.
+    rows = spark.range(0, 4000, 1, 4).where(f"id >= {4000 - kept}").select("id", F.concat(F.lit('é "a",\n'), "id").alias('na"me,2'))
+    path, find, write, tasks = f"{tmp_path}/valid zone/T", sink.file_system, sink.write_counted, []
+
+    def joining(*args):
+        hadoop, files = find(*args)
+        return hadoop, JoiningFiles(files)
+
+    def counting(df, *args, **options):
+        tasks.append(df.rdd.getNumPartitions())
+        return write(df, *args, **options)
+
+    monkeypatch.setattr(sink, "file_system", joining)
+    monkeypatch.setattr(sink, "qualified_path", lambda spark, path: f"hdfs://cluster{path}")
+    monkeypatch.setattr(sink, "write_counted", counting)
+    assert sink.publish_csv(rows, path, single_file=True) == kept and tasks == [4]
+    [file] = [f for f in os.listdir(path) if not f.startswith((".", "_"))]
+    assert not os.path.exists(f"{path}/_header")
+    with open(f"{path}/{file}", encoding="utf-8", newline="") as f:
+        assert f.read() == 'id,"na""me,2"\n' + "".join(f'{k},"é ""a"",\n{k}"\n' for k in range(4000 - kept, 4000))
+    assert sink.read_published(spark, path, rows.schema).exceptAll(rows).count() == 0
