@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,15 +75,20 @@ def published_details(x: Extracts) -> DataFrame:
     return project_columns(matched_rows(accepted_details(x), x["order_header"], "order_number"), DETAIL_OUTPUT_COLUMNS)
 
 
-def detail_rejects(x: Extracts) -> DataFrame:
+def detail_rejects(x: Extracts, besides: str | None = None, read: Observation | None = None) -> DataFrame:
     """Lines the order-details job does not accept, with the names of the rules they fail.
 
     ``failed_rules`` holds ``measure`` and/or ``no_header`` in that order. One pass: the header
     check is a flag from a left join to the distinct header numbers, so no line is repeated.
+    Lines that meet the SQL condition ``besides`` are returned too, accepted or not. ``read`` observes
+    the number of all lines as ``rows``.
     """
     d = x["order_details"]
     flagged = flag_parent(d, x["order_header"], "order_number", "__has_header")
-    failing = flagged.where(measures_fail(MEASURES) | ~F.col("__has_header"))
+    if read is not None:
+        flagged = flagged.observe(read, F.count(F.lit(1)).alias("rows"))
+    wanted = measures_fail(MEASURES) | ~F.col("__has_header")
+    failing = flagged.where(wanted if besides is None else wanted | F.expr(besides))
     rules = F.filter(
         F.array(
             F.when(measures_fail(MEASURES), F.lit("measure")),
@@ -111,6 +116,7 @@ JOBS = (
                  "detail_measure_fail": "array_contains(failed_rules, 'measure')",
                  "detail_passing_header_orphan": "NOT array_contains(failed_rules, 'measure')",
              },
+             reported="order_detail_code IS NULL",
              description="order lines with valid measures and an order header, ten columns"),
     TableJob("ORDER_HEADER", "order_header", "INTERNAL_DB", _unchanged("order_header"),
              reports=checks_for("order_header"), description="order headers, reported not filtered"),

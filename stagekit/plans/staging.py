@@ -2,7 +2,8 @@
 
 A :class:`TableJob` says which extract a valid table comes from, how its rows are built, which
 checks report on it, which rows it rejects and which label it carries. ``reject_checks`` names checks that the
-rejected rows count, each with its condition in SQL. :func:`run_job` applies
+rejected rows count, each with its condition in SQL. A job with both reports and rejects can name in ``reported``
+the source rows that its reports take, as a condition in SQL; one pass then finds them all (:func:`side_rows`). :func:`run_job` applies
 one description; the run log written after each table lets an interrupted run resume without
 publishing a table twice.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from stagekit.functions.columns import load_timestamp, source_tag, typed_null
 from stagekit.plans.extracts import Extracts
 from stagekit.plans.rules import Check
-from stagekit.sinks.csv import csv_ready, publish_csv, read_published
+from stagekit.sinks.csv import csv_ready, file_system, publish_csv, read_published
 
 AUDIT_FIELDS = (
     T.StructField("SOURCE_ID", T.StringType()),
@@ -48,8 +49,9 @@ class TableJob:
     source_id: str
     build: Callable[[Extracts], DataFrame]
     reports: tuple[Check, ...] = ()
-    rejects: Callable[[Extracts], DataFrame] | None = None
+    rejects: Callable[..., DataFrame] | None = None
     reject_checks: Mapping[str, str] = field(default_factory=dict)
+    reported: str | None = None
     description: str = ""
 
 
@@ -75,6 +77,22 @@ def run_marker(run_ts) -> str:
     return f"_RUN_{run_tag(run_ts)}"
 
 
+def side_rows(spark: SparkSession, job: TableJob, x: Extracts, folder: str) -> tuple[int, Extracts, DataFrame | None]:
+    """The row count of the job's source, the extracts that its reports read, and its rejected rows.
+
+    If the job names the rows that its reports take (``reported``), all this comes from one pass over the source:
+    ``rejects`` counts it and returns reported rows too, with no ``failed_rules`` if they are accepted. The rows
+    found are kept in the new ``folder``, and reports and rejects are read from there.
+    """
+    if job.reported is None:
+        return x[job.source].count(), x, None if job.rejects is None else job.rejects(x)
+    read = Observation(f"read-{uuid4().hex[:8]}")
+    found = job.rejects(x, job.reported, read)
+    found.write.parquet(folder)
+    kept = spark.read.schema(found.schema).parquet(folder)
+    return int(read.get["rows"]), x.with_table(job.source, kept.drop("failed_rules")), kept.where(F.size("failed_rules") > 0)
+
+
 def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, run_ts, single_file: bool = True) -> dict:
     """Publish one table and its reports; return ``{table_name, rows_read, rows_written, violations}``.
 
@@ -85,26 +103,28 @@ def run_job(spark: SparkSession, job: TableJob, x: Extracts, valid_root: str, ru
     The writes are independent Spark jobs and are submitted together. Rows written and violations (by check) are
     counted while writing; rows read is the source's row count.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    from concurrent.futures import ThreadPoolExecutor, wait
 
     root = valid_root.rstrip("/")
-    target = f"{root}/{job.target}"
-    rows_read = x[job.source].count()
+    target, found = f"{root}/{job.target}", f"{root}/_incoming/{job.target}-found-{uuid4().hex[:12]}"
     counted = Observation(f"rejects-{uuid4().hex[:8]}")
-
-    def rejected() -> DataFrame:
-        rows = job.rejects(x)
-        return rows.observe(counted, *(F.count_if(F.expr(condition)).alias(name) for name, condition in job.reject_checks.items())) if job.reject_checks else rows
-
-    side_outputs = [(lambda rows=check.violations: rows(x), f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
-    if job.rejects is not None:
-        side_outputs.append((rejected, f"{root}/_rejects/{job.target}"))
-    unreadable = x.landing.unreadable(spark, job.source)
-    if unreadable is not None:
-        side_outputs.append((lambda: unreadable, f"{root}/_unreadable/{job.target}"))
-    with ThreadPoolExecutor(max_workers=1 + len(side_outputs)) as pool:
+    with ThreadPoolExecutor(max_workers=3 + len(job.reports)) as pool:
         published = pool.submit(publish_csv, published_rows(job, x, run_ts), target, single_file, run_marker(run_ts))
-        sides = [pool.submit(publish_csv, csv_ready(build()), path) for build, path in side_outputs]
+        try:
+            rows_read, reported, rejected = side_rows(spark, job, x, found)
+            side_outputs = [(check.violations(reported), f"{root}/_reports/{job.target}/{check.name}") for check in job.reports]
+            if rejected is not None:
+                if job.reject_checks:
+                    rejected = rejected.observe(counted, *(F.count_if(F.expr(condition)).alias(name) for name, condition in job.reject_checks.items()))
+                side_outputs.append((rejected, f"{root}/_rejects/{job.target}"))
+            unreadable = x.landing.unreadable(spark, job.source)
+            if unreadable is not None:
+                side_outputs.append((unreadable, f"{root}/_unreadable/{job.target}"))
+            sides = [pool.submit(publish_csv, csv_ready(rows), path) for rows, path in side_outputs]
+            wait(sides)
+        finally:
+            made, files = file_system(spark, found)
+            files.delete(made, True)
         written = [f.result() for f in sides]
         violations = {check.name: rows for check, rows in zip(job.reports, written)} | (counted.get if job.reject_checks else {})
         return {"table_name": job.target, "rows_read": rows_read, "rows_written": published.result(), "violations": violations}

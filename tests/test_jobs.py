@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stagekit.plans import models, products, refresh, reports, returns, sales
+from stagekit.plans import models, products, refresh, reports, returns, sales, staging
 from stagekit.plans.extracts import Extracts
+from stagekit.plans.rules import DETAIL_RULES
 from stagekit.plans.staging import job_output, published_rows, read_done, record_done, run_job
-from stagekit.sinks.csv import publish_csv
+from stagekit.sinks.csv import PUBLISH_READ_OPTIONS, csv_ready, publish_csv
 from stagekit.sources.landing import CsvLanding
 from stagekit.streaming import details as streams
 from tests.conftest import duck, extract_root, rows_of_spark
@@ -341,6 +342,37 @@ def test_staging_run_writes_its_check_summary(spark):
     assert got == expected and len(got) == 12
 
 
+@pytest.mark.parametrize("kept", ["true", "order_number IS NULL", "false"])
+def test_reported_and_rejected_lines_come_from_one_pass(spark, monkeypatch, tmp_path, kept):
+    # Lines and headers without numbers, repeated ones, and none at all.
+    lines, headers = (spark.read.parquet(f"{extract_root('odd')}/{name}.parquet") for name in ("order_details", "order_header"))
+    lines = lines.unionAll(lines).where(kept)
+    lines.write.parquet(f"{tmp_path}/in/order_details.parquet")
+    headers.write.parquet(f"{tmp_path}/in/order_header.parquet")
+    publish, sources = staging.publish_csv, {}
+
+    def recording(rows, path, *args):
+        sources[path.removeprefix(f"{tmp_path}/out/")] = rows.inputFiles()
+        return publish(rows, path, *args)
+
+    monkeypatch.setattr(staging, "publish_csv", recording)
+    job, x = sales.JOBS_BY_TARGET["ORDER_DETAILS"], Extracts(spark, f"{tmp_path}/in")
+    done = run_job(spark, job, x, f"{tmp_path}/out", sales.CATALOG_RUN_TS)
+    # Only the published rows are read from the extracts.
+    assert [path for path, files in sources.items() if any("/in/" in file for file in files)] == ["ORDER_DETAILS"]
+    assert done["rows_read"] == lines.count()
+
+    def written(folder):
+        return sorted(map(tuple, spark.read.options(**PUBLISH_READ_OPTIONS, multiLine=True).csv(f"{tmp_path}/out/{folder}").collect()), key=repr)
+
+    for folder, expected in (("_rejects/ORDER_DETAILS", sales.detail_rejects(x)), ("_reports/ORDER_DETAILS/detail_code_null", job.reports[0].violations(x))):
+        publish(csv_ready(expected), f"{tmp_path}/out/expected/{folder}")
+        assert written(folder) == written(f"expected/{folder}")
+    checks = {"detail_code_null": job.reports[0].violations(x).count()} | {c.name: c.violations(x).count() for c in DETAIL_RULES}
+    assert done["violations"] == checks
+    assert not os.listdir(f"{tmp_path}/out/_incoming")
+
+
 def test_row_level_checks_agree_with_the_one_pass_summary(spark):
     from stagekit.plans.rules import DETAIL_RULES, REPORT_CHECKS
 
