stream_stage_order_details: read each batch from its files instead of caching it

Symptom: Every batch of order lines was copied into executor memory with all its columns, and both outputs (valid lines, lines without a code) then read that copy.
Evidence: With 14 million lines, building the copy took 61 CPU seconds and reading it twice 19 more, and it held 1 GB, about twice the input's size on disk.
Fix: The two outputs read the batch's files directly, each once, and nothing is cached. The stream's progress reports therefore count a batch's lines twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 568 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.10 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2603 -> 2020 s, shuffle 7.46 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 49.89 -> 31.08 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 488 -> 459 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 5.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -62,21 +62,19 @@ def run_stream_staging(spark: SparkSession, root: str, valid_root: str, checkpoi
 
     Each batch's passing lines are joined to the static header keys (once per header, as in
     the batch job) and written to ``<valid>/ORDER_DETAILS/epoch=<n>``; lines without a detail
-    code go to ``<valid>/_reports/ORDER_DETAILS/detail_code_null/epoch=<n>``.
+    code go to ``<valid>/_reports/ORDER_DETAILS/detail_code_null/epoch=<n>``. The files of a batch are
+    read for each of the two: that costs less than to keep all its lines in memory. The stream's progress
+    therefore counts them twice.
     """
     headers = Extracts(spark, root)["order_header"].select(F.col("order_number").alias("__key")).where(F.col("__key").isNotNull())
     lines = order_line_stream(spark, root)
     base = valid_root.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            passing = batch.where(measures_pass(MEASURES))
-            published = passing.join(headers, passing["order_number"] == headers["__key"]).select(*DETAIL_OUTPUT_COLUMNS)
-            publish_csv(add_audit_columns(published, "INTERNAL_DB", run_ts), f"{base}/ORDER_DETAILS/epoch={epoch_id}")
-            publish_csv(batch.where(F.col("order_detail_code").isNull()), f"{base}/_reports/ORDER_DETAILS/detail_code_null/epoch={epoch_id}")
-        finally:
-            batch.unpersist()
+        passing = batch.where(measures_pass(MEASURES))
+        published = passing.join(headers, passing["order_number"] == headers["__key"]).select(*DETAIL_OUTPUT_COLUMNS)
+        publish_csv(add_audit_columns(published, "INTERNAL_DB", run_ts), f"{base}/ORDER_DETAILS/epoch={epoch_id}")
+        publish_csv(batch.where(F.col("order_detail_code").isNull()), f"{base}/_reports/ORDER_DETAILS/detail_code_null/epoch={epoch_id}")
 
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 

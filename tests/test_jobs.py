@@ -14,7 +14,7 @@ from stagekit.plans import models, products, refresh, reports, returns, sales, s
 from stagekit.plans.extracts import Extracts
 from stagekit.plans.rules import DETAIL_RULES
 from stagekit.plans.staging import job_output, published_rows, read_done, record_done, run_job
-from stagekit.sinks.csv import PUBLISH_READ_OPTIONS, csv_ready, publish_csv
+from stagekit.sinks.csv import PUBLISH_READ_OPTIONS, csv_ready, publish_csv, read_published
 from stagekit.sources.landing import CsvLanding
 from stagekit.streaming import details as streams
 from tests.conftest import duck, extract_root, rows_of_spark
@@ -98,6 +98,25 @@ def test_stream_staging_restart_adds_nothing(spark):
     assert spark.read.option("header", True).csv(f"{work}/valid/ORDER_DETAILS").count() == first
 
 
+def test_stream_staging_keeps_no_batch_in_memory(spark, monkeypatch, tmp_path):
+    # Lines without codes or order numbers, each twice.
+    lines, headers = (spark.read.parquet(f"{extract_root('odd')}/{name}.parquet") for name in ("order_details", "order_header"))
+    lines.unionAll(lines).write.parquet(f"{tmp_path}/in/order_details.parquet")
+    headers.write.parquet(f"{tmp_path}/in/order_header.parquet")
+    publish, plans = streams.publish_csv, []
+
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return publish(rows, path)
+
+    monkeypatch.setattr(streams, "publish_csv", recording)
+    streams.run_stream_staging(spark, f"{tmp_path}/in", f"{tmp_path}/valid", f"{tmp_path}/checkpoint")
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)
+    reported = read_published(spark, f"{tmp_path}/valid/_reports/ORDER_DETAILS/detail_code_null", lines.schema).drop("epoch")
+    without_code = lines.where("order_detail_code IS NULL")
+    assert sorted(rows_of_spark(reported), key=repr) == sorted(2 * rows_of_spark(without_code), key=repr) != []
+
+
 def test_stream_dedupe_matches_a_plain_reduction(spark):
     root = extract_root("odd")
     got = streams.stream_dedupe_details(spark, root)
@@ -470,7 +489,6 @@ def test_streams_resume_when_more_files_arrive(spark):
         assert counts[name] == (lines.count(), summary[name])
     job = sales.JOBS_BY_TARGET["ORDER_DETAILS"]
     from stagekit.plans.staging import output_schema
-    from stagekit.sinks.csv import read_published
 
     published = read_published(spark, f"{work}/valid/ORDER_DETAILS", output_schema(job, Extracts(spark, src)))
     published = published.drop("epoch") if "epoch" in published.columns else published
